@@ -142,6 +142,19 @@ class WarehouseStore:
         """The published version of every table, as DataFrames."""
         return {t: self.read(r["path"], t) for t, r in self.published().items()}
 
+    def clone(self, root: str) -> "WarehouseStore":
+        """A new store whose manifest publishes this store's current versions.
+
+        Versions are immutable folders, so the clone shares them without
+        copying data; later writes to either store stay private to it.
+        """
+        other = WarehouseStore(self.spark, root)
+        pub = self.published()
+        if pub:
+            other.record([("clone", t, r["path"], r["row_count"]) for t, r in pub.items()],
+                         "published")
+        return other
+
     def has_complete_warehouse(self) -> bool:
         pub = self.published()
         return all(t in pub for t in WAREHOUSE)
