@@ -350,3 +350,93 @@ def nightly_incremental_refresh(spark, sf_dir):
     src, store = _private_store(spark, sf_dir, "nightly")
     fact = RF.nightly_refresh(spark, src, feed_tables(spark, sf_dir), store)
     return fact.select(*WAREHOUSE["fact_encounters"].names)
+
+
+# -- streams -----------------------------------------------------------------
+
+def stream_claim_updates(spark, sf_dir):
+    """Run the claim feed as a stream over a fresh state; per-encounter money."""
+    from carestar.streaming.feeds import feed_location, run_claim_stream
+    from carestar.sources.tables import table_path
+
+    src = _src(spark, sf_dir)
+    run = new_run_dir(spark, "stream_claims")
+    store = WarehouseStore(spark, f"{run}/state")
+    folder, name = feed_location(table_path(sf_dir, "claim_updates"))
+    return run_claim_stream(spark, folder, store, src["encounters"], src["billing"],
+                            f"{run}/checkpoint", file_name=name)
+
+
+def stream_patient_updates(spark, sf_dir):
+    """Run the patient feed as a stream over a fresh state; current patients."""
+    from carestar.streaming.feeds import feed_location, run_patient_stream
+    from carestar.sources.tables import table_path
+
+    src = _src(spark, sf_dir)
+    run = new_run_dir(spark, "stream_patients")
+    store = WarehouseStore(spark, f"{run}/state")
+    folder, name = feed_location(table_path(sf_dir, "patient_updates"))
+    out = run_patient_stream(spark, folder, store, src["patients"], f"{run}/checkpoint",
+                             file_name=name)
+    return out.drop("patient_key")
+
+
+# -- stand-in data ------------------------------------------------------------
+
+def _books(spark, sf_dir):
+    return source_tables(spark, sf_dir, ("specialties", "departments", "providers", "diagnoses",
+                                         "procedures"))
+
+
+def generate_lookups(spark, sf_dir):
+    from carestar.plans.synth import generate_lookups as gen
+    return gen(_books(spark, sf_dir))
+
+
+def generate_patients(spark, sf_dir):
+    """As many stand-in patients as the extract holds, with ids above its ids."""
+    from carestar.plans.synth import generate_patients as gen
+    p = _src(spark, sf_dir)["patients"]
+    stats = p.agg(F.count(F.lit(1)).alias("n"), F.max("patient_id").alias("top")).collect()[0]
+    return gen(spark, int(stats["n"]), int(stats["top"] or 0) + 1)
+
+
+def generate_encounters(spark, sf_dir):
+    """Ten stand-in encounters per patient of the extract."""
+    from carestar.plans.synth import ENCOUNTERS_PER_PATIENT, generate_encounters as gen
+    s = _src(spark, sf_dir)
+    n = s["patients"].count() * ENCOUNTERS_PER_PATIENT
+    return gen(s["providers"], s["departments"], s["patients"], n, 10 ** 12)
+
+
+def generate_diagnoses(spark, sf_dir):
+    from carestar.plans.synth import generate_diagnoses as gen
+    s = _src(spark, sf_dir)
+    return gen(s["diagnoses"], s["encounters"])
+
+
+def generate_procedures(spark, sf_dir):
+    from carestar.plans.synth import generate_procedures as gen
+    s = _src(spark, sf_dir)
+    return gen(s["procedures"], s["encounters"])
+
+
+def generate_billing(spark, sf_dir):
+    from carestar.plans.synth import generate_billing as gen
+    return gen(_src(spark, sf_dir)["encounters"])
+
+
+def generate_volume(spark, sf_dir, patients_per_provider: int = 5):
+    """Stand-in sources on the code books (five patients per provider), written
+    as Parquet to a fresh folder ready for a load; one row per written table."""
+    from carestar.plans.synth import generate_volume as gen
+    books = _books(spark, sf_dir)
+    n = books["providers"].count() * patients_per_provider
+    out = new_run_dir(spark, "generate_volume")
+    parts = []
+    for name, df in gen(books, n).items():
+        df.write.parquet(f"{out}/{name}.parquet")
+        parts.append(spark.read.parquet(f"{out}/{name}.parquet")
+                     .agg(F.count(F.lit(1)).alias("row_count"))
+                     .select(F.lit(name).alias("table_name"), "row_count"))
+    return union_all(parts)
