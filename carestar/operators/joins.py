@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+_checked: dict = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking its row count.
 
     Beyond the bound the plan is left to Spark, which then shuffles both sides
-    (sort-merge join, with AQE able to split skewed keys).
+    (sort-merge join, with AQE able to split skewed keys). The count stops at
+    the bound, and its outcome is remembered per plan (tables are immutable
+    versions, so one plan always has one size).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    small = _checked.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _checked[key] = small
+    return F.broadcast(df) if small else df

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carestar.operators.joins import broadcast_if_small
 
 
 class DuplicateKeyError(ValueError):
@@ -133,7 +132,8 @@ def assign_surrogate_keys(existing: DataFrame | None, batch: DataFrame, natural_
         Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
     ranked = new.withColumn("_n", F.row_number().over(
         Window.partitionBy("_r").orderBy(natural_key)))
-    fresh = (ranked.join(broadcast_if_small(offsets), "_r")
+    # One row per range: small, and AQE broadcasts it once its size is known.
+    fresh = (ranked.join(offsets, "_r")
              .select(natural_key,
                      (F.lit(base) + F.coalesce(F.col("_off"), F.lit(0)) + F.col("_n"))
                      .cast("bigint").alias(key_col),

@@ -18,12 +18,13 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carestar.operators.constraints import validate_tables
+from carestar.operators.constraints import constraint_violations
 from carestar.plans import dimensions as D
 from carestar.plans import facts as FX
 from carestar.session import work_dir
@@ -39,6 +40,14 @@ VIOLATION_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                                  T.StructField("violations", T.LongType())])
 
 
+# Dependency levels of the warehouse tables.
+LEVELS = (("dim_date", "dim_specialty", "dim_department", "dim_patient", "dim_encounter_type",
+           "dim_diagnosis", "dim_procedure"),
+          ("dim_provider",),
+          ("fact_encounters",),
+          ("bridge_encounter_diagnoses", "bridge_encounter_procedures"))
+
+
 class LoadRejected(RuntimeError):
     """The staged warehouse violated a constraint; nothing was published."""
 
@@ -89,14 +98,23 @@ def stage_tables(spark: SparkSession, src: dict, store: WarehouseStore, load_id:
     prev = store.tables()
     done = store.staged(load_id)
     built = {t: store.read(r["path"], t) for t, r in done.items()}
-    for name in names:
-        if name in built:
-            continue
+
+    def stage(name):
         make = (builders or {}).get(name)
         df = make(built, prev) if make else build_table(spark, name, src, built, prev)
         path, n = store.write_version(name, conform(df, WAREHOUSE[name], load_ts), load_id)
         store.record([(load_id, name, path, n)], "staged")
-        built[name] = store.read(path, name)
+        return name, store.read(path, name)
+
+    # Tables of one level depend only on earlier levels, so their jobs are
+    # submitted together and share the cluster.
+    for level in LEVELS:
+        todo = [n for n in level if n in names and n not in built]
+        if len(todo) == 1:
+            built.update([stage(todo[0])])
+        elif todo:
+            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                built.update(pool.map(stage, todo))
     return built
 
 
@@ -107,7 +125,13 @@ def publish_staged(spark: SparkSession, store: WarehouseStore, load_id: str) ->
     """
     staged = store.staged(load_id)
     tables = {t: store.read(r["path"], t) for t, r in staged.items()}
-    bad = validate_tables(tables, WAREHOUSE).where("violations > 0").collect()
+
+    def violations(name):
+        df = constraint_violations(tables[name], WAREHOUSE[name], tables, name)
+        return df.where("violations > 0").collect()
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        bad = [r for rows in pool.map(violations, list(tables)) for r in rows]
     if bad:
         raise LoadRejected([r.asDict() for r in bad])
     store.record([(load_id, t, r["path"], r["row_count"]) for t, r in staged.items()],

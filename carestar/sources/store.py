@@ -14,6 +14,7 @@ is 'staged' (written and complete, not yet published) or 'published'.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import time
 import uuid
 
@@ -66,6 +67,9 @@ class WarehouseStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._rows = None
+        # Manifest commits are serialised: concurrent appends to one folder
+        # would share the output committer's temporary folder.
+        self._lock = threading.RLock()
 
     # -- manifest ---------------------------------------------------------
     @property
@@ -73,6 +77,10 @@ class WarehouseStore:
         return f"{self.root}/_manifest"
 
     def manifest(self) -> list:
+        with self._lock:
+            return self._manifest()
+
+    def _manifest(self) -> list:
         if self._rows is None:
             try:
                 df = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
@@ -89,10 +97,13 @@ class WarehouseStore:
 
     def record(self, entries: list, state: str) -> None:
         """Commit manifest rows [(load_id, table, path, rows)] in one append."""
-        seq = time.time_ns()
-        rows = [(lid, t, p, int(n), state, seq + i) for i, (lid, t, p, n) in enumerate(entries)]
-        self._append(self.manifest_path, MANIFEST_SCHEMA, rows)
-        self._rows = None
+        with self._lock:
+            seq = time.time_ns()
+            rows = [(lid, t, p, int(n), state, seq + i)
+                    for i, (lid, t, p, n) in enumerate(entries)]
+            known = self.manifest()
+            self._append(self.manifest_path, MANIFEST_SCHEMA, rows)
+            known.extend(dict(zip(MANIFEST_SCHEMA.names, r)) for r in rows)
 
     # -- versions ---------------------------------------------------------
     def write_version(self, table: str, df: DataFrame, load_id: str) -> tuple:
@@ -127,12 +138,15 @@ class WarehouseStore:
         return sorted(order, key=order.get)
 
     def read(self, path: str, table: str | None = None) -> DataFrame:
-        df = self.spark.read.parquet(path)
+        """A published or staged version; warehouse tables are read with their
+        declared schema, so no file footer is opened to plan the read."""
         if table in WAREHOUSE:
             spec = WAREHOUSE[table]
-            keep = spec.names + (["load_ts"] if "load_ts" in df.columns else [])
-            df = df.select(*keep)
-        return df
+            schema = spec.schema
+            if table in STAMPED:
+                schema = schema.add("load_ts", T.TimestampNTZType())
+            return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.parquet(path)
 
     def current(self, table: str) -> DataFrame | None:
         row = self.published().get(table)
@@ -165,8 +179,9 @@ class WarehouseStore:
         return f"{self.root}/_load_audit"
 
     def append_load_audit(self, load_id: str, job: str, last_loaded_at) -> None:
-        self._append(self.audit_path, AUDIT_SCHEMA,
-                     [(load_id, job, last_loaded_at, time.time_ns())])
+        with self._lock:
+            self._append(self.audit_path, AUDIT_SCHEMA,
+                         [(load_id, job, last_loaded_at, time.time_ns())])
 
     def load_audit(self) -> DataFrame:
         try:
