@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carestar.functions.checks import union_all
 from carestar.operators.joins import broadcast_if_small
@@ -75,17 +76,37 @@ def constraint_violations(df: DataFrame, spec: TableSpec, parents: dict | None =
                                     "(check_name, column_name, violations)")
                      .select(F.lit(name).alias("table_name"), "check_name", "column_name",
                              "violations"))
-    for col, parent, pcol in (spec.parents if "foreign_key" in checks else ()):
-        if not parents or parent not in parents:
-            continue
-        values = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-        parent_keys = broadcast_if_small(parents[parent].select(F.col(pcol).alias(col))
-                                         .where(F.col(col).isNotNull()).distinct())
-        orphans = values.join(parent_keys, col, "left_anti")
-        parts.append(_row(orphans, name, "foreign_key", col, F.sum("n")))
+    fks = [(col, parent, pcol) for col, parent, pcol in
+           (spec.parents if "foreign_key" in checks else ()) if parents and parent in parents]
+    if fks:
+        parts.append(foreign_key_violations(df, name, fks, parents))
     return union_all(parts)
 
 
+def foreign_key_violations(df: DataFrame, table: str, fks: list, parents: dict) -> DataFrame:
+    """Non-null child values with no parent row, for all foreign keys of a table
+    in one pass: the key columns are stacked into (column_name, value), reduced
+    to distinct values with their row counts, and anti-joined with the stacked
+    parent keys. One row per foreign key, zero included."""
+    integral = all(isinstance(df.schema[c].dataType, T.IntegralType) for c, _, _ in fks)
+    vtype = "bigint" if integral else "string"
+    stacked = (df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast(vtype).alias("v"))
+        for c, _, _ in fks])))
+        .where(F.col("v").isNotNull())
+        .groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n")))
+    keys = union_all([parents[p].select(F.lit(c).alias("column_name"),
+                                        F.col(pc).cast(vtype).alias("v"))
+                      for c, p, pc in fks]).where(F.col("v").isNotNull()).distinct()
+    orphans = (stacked.join(broadcast_if_small(keys), ["column_name", "v"], "left_anti")
+               .groupBy("column_name").agg(F.sum("n").alias("n")))
+    spark = df.sparkSession
+    every = spark.createDataFrame([(c,) for c, _, _ in fks], "column_name string")
+    return (every.join(orphans, "column_name", "left")
+            .select(F.lit(table).alias("table_name"), F.lit("foreign_key").alias("check_name"),
+                    "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("violations")))
+
+
 def validate_tables(tables: dict, specs: dict, checks=ALL_CHECKS) -> DataFrame:
     """Violations of every table in ``tables``, with parents taken from ``tables``."""
     return union_all([constraint_violations(df, specs[name], tables, name, checks)

@@ -8,7 +8,10 @@ versions that the next run can reuse or ignore. This is how keyed merges (Type
 1 upserts, insert-if-absent) are published on storage that has no MERGE.
 
 Manifest rows: (load_id, table_name, path, row_count, state, seq), where state
-is 'staged' (written and complete, not yet published) or 'published'.
+is 'staged' (written and complete, not yet published) or 'published'. Each
+commit is its own folder under ``_manifest``, written by one Spark job, so
+commits from concurrent jobs never share an output committer's temporary
+folder; a commit becomes visible when its job commits.
 """
 
 from __future__ import annotations
@@ -67,8 +70,6 @@ class WarehouseStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._rows = None
-        # Manifest commits are serialised: concurrent appends to one folder
-        # would share the output committer's temporary folder.
         self._lock = threading.RLock()
 
     # -- manifest ---------------------------------------------------------
@@ -83,7 +84,8 @@ class WarehouseStore:
     def _manifest(self) -> list:
         if self._rows is None:
             try:
-                df = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+                df = self.spark.read.schema(MANIFEST_SCHEMA).parquet(
+                    f"{self.manifest_path}/commit-*")
                 self._rows = [r.asDict() for r in df.collect()]
             except Exception as exc:  # no manifest yet
                 if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
@@ -92,18 +94,17 @@ class WarehouseStore:
         return self._rows
 
     def _append(self, path: str, schema: T.StructType, rows: list) -> None:
-        (self.spark.createDataFrame(rows, schema).coalesce(1)
-         .write.mode("append").parquet(path))
+        folder = f"{path}/commit-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.parquet(folder)
 
     def record(self, entries: list, state: str) -> None:
         """Commit manifest rows [(load_id, table, path, rows)] in one append."""
+        self.manifest()
+        seq = time.time_ns()
+        rows = [(lid, t, p, int(n), state, seq + i) for i, (lid, t, p, n) in enumerate(entries)]
+        self._append(self.manifest_path, MANIFEST_SCHEMA, rows)
         with self._lock:
-            seq = time.time_ns()
-            rows = [(lid, t, p, int(n), state, seq + i)
-                    for i, (lid, t, p, n) in enumerate(entries)]
-            known = self.manifest()
-            self._append(self.manifest_path, MANIFEST_SCHEMA, rows)
-            known.extend(dict(zip(MANIFEST_SCHEMA.names, r)) for r in rows)
+            self._rows.extend(dict(zip(MANIFEST_SCHEMA.names, r)) for r in rows)
 
     # -- versions ---------------------------------------------------------
     def write_version(self, table: str, df: DataFrame, load_id: str) -> tuple:
@@ -179,13 +180,12 @@ class WarehouseStore:
         return f"{self.root}/_load_audit"
 
     def append_load_audit(self, load_id: str, job: str, last_loaded_at) -> None:
-        with self._lock:
-            self._append(self.audit_path, AUDIT_SCHEMA,
-                         [(load_id, job, last_loaded_at, time.time_ns())])
+        self._append(self.audit_path, AUDIT_SCHEMA,
+                     [(load_id, job, last_loaded_at, time.time_ns())])
 
     def load_audit(self) -> DataFrame:
         try:
-            return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path)
+            return self.spark.read.schema(AUDIT_SCHEMA).parquet(f"{self.audit_path}/commit-*")
         except Exception:
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
 
