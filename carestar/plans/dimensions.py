@@ -142,9 +142,24 @@ def patient_attributes(patients: DataFrame) -> DataFrame:
                            "date_of_birth", "gender")
 
 
-def dim_patient(spark, patients: DataFrame, prev=None) -> DataFrame:
-    """Patient demographics by patient_id, with full_name (D5)."""
-    return type1_dimension(spark, "dim_patient", patient_attributes(patients), prev)
+def dim_patient(spark, patients: DataFrame, prev=None,
+                encounters: DataFrame | None = None) -> DataFrame:
+    """Patient demographics by patient_id, with full_name (D5).
+
+    With ``encounters``, patients that encounters name but the extract lacks
+    get key-only inferred rows (inserted only if absent), so fact rows point at
+    a real key from the first load; the rows are filled in by a later upsert
+    when the patient's record arrives.
+    """
+    dim = type1_dimension(spark, "dim_patient", patient_attributes(patients), prev)
+    if encounters is None:
+        return dim
+    spec = WAREHOUSE["dim_patient"]
+    known = dim.where(F.col("patient_key") != UNKNOWN_KEY).select("patient_id", "patient_key")
+    ids = (encounters.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
+           .join(known.select("patient_id"), "patient_id", "left_anti"))
+    keys = assign_surrogate_keys(known, ids, "patient_id", "patient_key").where("is_new")
+    return dim.unionByName(conform(keys.select("patient_id", "patient_key"), spec))
 
 
 def encounter_types(spark: SparkSession) -> DataFrame:

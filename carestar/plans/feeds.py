@@ -79,6 +79,18 @@ def inferred_patients(encounters: DataFrame, patients: DataFrame, patient_update
                     *PATIENT_ATTRS)
 
 
+def inferred_member_rows(dim_patient: DataFrame, encounters: DataFrame, patients: DataFrame,
+                         patient_updates: DataFrame) -> DataFrame:
+    """The dimension rows of inferred patients (ids encounters name but the
+    extract lacks), flagged by whether their record has arrived in the feed."""
+    ids = (encounters.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
+           .join(patients.select("patient_id"), "patient_id", "left_anti"))
+    arrived = patient_updates.select("patient_id").distinct().withColumn("_img", F.lit(True))
+    return (dim_patient.join(ids, "patient_id", "left_semi").join(arrived, "patient_id", "left")
+            .select("patient_id", "patient_key", F.col("_img").isNull().alias("is_inferred"),
+                    *PATIENT_ATTRS))
+
+
 def scd2_patient_history(patients: DataFrame, patient_updates: DataFrame,
                          initial_valid_from=INITIAL_VALID_FROM) -> DataFrame:
     """Type 2 patient history: a version per change of any tracked attribute.

@@ -102,11 +102,15 @@ def scd2_patient_history(spark, sf_dir):
 
 
 def inferred_members(spark, sf_dir):
-    src, wh, _ = _wh(spark, sf_dir)
+    """Load with inferred patients, apply the patient feed, and report the
+    inferred patients as they end up in dim_patient."""
+    src = _src(spark, sf_dir)
     feeds = feed_tables(spark, sf_dir)
-    known = wh["dim_patient"].where(F.col("patient_key") != UNKNOWN_KEY)
-    return FD.inferred_patients(src["encounters"], src["patients"], feeds["patient_updates"],
-                                known)
+    store = WarehouseStore(spark, new_run_dir(spark, "inferred_members"))
+    _load(spark, src, store, infer_members=True)
+    RF.nightly_refresh(spark, src, feeds, store)
+    return FD.inferred_member_rows(store.current("dim_patient"), src["encounters"],
+                                   src["patients"], feeds["patient_updates"])
 
 
 # -- dimensions ------------------------------------------------------------

@@ -57,9 +57,11 @@ class LoadRejected(RuntimeError):
 
 
 def build_table(spark: SparkSession, name: str, src: dict, built: dict, prev: dict,
-                calendar=(D.CALENDAR_START, D.CALENDAR_END)) -> DataFrame:
+                calendar=(D.CALENDAR_START, D.CALENDAR_END),
+                infer_members: bool = False) -> DataFrame:
     """One warehouse table from the sources, the tables built so far in this load
-    and the previously published version."""
+    and the previously published version. ``infer_members`` adds key-only
+    patients for ids that encounters name but patients lacks."""
     p = prev.get(name)
     if name == "dim_date":
         return D.dim_date(spark, calendar[0], calendar[1], p)
@@ -68,7 +70,8 @@ def build_table(spark: SparkSession, name: str, src: dict, built: dict, prev: di
     if name == "dim_department":
         return D.dim_department(spark, src["departments"], p)
     if name == "dim_patient":
-        return D.dim_patient(spark, src["patients"], p)
+        return D.dim_patient(spark, src["patients"], p,
+                             src["encounters"] if infer_members else None)
     if name == "dim_encounter_type":
         return D.dim_encounter_type(spark, p)
     if name == "dim_diagnosis":
@@ -88,7 +91,8 @@ def build_table(spark: SparkSession, name: str, src: dict, built: dict, prev: di
 
 
 def stage_tables(spark: SparkSession, src: dict, store: WarehouseStore, load_id: str,
-                 names=WAREHOUSE_ORDER, load_ts=None, builders: dict | None = None) -> dict:
+                 names=WAREHOUSE_ORDER, load_ts=None, builders: dict | None = None,
+                 infer_members: bool = False) -> dict:
     """Build and stage ``names`` in order, reusing tables this load already staged.
 
     ``builders`` may replace the builder of a table (a refresh supplies its own
@@ -101,7 +105,8 @@ def stage_tables(spark: SparkSession, src: dict, store: WarehouseStore, load_id:
 
     def stage(name):
         make = (builders or {}).get(name)
-        df = make(built, prev) if make else build_table(spark, name, src, built, prev)
+        df = (make(built, prev) if make else
+              build_table(spark, name, src, built, prev, infer_members=infer_members))
         path, n = store.write_version(name, conform(df, WAREHOUSE[name], load_ts), load_id)
         store.record([(load_id, name, path, n)], "staged")
         return name, store.read(path, name)
@@ -146,7 +151,7 @@ def summary(spark: SparkSession, store: WarehouseStore, names=WAREHOUSE_ORDER) -
 
 
 def load_warehouse(spark: SparkSession, src: dict, store: WarehouseStore,
-                   load_id: str | None = None) -> DataFrame:
+                   load_id: str | None = None, infer_members: bool = False) -> DataFrame:
     """Full, repeatable load of the eleven warehouse tables (P1).
 
     Returns (table_name, row_count) per published table, or, when a constraint
@@ -155,7 +160,7 @@ def load_warehouse(spark: SparkSession, src: dict, store: WarehouseStore,
     tables; surrogate keys already published are kept.
     """
     load_id = load_id or new_load_id()
-    stage_tables(spark, src, store, load_id)
+    stage_tables(spark, src, store, load_id, infer_members=infer_members)
     try:
         return publish_staged(spark, store, load_id)
     except LoadRejected as rej:

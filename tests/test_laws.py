@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestar.plans import facts as FX
+from carestar.plans import feeds as FD
 from carestar.plans import refresh as RF
 from carestar.plans.feeds import apply_claim_updates, upsert_patients_from_updates
 from carestar.plans.load import load_warehouse, loaded_warehouse, resume_warehouse_load
@@ -147,3 +148,23 @@ def test_claim_stream_restart_is_exactly_once(spark, sf001, base):
     before = store.current("encounter_money")
     merge(halves[0], 0)
     assert same(store.current("encounter_money"), before)
+
+
+def test_inferred_members_keep_their_key(spark, sf001, base):
+    src, _ = base
+    feeds = feed_tables(spark, sf001)
+    store = WarehouseStore(spark, new_run_dir(spark, "test-inferred"))
+    load_warehouse(spark, src, store, infer_members=True)
+    before = store.current("dim_patient").select("patient_id", "patient_key")
+    fact = store.current("fact_encounters")
+    missing = (src["encounters"].where("patient_id is not null")
+               .join(src["patients"], "patient_id", "left_anti").select("encounter_id"))
+    assert fact.join(missing, "encounter_id", "left_semi").where("patient_key = -1").count() == 0
+    RF.nightly_refresh(spark, src, feeds, store)
+    after = store.current("dim_patient").select("patient_id", "patient_key")
+    assert before.subtract(after).count() == 0
+    want = FD.inferred_patients(src["encounters"], src["patients"], feeds["patient_updates"])
+    got = FD.inferred_member_rows(store.current("dim_patient"), src["encounters"],
+                                  src["patients"], feeds["patient_updates"])
+    cols = [c for c in got.columns if c != "patient_key"]
+    assert same(got.select(*cols), want.select(*cols))
