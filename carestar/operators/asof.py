@@ -29,6 +29,13 @@ from pyspark.sql import functions as F
 _EVENT, _PROBE = 1, 0
 
 
+def _summary_type(rows: DataFrame) -> str:
+    """Type of a bucket summary: its earliest event and the second one."""
+    t = rows.schema["t"].dataType.simpleString()
+    i = rows.schema["id"].dataType.simpleString()
+    return f"struct<t:{t},id:{i},second:struct<t:{t},id:{i}>>"
+
+
 def next_event_after(events: DataFrame, probes: DataFrame, group: str = "grp",
                      time: str = "t", ident: str = "id", out: str = "next_t",
                      bucket_unit: str = "hour") -> DataFrame:
@@ -56,6 +63,7 @@ def next_event_after(events: DataFrame, probes: DataFrame, group: str = "grp",
                                               F.col("id").desc())
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     me = F.when(F.col("kind") == _EVENT, F.struct(F.col("t").alias("t"), F.col("id").alias("id")))
     lvl1 = (rows
             .withColumn("me", me)
@@ -63,23 +71,31 @@ def next_event_after(events: DataFrame, probes: DataFrame, group: str = "grp",
             .withColumn("pair", F.when(F.col("kind") == _EVENT,
                                        F.struct(F.col("me").alias("cur"),
                                                 F.col("prev").alias("nxt"))))
-            .withColumn("near", F.last("pair", ignorenulls=True).over(upto)))
-
-    probes1 = (lvl1.where(F.col("kind") == _PROBE)
-               .select("g", "b", "t", "id",
-                       F.when(F.col("near.cur.id") != F.col("id"), F.col("near.cur.t"))
-                       .otherwise(F.col("near.nxt.t")).alias("inside")))
+            .withColumn("near", F.last("pair", ignorenulls=True).over(upto))
+            .withColumn("inside", F.when(F.col("kind") == _PROBE,
+                                         F.when(F.col("near.cur.id") != F.col("id"),
+                                                F.col("near.cur.t"))
+                                         .otherwise(F.col("near.nxt.t"))))
+            # The bucket's earliest event with the one after it (the last event
+            # in this ordering), and whether any probe here needs level 2.
+            .withColumn("top", F.last("pair", ignorenulls=True).over(whole))
+            .withColumn("needs", F.max(F.when((F.col("kind") == _PROBE)
+                                              & F.col("inside").isNull(), 1)).over(whole))
+            .withColumn("rn", F.row_number().over(w)))
 
-    # Level 2: the two earliest events of each bucket. Within a bucket the last
-    # event in the ordering above is the earliest, and its "prev" is the second.
-    tops = (lvl1.where(F.col("kind") == _EVENT)
-            .groupBy("g", "b")
-            .agg(F.min(F.struct(F.col("t").alias("t"), F.col("id").alias("id"),
-                                F.col("prev").alias("second"))).alias("top")))
-    need = probes1.where(F.col("inside").isNull())
-    pbk = need.select("g", "b").distinct().withColumn("kind", F.lit(_PROBE))
-    brows = (tops.select("g", "b", F.lit(_EVENT).alias("kind"), "top")
-             .unionByName(pbk, allowMissingColumns=True))
+    # Level 2, over one or two summary rows per bucket: an event row carrying the
+    # bucket's two earliest events, and a probe row when a probe found nothing
+    # inside its own bucket.
+    top_of = F.struct(F.col("top.cur.t").alias("t"), F.col("top.cur.id").alias("id"),
+                      F.col("top.nxt").alias("second"))
+    summary = F.array_compact(F.array(
+        F.when(F.col("top").isNotNull(), F.struct(F.lit(_EVENT).alias("kind"),
+                                                  top_of.alias("top"))),
+        F.when(F.col("needs") == 1, F.struct(F.lit(_PROBE).alias("kind"),
+                                             F.lit(None).cast(_summary_type(rows)).alias("top")))))
+    brows = (lvl1.where(F.col("rn") == 1)
+             .select("g", "b", F.explode(summary).alias("s"))
+             .select("g", "b", "s.kind", "s.top"))
     w2 = Window.partitionBy("g").orderBy(F.col("b").desc(), F.col("kind").asc())
     before2 = w2.rowsBetween(Window.unboundedPreceding, -1)
     upto2 = w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -90,14 +106,16 @@ def next_event_after(events: DataFrame, probes: DataFrame, group: str = "grp",
             .withColumn("pair", F.when(F.col("kind") == _EVENT,
                                        F.struct(F.col("top").alias("top"),
                                                 F.col("later").alias("later"))))
-            .withColumn("near", F.last("pair", ignorenulls=True).over(upto2))
+            .withColumn("far", F.last("pair", ignorenulls=True).over(upto2))
             .where(F.col("kind") == _PROBE)
-            .select("g", "b", "near"))
-    resolved = (need.join(lvl2, ["g", "b"], "left")
-                .select("id", F.when(F.col("near.top.id") != F.col("id"), F.col("near.top.t"))
-                        .otherwise(F.coalesce(F.col("near.top.second.t"),
-                                              F.col("near.later.t"))).alias("nt")))
-    answered = (probes1.where(F.col("inside").isNotNull())
-                .select("id", F.col("inside").alias("nt")))
-    found = answered.unionByName(resolved)
+            .select("g", "b", "far"))
+    # Every probe row meets its bucket's level-2 answer; the probe rows keep the
+    # (group, bucket) partitioning of level 1, so only the summary side moves.
+    found = (lvl1.where(F.col("kind") == _PROBE).select("g", "b", "id", "inside")
+             .join(lvl2, ["g", "b"], "left")
+             .select("id", F.coalesce(
+                 F.col("inside"),
+                 F.when(F.col("far.top.id") != F.col("id"), F.col("far.top.t"))
+                 .otherwise(F.coalesce(F.col("far.top.second.t"), F.col("far.later.t"))))
+                 .alias("nt")))
     return found.select(F.col("id").alias(ident), F.col("nt").alias(out))
