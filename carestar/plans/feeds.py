@@ -92,14 +92,19 @@ def inferred_member_rows(dim_patient: DataFrame, encounters: DataFrame, patients
 
 
 def scd2_patient_history(patients: DataFrame, patient_updates: DataFrame,
-                         initial_valid_from=INITIAL_VALID_FROM) -> DataFrame:
+                         initial_valid_from=INITIAL_VALID_FROM,
+                         bucket_unit: str = "day") -> DataFrame:
     """Type 2 patient history: a version per change of any tracked attribute.
 
     Each extract row is version 1 from ``initial_valid_from``; a patient known
     only from the feed starts at its earliest image. Images are taken in
     changed_at order, and one opens a version only when an attribute differs from
-    the previous one (NULL equals NULL; case and spacing count). The window runs
-    per patient over that patient's images only.
+    the previous one (NULL equals NULL; case and spacing count).
+
+    No window spans one patient's whole history: rows are ordered within
+    (patient, day) buckets, and each bucket learns what precedes and follows it
+    from one summary row per bucket, ordered per patient. So a patient with a
+    very long change history is spread over many tasks.
     """
     base = patients.select("patient_id", *PATIENT_ATTRS,
                            F.lit(initial_valid_from).cast("timestamp_ntz").alias("ts"),
@@ -107,15 +112,44 @@ def scd2_patient_history(patients: DataFrame, patient_updates: DataFrame,
     imgs = (patient_updates.select("patient_id", *PATIENT_ATTRS,
                                    F.col("changed_at").alias("ts"), F.lit(1).alias("src"))
             .distinct())
-    rows = base.unionByName(imgs)
-    w = Window.partitionBy("patient_id").orderBy("ts", "src")
+    rows = (base.unionByName(imgs)
+            .withColumn("b", F.date_trunc(bucket_unit, F.col("ts")))
+            .withColumn("attrs", F.struct(*PATIENT_ATTRS)))
+
+    # Change detection: the previous row is in the same bucket, or it is the
+    # last row of the patient's previous non-empty bucket.
+    w = Window.partitionBy("patient_id", "b").orderBy("ts", "src")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lvl1 = (rows.withColumn("prev_in", F.lag("attrs").over(w))
+            .withColumn("rn", F.row_number().over(w))
+            .withColumn("last_in", F.last("attrs").over(whole)))
+    wb = Window.partitionBy("patient_id").orderBy("b")
+    buckets = (lvl1.where(F.col("rn") == 1)
+               .select("patient_id", "b", F.lag("last_in").over(wb).alias("prev_bucket")))
+    joined = lvl1.join(buckets, ["patient_id", "b"])
+    prev = F.when(F.col("rn") == 1, F.col("prev_bucket")).otherwise(F.col("prev_in"))
     same = F.lit(True)
     for a in PATIENT_ATTRS:
-        same = same & F.col(a).eqNullSafe(F.lag(a).over(w))
-    first = F.lag("ts").over(w).isNull()
-    kept = rows.withColumn("_keep", first | ~same).where("_keep")
-    wv = Window.partitionBy("patient_id").orderBy("ts")
-    return (kept.withColumn("version", F.row_number().over(wv).cast("int"))
-            .withColumn("valid_to", F.lead("ts").over(wv))
-            .select("patient_id", "version", F.col("ts").alias("valid_from"), "valid_to",
-                    F.col("valid_to").isNull().alias("is_current"), *PATIENT_ATTRS))
+        same = same & F.col(f"attrs.{a}").eqNullSafe(F.col(f"_p.{a}"))
+    kept = (joined.withColumn("_p", prev)
+            .where(F.col("_p").isNull() | ~same)
+            .select("patient_id", "b", "ts", "src", *PATIENT_ATTRS))
+
+    # Version numbers and validity: counts and first starts of kept rows per
+    # bucket, laid end to end per patient.
+    wk = Window.partitionBy("patient_id", "b").orderBy("ts", "src")
+    wkw = wk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    k1 = (kept.withColumn("k", F.row_number().over(wk))
+          .withColumn("next_in", F.lead("ts").over(wk))
+          .withColumn("n_in", F.count(F.lit(1)).over(wkw))
+          .withColumn("first_in", F.first("ts").over(wkw)))
+    kb = (k1.where(F.col("k") == 1)
+          .select("patient_id", "b",
+                  F.coalesce(F.sum("n_in").over(wb.rowsBetween(Window.unboundedPreceding, -1)),
+                             F.lit(0)).alias("before"),
+                  F.lead("first_in").over(wb).alias("next_bucket")))
+    out = k1.join(kb, ["patient_id", "b"])
+    valid_to = F.coalesce("next_in", "next_bucket")
+    return out.select("patient_id", (F.col("before") + F.col("k")).cast("int").alias("version"),
+                      F.col("ts").alias("valid_from"), valid_to.alias("valid_to"),
+                      valid_to.isNull().alias("is_current"), *PATIENT_ATTRS)

@@ -64,3 +64,27 @@ def test_scd2_versions(spark):
     assert rows == [(1, 1, T(2024, 1, 1), T(2024, 3, 1), False),
                     (1, 2, T(2024, 3, 1), None, True),
                     (2, 1, T(2024, 5, 1), None, True)]
+
+
+def test_scd2_matches_a_sequential_replay(spark, sf01):
+    """Versions equal a per-patient replay of the feed in plain Python."""
+    src = source_tables(spark, sf01)
+    feed = feed_tables(spark, sf01)["patient_updates"]
+    attrs = ["mrn", "first_name", "last_name", "date_of_birth", "gender"]
+    rows = {}
+    for r in src["patients"].collect():
+        rows.setdefault(r["patient_id"], []).append((T(2024, 1, 1), 0, tuple(r[a] for a in attrs)))
+    for r in feed.distinct().collect():
+        rows.setdefault(r["patient_id"], []).append((r["changed_at"], 1, tuple(r[a] for a in attrs)))
+    want = set()
+    for pid, hist in rows.items():
+        hist.sort(key=lambda x: (x[0], x[1]))
+        kept = []
+        for ts, _, a in hist:
+            if not kept or kept[-1][1] != a:
+                kept.append((ts, a))
+        for i, (ts, a) in enumerate(kept):
+            nxt = kept[i + 1][0] if i + 1 < len(kept) else None
+            want.add((pid, i + 1, ts, nxt, nxt is None) + a)
+    got = {tuple(r) for r in scd2_patient_history(src["patients"], feed).collect()}
+    assert got == want
