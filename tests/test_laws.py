@@ -19,6 +19,7 @@ from carestar.session import new_run_dir
 from carestar.sources.schemas import WAREHOUSE, WAREHOUSE_ORDER
 from carestar.sources.store import WarehouseStore, new_load_id
 from carestar.sources.tables import feed_tables, source_tables
+from carestar.streaming import feeds as SF
 from carestar.streaming.feeds import claim_batch_merger, encounter_money, run_claim_stream
 
 MEASURES = [c for c in WAREHOUSE["fact_encounters"].names
@@ -145,9 +146,9 @@ def test_claim_stream_restart_is_exactly_once(spark, sf001, base):
     assert same(got, want)
     # Replaying a batch whose commit already landed changes nothing.
     merge = claim_batch_merger(store, src["encounters"])
-    before = store.current("encounter_money")
+    before = SF.current_money(store, src["encounters"])
     merge(halves[0], 0)
-    assert same(store.current("encounter_money"), before)
+    assert same(SF.current_money(store, src["encounters"]), before)
 
 
 def test_inferred_members_keep_their_key(spark, sf001, base):
@@ -168,3 +169,29 @@ def test_inferred_members_keep_their_key(spark, sf001, base):
                                   src["patients"], feeds["patient_updates"])
     cols = [c for c in got.columns if c != "patient_key"]
     assert same(got.select(*cols), want.select(*cols))
+
+
+def test_streams_compact_and_match_batch_merges(spark, sf001, base, monkeypatch):
+    """Several micro-batches with compaction in between give the batch answers."""
+    src, _ = base
+    feeds = feed_tables(spark, sf001)
+    monkeypatch.setattr(SF, "COMPACT_EVERY", 2)
+    landing = tempfile.mkdtemp(prefix="carestar-landing-")
+    for name in ("claim_updates", "patient_updates"):
+        feeds[name].repartition(5).write.parquet(os.path.join(landing, name))
+    run = new_run_dir(spark, "test-stream-compact")
+    store = WarehouseStore(spark, f"{run}/claims")
+    got = SF.run_claim_stream(spark, os.path.join(landing, "claim_updates"), store,
+                              src["encounters"], src["billing"], f"{run}/c1",
+                              max_files_per_trigger=1)
+    want = encounter_money(src["encounters"],
+                           apply_claim_updates(src["billing"], feeds["claim_updates"]))
+    assert same(got, want)
+    assert any(r["load_id"].startswith("compact-") for r in store.manifest())
+    pstore = WarehouseStore(spark, f"{run}/patients")
+    pats = SF.run_patient_stream(spark, os.path.join(landing, "patient_updates"), pstore,
+                                 src["patients"], f"{run}/c2", max_files_per_trigger=1)
+    merged = upsert_patients_from_updates(src["patients"], feeds["patient_updates"])
+    cols = ["patient_id", "first_name", "last_name", "date_of_birth", "gender", "mrn"]
+    assert same(pats.select(*cols), merged.select(*cols))
+    assert pats.count() == pats.select("patient_key").distinct().count()
