@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carestar.sources.schemas import HOURS, MONEY_TOTAL
+from carestar.sources.schemas import HOURS
 
 UNKNOWN_KEY = -1
 
@@ -66,11 +66,6 @@ def is_payable(status) -> Column:
     return c(status).isNotNull() & (c(status) != F.lit(DENIED))
 
 
-def money_sum(col) -> Column:
-    """A sum of money with 0.00 when nothing is summed, as decimal(14,2)."""
-    return F.coalesce(F.sum(c(col)), F.lit(0)).cast(MONEY_TOTAL)
-
-
 def is_type(col, name) -> Column:
     """Exact encounter-type match, never NULL for a non-null type."""
     return c(col) == F.lit(name)

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.functions.checks import check, check_values, scalar, union_all
-from carestar.functions.columns import (ENCOUNTER_TYPES, INPATIENT, UNKNOWN_KEY, date_key,
-                                        is_payable, whole_days)
+from carestar.functions.columns import ENCOUNTER_TYPES, UNKNOWN_KEY, date_key, is_payable
 from carestar.operators.joins import broadcast_if_small
 from carestar.plans.dimensions import UNKNOWN_DATE
 from carestar.sources.schemas import WAREHOUSE_ORDER

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carestar.functions.columns import (ENCOUNTER_TYPES, INPATIENT, UNKNOWN_KEY,
                                         completed_years, date_key_or_unknown, is_payable,
-                                        is_type, money_sum, stay_hours, whole_days)
+                                        is_type, stay_hours, whole_days)
 from carestar.operators.asof import next_event_after
 from carestar.operators.joins import broadcast_if_small
 from carestar.operators.keyed import assign_surrogate_keys, insert_if_absent, upsert
@@ -45,7 +45,8 @@ def claim_totals(billing: DataFrame) -> DataFrame:
                  F.sum("allowed_amount").alias("allowed_sum")))
 
 
-def money_columns(prefix_claims: str = "") -> list:
+def money_columns() -> list:
+    """claim_count and both totals from claim_totals' columns; 0 when absent."""
     return [F.coalesce("claim_n", F.lit(0)).cast("smallint").alias("claim_count"),
             F.coalesce("claim_sum", F.lit(0)).cast("decimal(14,2)").alias("total_claim_amount"),
             F.coalesce("allowed_sum", F.lit(0)).cast("decimal(14,2)")

@@ -18,7 +18,7 @@ from carestar.plans.load import stage_tables
 from carestar.session import new_run_dir
 from carestar.sources.schemas import WAREHOUSE, WAREHOUSE_ORDER
 from carestar.sources.store import WarehouseStore, new_load_id
-from carestar.sources.tables import feed_tables, source_tables
+from carestar.sources.tables import feed_tables
 from carestar.streaming import feeds as SF
 from carestar.streaming.feeds import claim_batch_merger, encounter_money, run_claim_stream
 
