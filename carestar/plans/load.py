@@ -180,12 +180,19 @@ def resume_warehouse_load(spark: SparkSession, src: dict, store: WarehouseStore)
     return load_warehouse(spark, src, store, pending[-1] if pending else None)
 
 
+_fingerprints: dict = {}
+
+
 def source_fingerprint(spark: SparkSession, root: str) -> str:
-    """A short digest of the source folder and its tables' row counts."""
-    h = hashlib.sha1(root.rstrip("/").encode())
-    for n in SOURCE_ORDER:
-        h.update(f"{n}:{spark.read.parquet(table_path(root, n)).count()}".encode())
-    return h.hexdigest()[:16]
+    """A short digest of the source folder and its tables' row counts (read
+    from Parquet footers), computed once per session and folder."""
+    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    if key not in _fingerprints:
+        h = hashlib.sha1(root.rstrip("/").encode())
+        for n in SOURCE_ORDER:
+            h.update(f"{n}:{spark.read.parquet(table_path(root, n)).count()}".encode())
+        _fingerprints[key] = h.hexdigest()[:16]
+    return _fingerprints[key]
 
 
 def warehouse_store(spark: SparkSession, sf_dir: str) -> WarehouseStore:
