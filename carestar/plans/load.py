@@ -195,10 +195,17 @@ def source_fingerprint(spark: SparkSession, root: str) -> str:
     return _fingerprints[key]
 
 
+_stores: dict = {}
+
+
 def warehouse_store(spark: SparkSession, sf_dir: str) -> WarehouseStore:
-    """The store of the warehouse built from the sources under ``sf_dir``."""
+    """The store of the warehouse built from the sources under ``sf_dir`` (one
+    store object per session and folder, so its manifest is read once)."""
     root = f"{work_dir(spark)}/carestar/warehouse/{source_fingerprint(spark, sf_dir)}"
-    return WarehouseStore(spark, root)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _stores:
+        _stores[key] = WarehouseStore(spark, root)
+    return _stores[key]
 
 
 def loaded_warehouse(spark: SparkSession, sf_dir: str) -> tuple:
