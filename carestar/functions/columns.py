@@ -20,6 +20,12 @@ EMERGENCY = "ER"
 DENIED = "Denied"
 
 
+def ntz(value) -> Column:
+    """A zone-less timestamp literal: the wall-clock value as written, never
+    shifted by the Python process's or the session's time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def c(name) -> Column:
     return F.col(name) if isinstance(name, str) else name
 

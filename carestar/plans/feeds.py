@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carestar.functions.columns import ntz
 from carestar.operators.keyed import assign_surrogate_keys, latest_per_key, upsert
 
 PATIENT_ATTRS = ["mrn", "first_name", "last_name", "date_of_birth", "gender"]
@@ -107,7 +108,7 @@ def scd2_patient_history(patients: DataFrame, patient_updates: DataFrame,
     very long change history is spread over many tasks.
     """
     base = patients.select("patient_id", *PATIENT_ATTRS,
-                           F.lit(initial_valid_from).cast("timestamp_ntz").alias("ts"),
+                           ntz(initial_valid_from).alias("ts"),
                            F.lit(0).alias("src"))
     imgs = (patient_updates.select("patient_id", *PATIENT_ATTRS,
                                    F.col("changed_at").alias("ts"), F.lit(1).alias("src"))

@@ -23,7 +23,7 @@ from carestar.plans import feeds as FD
 from carestar.plans import refresh as RF
 from carestar.plans import reports as R
 from carestar.plans.load import load_warehouse as _load, loaded_warehouse
-from carestar.session import new_run_dir
+from carestar.session import apply_settings, new_run_dir
 from carestar.sources.schemas import PAIR_SUMMARY, SOURCE_ORDER, SOURCES, WAREHOUSE
 from carestar.sources.store import WarehouseStore, publish_table as _publish_table
 from carestar.sources.tables import feed_tables, read_source_tables as _read_sources
@@ -37,10 +37,12 @@ DIM_COLUMNS = {t: WAREHOUSE[t].names for t in WAREHOUSE}
 
 
 def _src(spark, sf_dir):
+    apply_settings(spark)
     return source_tables(spark, sf_dir)
 
 
 def _wh(spark, sf_dir):
+    apply_settings(spark)
     return loaded_warehouse(spark, sf_dir)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.functions.checks import union_all
+from carestar.functions.columns import ntz
 from carestar.operators.constraints import constraint_violations
 from carestar.operators.keyed import upsert
 from carestar.plans import dimensions as D
@@ -68,7 +69,7 @@ def incremental_fact_load(spark: SparkSession, src: dict, store: WarehouseStore,
     """
     start = since - dt.timedelta(days=lookback_days)
     enc = src["encounters"]
-    sl = enc.where(F.col("encounter_date") >= F.lit(start).cast("timestamp_ntz"))
+    sl = enc.where(F.col("encounter_date") >= ntz(start))
     ids = sl.select("encounter_id")
     rows = FX.fact_rows(sl,
                         src["encounter_diagnoses"].join(ids, "encounter_id", "left_semi"),
@@ -109,7 +110,7 @@ def readmission_changes(encounters: DataFrame, cutoff) -> DataFrame:
     """Loaded encounters (admitted before ``cutoff``) of patients with a new
     encounter, with their flags over all encounters and whether those differ
     from the flags over loaded encounters alone (X3)."""
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = ntz(cutoff)
     loaded = encounters.where(F.col("encounter_date") < cut)
     new = encounters.where(F.col("encounter_date") >= cut)
     patients = new.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.functions.columns import ntz
 from carestar.operators.joins import broadcast_if_small
 from carestar.operators.keyed import assign_surrogate_keys
 from carestar.sources.schemas import SOURCES
@@ -148,7 +149,7 @@ def generate_encounters(providers: DataFrame, departments: DataFrame, patients:
         return draw(seed, "encounter_id", name)
 
     typ = _pick(u("type"), TYPE_SHARES)
-    start = (F.lit(VISIT_START).cast("timestamp_ntz")
+    start = (ntz(VISIT_START)
              + F.make_dt_interval(F.floor(u("day") * VISIT_SPAN_DAYS).cast("int"),
                                   F.lit(0), F.floor(u("minute") * 1440).cast("int")))
     rows = base.select("encounter_id", typ.alias("encounter_type"), start.alias("encounter_date"),

@@ -55,7 +55,8 @@ def conform(df: DataFrame, spec: TableSpec, load_ts=None) -> DataFrame:
         src = F.col(name) if name in df.columns else F.lit(None)
         cols.append(src.cast(dtype).alias(name))
     if load_ts is not None and spec.name in STAMPED:
-        cols.append(F.lit(load_ts).cast("timestamp_ntz").alias("load_ts"))
+        stamp = load_ts.isoformat(sep=" ") if hasattr(load_ts, "isoformat") else load_ts
+        cols.append(F.lit(stamp).cast("timestamp_ntz").alias("load_ts"))
     return df.select(*cols)
 
 
