@@ -22,7 +22,7 @@ from carestar.operators.keyed import assign_surrogate_keys, insert_if_absent, up
 from carestar.sources.schemas import WAREHOUSE
 from carestar.sources.store import conform
 
-# The reference calendar covers the encounter window with a year of headroom
+# The calendar covers the encounter window with a year of headroom
 # on both sides.
 CALENDAR_START = dt.date(2023, 1, 1)
 CALENDAR_END = dt.date(2027, 12, 31)

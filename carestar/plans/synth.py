@@ -7,8 +7,8 @@ any partition count and on any cluster. Rows are generated from ``spark.range``
 and exploded per encounter, so generation is fully parallel; code books are
 picked by index through small broadcast lookups.
 
-Distributions (shares, ranges and steps) follow the operational system's volume
-script; the rows themselves are new.
+The shares, ranges and steps below are the distributions the stand-in tables
+must show; the rows themselves are new.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from carestar.sources.schemas import SOURCES
 from carestar.sources.store import conform
 
 SEED = 42
-# Code-book sizes the volume script extends the sample to.
+# Code-book sizes a small sample is extended to.
 LOOKUP_SIZES = {"specialties": 8, "departments": 12, "providers": 63, "diagnoses": 60,
                 "procedures": 40}
 # Encounter mix: Outpatient 70%, ER 18%, Inpatient 12%.

@@ -26,7 +26,7 @@ def table_path(root: str, name: str) -> str:
 
 def _same_type(found: T.DataType, declared: T.DataType) -> bool:
     if isinstance(declared, T.TimestampNTZType):
-        # Zone-less timestamps are the contract; a zoned column would shift.
+        # Zone-less timestamps are declared; a zoned column would shift values.
         return isinstance(found, T.TimestampNTZType)
     return found == declared
 
