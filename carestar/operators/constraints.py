@@ -1,4 +1,4 @@
-"""Constraint violation counts (S6).
+"""Constraint violation counts.
 
 Parquet tables enforce no primary, unique, not-null, length or foreign-key
 constraint, so they are counted before anything is published. Each table costs

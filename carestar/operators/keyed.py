@@ -1,5 +1,5 @@
 """Keyed writes over DataFrames: Type 1 upsert, insert-if-absent, latest version
-per key and stable surrogate keys (S3, S4, S5).
+per key and stable surrogate keys.
 
 Parquet tables cannot be updated in place, so each operator returns the merged
 table; the store writes it to a new version folder.

@@ -1,4 +1,4 @@
-"""Warehouse audits (A1-A14): data-quality checks over whole tables.
+"""Warehouse audits: data-quality checks over whole tables.
 
 Each audit returns (check_name, actual, expected, passed) rows, where passed is
 null-safe equality, so a NULL result never passes against a number. Every check
@@ -33,7 +33,7 @@ def _count(df: DataFrame) -> DataFrame:
 
 
 def audit_grain(wh: dict) -> DataFrame:
-    """A1: the fact and both bridges are unique on their keys, and every fact row
+    """The fact and both bridges are unique on their keys, and every fact row
     counts exactly one encounter."""
     fact = wh["fact_encounters"]
     dxb = wh["bridge_encounter_diagnoses"]
@@ -55,7 +55,7 @@ def audit_grain(wh: dict) -> DataFrame:
 
 
 def audit_row_counts(src: dict, wh: dict) -> DataFrame:
-    """A2: the fact and six dimensions match their source row counts, unknown
+    """The fact and six dimensions match their source row counts, unknown
     members left out."""
     pairs = [("rows_fact_encounters", wh["fact_encounters"], None, src["encounters"]),
              ("rows_dim_patient", wh["dim_patient"], "patient_key", src["patients"]),
@@ -73,7 +73,7 @@ def audit_row_counts(src: dict, wh: dict) -> DataFrame:
 
 
 def audit_type_coverage(encounters: DataFrame) -> DataFrame:
-    """A3: every encounter type in the data is a curated type (exact match)."""
+    """Every encounter type in the data is a curated type (exact match)."""
     types = encounters.select("encounter_type").distinct()
     missing = types.where(~F.col("encounter_type").isin(*ENCOUNTER_TYPES)
                           | F.col("encounter_type").isNull())
@@ -81,7 +81,7 @@ def audit_type_coverage(encounters: DataFrame) -> DataFrame:
 
 
 def audit_unknown_keys(wh: dict) -> DataFrame:
-    """A4: fact rows with a NULL key, and fact or bridge rows pointing at -1."""
+    """Fact rows with a NULL key, and fact or bridge rows pointing at -1."""
     fact = wh["fact_encounters"]
     any_null = F.lit(False)
     any_unknown = F.lit(False)
@@ -103,7 +103,7 @@ def audit_unknown_keys(wh: dict) -> DataFrame:
 
 
 def audit_orphans(src: dict, wh: dict) -> DataFrame:
-    """A5: rows the load lost or invented."""
+    """Rows the load lost or invented."""
     fact = wh["fact_encounters"]
     enc_ids = src["encounters"].select("encounter_id")
     fact_ids = fact.select("encounter_id")
@@ -135,7 +135,7 @@ def audit_orphans(src: dict, wh: dict) -> DataFrame:
 
 
 def audit_unknown_members(wh: dict) -> DataFrame:
-    """A6: exactly one -1 row per dimension; the unknown date is 1900-01-01."""
+    """Exactly one -1 row per dimension; the unknown date is 1900-01-01."""
     out = [check(wh[d], f"unknown_rows_{d}", F.count_if(F.col(DIM_KEY[d]) == UNKNOWN_KEY),
                  F.lit(1)) for d in DIMENSIONS]
     out.append(check(wh["dim_date"], "unknown_date_value",
@@ -149,7 +149,7 @@ def _recount(children: DataFrame, name: str) -> DataFrame:
 
 
 def audit_child_counts(src: dict, wh: dict) -> DataFrame:
-    """A7: stored diagnosis and procedure counts against the junction tables."""
+    """Stored diagnosis and procedure counts against the junction tables."""
     fact = wh["fact_encounters"]
     enc_ids = src["encounters"].select("encounter_id")
     ed = src["encounter_diagnoses"].join(enc_ids, "encounter_id", "left_semi")
@@ -168,7 +168,7 @@ def audit_child_counts(src: dict, wh: dict) -> DataFrame:
 
 
 def audit_money(src: dict, wh: dict) -> DataFrame:
-    """A8: claim count and money totals against billing, with a Denied control."""
+    """Claim count and money totals against billing, with a Denied control."""
     fact = wh["fact_encounters"]
     on_enc = src["billing"].join(src["encounters"].select("encounter_id"), "encounter_id",
                                  "left_semi")
@@ -196,7 +196,7 @@ def audit_money(src: dict, wh: dict) -> DataFrame:
 
 
 def audit_bridges(src: dict, wh: dict) -> DataFrame:
-    """A9: bridge rows against the fact's stored counts and the junction tables,
+    """Bridge rows against the fact's stored counts and the junction tables,
     and is_primary against the sequence."""
     fact = wh["fact_encounters"]
     dxb = wh["bridge_encounter_diagnoses"]
@@ -212,7 +212,7 @@ def audit_bridges(src: dict, wh: dict) -> DataFrame:
 
 
 def audit_calendar(src: dict, wh: dict) -> DataFrame:
-    """A10: no gaps or duplicates, yyyyMMdd keys, admissions inside the range and
+    """No gaps or duplicates, yyyyMMdd keys, admissions inside the range and
     every used date key present."""
     real = wh["dim_date"].where(F.col("date_key") != UNKNOWN_KEY)
     # Two scalars, read once and pushed into the encounter scan as literals.
@@ -243,7 +243,7 @@ def audit_calendar(src: dict, wh: dict) -> DataFrame:
 
 
 def audit_readmission_flag(src: dict, wh: dict, days: int = 30) -> DataFrame:
-    """A13: both stored readmission measures against a recomputation from the
+    """Both stored readmission measures against a recomputation from the
     source encounters, plus a check that some readmission exists.
 
     The recomputation reads encounters afresh and reruns the as-of lookup, which
@@ -274,7 +274,7 @@ def _distinct_minus(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def audit_parity(left: DataFrame, right: DataFrame, prefix: str,
                  key_columns: list | None = None) -> DataFrame:
-    """A11: two answers to one question agree. Both set differences (distinct
+    """Two answers to one question agree. Both set differences (distinct
     rows, NULL equal to NULL), row counts and a non-empty check; with
     ``key_columns``, the two differences again on those columns alone."""
     cols = left.columns
@@ -298,7 +298,7 @@ def audit_parity(left: DataFrame, right: DataFrame, prefix: str,
 
 def audit_topk_parity(left_full: DataFrame, right_full: DataFrame, rank, metric: str,
                       k: int = 20, prefix: str = "q2") -> DataFrame:
-    """A12: tie-aware comparison of two top-k answers.
+    """Tie-aware comparison of two top-k answers.
 
     ``left_full`` and ``right_full`` are the full populations (every group);
     ``rank(df, k)`` returns a ranked top k. The cut is the k-th highest metric,
@@ -361,7 +361,7 @@ def changed_rows(before: DataFrame, after: DataFrame, key: str, ignore=("load_ts
 
 
 def audit_idempotency(spark, src: dict, store) -> DataFrame:
-    """A14: a second load over the first load's output changes nothing but load_ts.
+    """A second load over the first load's output changes nothing but load_ts.
 
     The snapshot is the set of published version folders, which are immutable, so
     it cannot see the second load's data.

@@ -1,4 +1,4 @@
-"""Dimension loads (D1-D9).
+"""Dimension loads.
 
 Every dimension but the calendar is a Type 1 load: the source batch overwrites
 the attributes of known natural ids (NULLs included) while their surrogate keys
@@ -65,7 +65,7 @@ DIM_KEYS = {
 
 
 def unknown_member(spark: SparkSession, table: str) -> DataFrame:
-    """The one-row unknown member of a dimension, in its declared schema (D2)."""
+    """The one-row unknown member of a dimension, in its declared schema."""
     spec = WAREHOUSE[table]
     values = UNKNOWN_ROWS[table]
     row = tuple(values.get(c) for c in spec.names)
@@ -81,7 +81,7 @@ def with_unknown(spark: SparkSession, table: str, real: DataFrame) -> DataFrame:
 
 def dim_date(spark: SparkSession, start=CALENDAR_START, end=CALENDAR_END,
              prev: DataFrame | None = None) -> DataFrame:
-    """One row per day from start to end, both included, plus the unknown day (D1).
+    """One row per day from start to end, both included, plus the unknown day.
 
     A reload only adds days the previous calendar lacks.
     """
@@ -122,14 +122,14 @@ def type1_dimension(spark: SparkSession, table: str, batch: DataFrame,
 
 
 def dim_specialty(spark, specialties: DataFrame, prev=None) -> DataFrame:
-    """Specialty name and code by specialty_id (D3)."""
+    """Specialty name and code by specialty_id."""
     return type1_dimension(spark, "dim_specialty",
                            specialties.select("specialty_id", "specialty_name", "specialty_code"),
                            prev)
 
 
 def dim_department(spark, departments: DataFrame, prev=None) -> DataFrame:
-    """Department name, floor and capacity by department_id (D4)."""
+    """Department name, floor and capacity by department_id."""
     return type1_dimension(spark, "dim_department",
                            departments.select("department_id", "department_name", "floor",
                                               "capacity"), prev)
@@ -144,7 +144,7 @@ def patient_attributes(patients: DataFrame) -> DataFrame:
 
 def dim_patient(spark, patients: DataFrame, prev=None,
                 encounters: DataFrame | None = None) -> DataFrame:
-    """Patient demographics by patient_id, with full_name (D5).
+    """Patient demographics by patient_id, with full_name.
 
     With ``encounters``, patients that encounters name but the extract lacks
     get key-only inferred rows (inserted only if absent), so fact rows point at
@@ -172,19 +172,19 @@ def encounter_types(spark: SparkSession) -> DataFrame:
 
 
 def dim_encounter_type(spark, prev=None) -> DataFrame:
-    """Outpatient, Inpatient and ER with their flags (D6)."""
+    """Outpatient, Inpatient and ER with their flags."""
     return type1_dimension(spark, "dim_encounter_type", encounter_types(spark), prev)
 
 
 def dim_diagnosis(spark, diagnoses: DataFrame, prev=None) -> DataFrame:
-    """ICD-10 code and description by diagnosis_id (D7)."""
+    """ICD-10 code and description by diagnosis_id."""
     return type1_dimension(spark, "dim_diagnosis",
                            diagnoses.select("diagnosis_id", "icd10_code", "icd10_description"),
                            prev)
 
 
 def dim_procedure(spark, procedures: DataFrame, prev=None) -> DataFrame:
-    """CPT code and description by procedure_id (D8)."""
+    """CPT code and description by procedure_id."""
     return type1_dimension(spark, "dim_procedure",
                            procedures.select("procedure_id", "cpt_code", "cpt_description"),
                            prev)
@@ -211,6 +211,6 @@ def provider_attributes(providers: DataFrame, specialty_dim: DataFrame,
 
 def dim_provider(spark, providers: DataFrame, specialty_dim: DataFrame,
                  department_dim: DataFrame, prev=None) -> DataFrame:
-    """Flattened provider dimension (D9); load dim_specialty and dim_department first."""
+    """Flattened provider dimension; load dim_specialty and dim_department first."""
     return type1_dimension(spark, "dim_provider",
                            provider_attributes(providers, specialty_dim, department_dim), prev)

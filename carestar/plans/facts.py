@@ -1,4 +1,4 @@
-"""Fact and bridge loads (F1-F8, B1, B2).
+"""Fact and bridge loads.
 
 The fact has one row per encounter. Every child table is aggregated to one row
 per encounter before it is joined, so diagnoses never multiply procedures or
@@ -26,7 +26,7 @@ READMIT_DAYS = 30
 
 def child_counts(encounters: DataFrame, encounter_diagnoses: DataFrame,
                  encounter_procedures: DataFrame) -> DataFrame:
-    """Diagnosis and procedure row counts per encounter (F1), each counted apart."""
+    """Diagnosis and procedure row counts per encounter, each counted apart."""
     dx = encounter_diagnoses.groupBy("encounter_id").agg(F.count(F.lit(1)).alias("dx_n"))
     px = encounter_procedures.groupBy("encounter_id").agg(F.count(F.lit(1)).alias("px_n"))
     return (encounters.select("encounter_id")
@@ -55,21 +55,21 @@ def money_columns() -> list:
 
 def billing_rollup(encounters: DataFrame, billing: DataFrame) -> DataFrame:
     """Claim count, claimed and allowed totals per encounter over claims whose
-    status is neither NULL nor exactly 'Denied' (F2); 0 when there is none."""
+    status is neither NULL nor exactly 'Denied'; 0 when there is none."""
     return (encounters.select("encounter_id")
             .join(claim_totals(billing), "encounter_id", "left")
             .select("encounter_id", *money_columns()))
 
 
 def date_keys(encounters: DataFrame) -> DataFrame:
-    """Admission and discharge date keys (F4), -1 for a missing date."""
+    """Admission and discharge date keys, -1 for a missing date."""
     return encounters.select("encounter_id",
                              date_key_or_unknown("encounter_date").alias("admit_date_key"),
                              date_key_or_unknown("discharge_date").alias("discharge_date_key"))
 
 
 def stay_measures(encounters: DataFrame, patients: DataFrame) -> DataFrame:
-    """Length of stay in hours, completed years of age and the inpatient flag (F5)."""
+    """Length of stay in hours, completed years of age and the inpatient flag."""
     dob = patients.select("patient_id", "date_of_birth")
     return (encounters.join(broadcast_if_small(dob), "patient_id", "left")
             .select("encounter_id",
@@ -80,7 +80,7 @@ def stay_measures(encounters: DataFrame, patients: DataFrame) -> DataFrame:
 
 def next_encounter(encounters: DataFrame, probes: DataFrame | None = None) -> DataFrame:
     """Earliest start of another encounter of the same patient strictly after
-    each encounter's discharge (F6). Returns (encounter_id, next_encounter_date)
+    each encounter's discharge. Returns (encounter_id, next_encounter_date)
     for the probes (all encounters by default) that have one; join it back with
     a left join."""
     probes = encounters if probes is None else probes
@@ -106,7 +106,7 @@ def readmission_columns(days: int = READMIT_DAYS) -> list:
 
 
 def readmission_flags(encounters: DataFrame, days: int = READMIT_DAYS) -> DataFrame:
-    """is_readmit_30d and days_to_next_encounter per encounter (F7).
+    """is_readmit_30d and days_to_next_encounter per encounter.
 
     The flag compares timestamps and is never derived from the day count.
     """
@@ -116,7 +116,7 @@ def readmission_flags(encounters: DataFrame, days: int = READMIT_DAYS) -> DataFr
 
 def resolve_members(encounters: DataFrame, patient_dim: DataFrame, provider_dim: DataFrame,
                     department_dim: DataFrame, type_dim: DataFrame) -> DataFrame:
-    """Each encounter's resolved members and their surrogate keys (F3).
+    """Each encounter's resolved members and their surrogate keys.
 
     Returns the encounter columns plus patient/provider/specialty/department
     natural ids (-1 when unresolved), the curated type name ('Unknown' when the
@@ -200,7 +200,7 @@ def key_fact_rows(rows: DataFrame, prev: DataFrame | None) -> DataFrame:
 
 
 def merge_fact(rows: DataFrame, prev: DataFrame | None) -> DataFrame:
-    """Upsert keyed fact rows into the previous fact on encounter_id (F8).
+    """Upsert keyed fact rows into the previous fact on encounter_id.
 
     Every measure and key is overwritten, encounter_sk stays, and encounters
     missing from a later source keep their rows.
@@ -213,7 +213,7 @@ def merge_fact(rows: DataFrame, prev: DataFrame | None) -> DataFrame:
 
 
 def fact_encounters(src: dict, dims: dict, prev: DataFrame | None = None) -> DataFrame:
-    """The encounter fact for a full load (F8)."""
+    """The encounter fact for a full load."""
     rows = fact_rows(src["encounters"], src["encounter_diagnoses"],
                      src["encounter_procedures"], src["billing"], dims)
     return merge_fact(rows, prev)
@@ -228,7 +228,7 @@ def _fact_keys(fact: DataFrame, encounters: DataFrame) -> DataFrame:
 def bridge_diagnosis_rows(encounters: DataFrame, encounter_diagnoses: DataFrame,
                           diagnoses: DataFrame) -> DataFrame:
     """Distinct resolved (encounter_id, diagnosis_id) pairs with their lowest
-    sequence and primary flag (B1, natural ids)."""
+    sequence and primary flag (natural ids)."""
     dx_ids = broadcast_if_small(diagnoses.select("diagnosis_id").distinct())
     return (encounter_diagnoses
             .join(encounters.select("encounter_id"), "encounter_id", "left_semi")
@@ -240,7 +240,7 @@ def bridge_diagnosis_rows(encounters: DataFrame, encounter_diagnoses: DataFrame,
 
 def bridge_diagnoses(src: dict, fact: DataFrame, diagnosis_dim: DataFrame,
                      prev: DataFrame | None = None) -> DataFrame:
-    """bridge_encounter_diagnoses keyed by encounter_sk and diagnosis_key (B1).
+    """bridge_encounter_diagnoses keyed by encounter_sk and diagnosis_key.
 
     A reload inserts only pairs not yet present.
     """
@@ -257,7 +257,7 @@ def bridge_diagnoses(src: dict, fact: DataFrame, diagnosis_dim: DataFrame,
 
 def bridge_procedure_rows(encounters: DataFrame, encounter_procedures: DataFrame,
                           procedures: DataFrame) -> DataFrame:
-    """Resolved encounter_procedures rows with their date key (B2, natural ids)."""
+    """Resolved encounter_procedures rows with their date key (natural ids)."""
     px_ids = broadcast_if_small(procedures.select("procedure_id").distinct())
     return (encounter_procedures
             .join(encounters.select("encounter_id"), "encounter_id", "left_semi")
@@ -268,7 +268,7 @@ def bridge_procedure_rows(encounters: DataFrame, encounter_procedures: DataFrame
 
 def bridge_procedures(src: dict, fact: DataFrame, procedure_dim: DataFrame,
                       prev: DataFrame | None = None) -> DataFrame:
-    """bridge_encounter_procedures with a stable bridge_sk (B2). Repeats are kept;
+    """bridge_encounter_procedures with a stable bridge_sk. Repeats are kept;
     a reload inserts only encounter_procedure_ids not yet present."""
     spec = WAREHOUSE["bridge_encounter_procedures"]
     rows = bridge_procedure_rows(src["encounters"], src["encounter_procedures"],

@@ -1,4 +1,4 @@
-"""The full warehouse load (P1) and its resumption.
+"""The full warehouse load and its resumption.
 
 Tables are built in dependency order (calendar, dimensions, provider, fact,
 bridges). Each is written once to a staged version and read back, so later
@@ -151,7 +151,7 @@ def summary(spark: SparkSession, store: WarehouseStore, names=WAREHOUSE_ORDER) -
 
 def load_warehouse(spark: SparkSession, src: dict, store: WarehouseStore,
                    load_id: str | None = None, infer_members: bool = False) -> DataFrame:
-    """Full, repeatable load of the eleven warehouse tables (P1).
+    """Full, repeatable load of the eleven warehouse tables.
 
     Returns (table_name, row_count) per published table, or, when a constraint
     fails, the violations (table_name, check_name, column_name, violations) with

@@ -1,4 +1,4 @@
-"""Refreshes of a loaded warehouse (X1-X3 and the nightly refresh).
+"""Refreshes of a loaded warehouse (incremental, late billing, readmission and nightly).
 
 Each refresh recomputes only the encounters a change can reach, finds them by
 semi-joins on the touched encounter or patient ids, and upserts them into the
@@ -59,7 +59,7 @@ def _publish_fact(spark, store, fact, job, last_loaded_at=None):
 
 def incremental_fact_load(spark: SparkSession, src: dict, store: WarehouseStore, since,
                           lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Reload encounters admitted on or after ``since`` minus the look-back (X1).
+    """Reload encounters admitted on or after ``since`` minus the look-back.
 
     Only the slice's encounters and their children are read (the date filter is
     pushed into the encounter scan, the children are semi-joined on the slice's
@@ -93,7 +93,7 @@ def touched_by_claims(billing: DataFrame, claim_updates: DataFrame) -> DataFrame
 def late_billing_refresh(spark: SparkSession, src: dict, store: WarehouseStore,
                          claim_updates: DataFrame) -> DataFrame:
     """Recompute the money measures of encounters whose claims arrived or changed
-    after loading (X2); returns the touched encounters' new measures."""
+    after loading; returns the touched encounters' new measures."""
     merged = apply_claim_updates(src["billing"], claim_updates)
     touched = (touched_by_claims(src["billing"], claim_updates)
                .join(src["encounters"].select("encounter_id"), "encounter_id", "left_semi"))
@@ -109,7 +109,7 @@ def late_billing_refresh(spark: SparkSession, src: dict, store: WarehouseStore,
 def readmission_changes(encounters: DataFrame, cutoff) -> DataFrame:
     """Loaded encounters (admitted before ``cutoff``) of patients with a new
     encounter, with their flags over all encounters and whether those differ
-    from the flags over loaded encounters alone (X3)."""
+    from the flags over loaded encounters alone."""
     cut = ntz(cutoff)
     loaded = encounters.where(F.col("encounter_date") < cut)
     new = encounters.where(F.col("encounter_date") >= cut)

@@ -1,5 +1,5 @@
-"""The four business questions, each from the sources (Q1-Q4) and from the
-warehouse (SQ1-SQ4), plus the report tables derived from the warehouse.
+"""The four business questions, each from the sources and from the
+warehouse, plus the report tables derived from the warehouse.
 
 Code books (providers, specialties, diagnoses, procedures, the calendar and the
 dimensions over them) have a fixed size and are broadcast after a row-count
@@ -31,7 +31,7 @@ def provider_specialty(providers: DataFrame, specialties: DataFrame) -> DataFram
 
 def monthly_encounters(encounters: DataFrame, providers: DataFrame,
                        specialties: DataFrame) -> DataFrame:
-    """Q1: encounters and distinct patients per admission month, provider
+    """Encounters and distinct patients per admission month, provider
     specialty name and encounter type, from the sources."""
     return (encounters.join(provider_specialty(providers, specialties), "provider_id")
             .groupBy(month_start("encounter_date").alias("month"), "specialty_name",
@@ -43,7 +43,7 @@ def monthly_encounters(encounters: DataFrame, providers: DataFrame,
 
 def monthly_encounters_approx(encounters: DataFrame, providers: DataFrame,
                               specialties: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Q1 with a HyperLogLog++ estimate of distinct patients per group.
+    """The monthly question with a HyperLogLog++ estimate of distinct patients per group.
 
     ``rsd`` is the sketch's relative standard deviation; 1% keeps every group
     well within 5% of the exact count, without a per-group distinct shuffle.
@@ -88,7 +88,7 @@ def dx_px_pair_counts(encounter_diagnoses: DataFrame, diagnoses: DataFrame,
 
 def top_dx_px_pairs(encounter_diagnoses, diagnoses, encounter_procedures, procedures,
                     k: int | None = TOP_K) -> DataFrame:
-    """Q2: the k diagnosis and procedure pairs on the most distinct encounters;
+    """The k diagnosis and procedure pairs on the most distinct encounters;
     k=None returns every pair."""
     return rank_pairs(dx_px_pair_counts(encounter_diagnoses, diagnoses,
                                         encounter_procedures, procedures), k)
@@ -105,7 +105,7 @@ def rate_columns(stays="index_stays", readmits="readmissions") -> list:
 
 def readmission_rate(encounters: DataFrame, providers: DataFrame, specialties: DataFrame,
                      days: int = 30) -> DataFrame:
-    """Q3: share of discharged inpatient stays followed within ``days`` by any
+    """Share of discharged inpatient stays followed within ``days`` by any
     other encounter of the same patient, per specialty of the index stay.
 
     The return lookup is the forward as-of search over all encounters, so it is
@@ -125,7 +125,7 @@ def readmission_rate(encounters: DataFrame, providers: DataFrame, specialties: D
 
 def revenue_by_specialty(billing: DataFrame, encounters: DataFrame, providers: DataFrame,
                          specialties: DataFrame) -> DataFrame:
-    """Q4: allowed amount and number of payable claims per encounter month and
+    """Allowed amount and number of payable claims per encounter month and
     provider specialty, from the sources."""
     enc = (encounters.select("encounter_id", "provider_id", "encounter_date")
            .join(provider_specialty(providers, specialties), "provider_id"))
@@ -152,7 +152,7 @@ def _specialty_labels(dim_specialty: DataFrame) -> DataFrame:
 
 
 def star_monthly_encounters(wh: dict) -> DataFrame:
-    """SQ1: fact rows per admission month, specialty key and type key, grouped
+    """Fact rows per admission month, specialty key and type key, grouped
     to patient level first, then rolled up, labelled last."""
     fact = wh["fact_encounters"]
     per_patient = (fact.join(_calendar_months(wh["dim_date"]), "admit_date_key")
@@ -189,12 +189,12 @@ def star_pair_counts(wh: dict) -> DataFrame:
 
 
 def star_top_dx_px_pairs(wh: dict, k: int | None = TOP_K) -> DataFrame:
-    """SQ2: the top k pairs from the bridges, ranked as Q2."""
+    """The top k pairs from the bridges, ranked as the source form."""
     return rank_pairs(star_pair_counts(wh), k)
 
 
 def star_readmission_rate(wh: dict) -> DataFrame:
-    """SQ3: the stored flag over inpatient fact rows with a known discharge."""
+    """The stored flag over inpatient fact rows with a known discharge."""
     fact = wh["fact_encounters"]
     per_key = (fact.where(F.col("is_inpatient") & (F.col("discharge_date_key") != UNKNOWN_KEY))
                .groupBy("specialty_key")
@@ -208,7 +208,7 @@ def star_readmission_rate(wh: dict) -> DataFrame:
 
 
 def star_revenue_by_specialty(wh: dict) -> DataFrame:
-    """SQ4: stored money measures of fact rows with a payable claim, per
+    """Stored money measures of fact rows with a payable claim, per
     admission month and specialty key, labelled after aggregation."""
     fact = wh["fact_encounters"]
     rolled = (fact.where(F.col("claim_count") > 0)

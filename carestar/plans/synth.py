@@ -1,4 +1,4 @@
-"""Stand-in source tables at any volume (G1-G6), for scale tests of the load
+"""Stand-in source tables at any volume, for scale tests of the load
 and the reports.
 
 Every random draw is a hash of (seed, row id, draw name), not ``rand(seed)``,
@@ -64,7 +64,7 @@ def _indexed(df: DataFrame, id_col: str) -> DataFrame:
 
 
 def generate_lookups(code_books: dict, sizes: dict = LOOKUP_SIZES) -> DataFrame:
-    """G1: the code books extended to at least ``sizes`` rows, in long form
+    """The code books extended to at least ``sizes`` rows, in long form
     (lookup, id, code, label, parent_id). Missing rows repeat existing labels by
     modular arithmetic under new ids above the largest one."""
     parts = []
@@ -103,7 +103,7 @@ def generate_lookups(code_books: dict, sizes: dict = LOOKUP_SIZES) -> DataFrame:
 
 
 def generate_patients(spark: SparkSession, n: int, first_id: int, seed: int = SEED) -> DataFrame:
-    """G2: ``n`` patients with ids from ``first_id``, births within 33,000 days of
+    """``n`` patients with ids from ``first_id``, births within 33,000 days of
     1930-01-01, an even gender split and padded record numbers."""
     pid = F.col("id") + F.lit(first_id)
     df = spark.range(n).select(pid.alias("patient_id"))
@@ -130,7 +130,7 @@ def _pick(u: Column, shares) -> Column:
 
 def generate_encounters(providers: DataFrame, departments: DataFrame, patients: DataFrame,
                         n: int, first_id: int, seed: int = SEED) -> DataFrame:
-    """G3: ``n`` encounters over 730 days from 2024-01-01 with the type mix and
+    """``n`` encounters over 730 days from 2024-01-01 with the type mix and
     duration ranges above; 90% in the provider's own department."""
     spark = patients.sparkSession
     pat = _indexed(patients, "patient_id").withColumnRenamed("idx", "p_idx")
@@ -178,7 +178,7 @@ def _codes(book: DataFrame, id_col: str, size: int) -> tuple:
 
 def generate_diagnoses(diagnoses: DataFrame, encounters: DataFrame, seed: int = SEED,
                        book_size: int = LOOKUP_SIZES["diagnoses"]) -> DataFrame:
-    """G4: 1 to 4 distinct diagnosis rows per encounter, stepping by 13 through
+    """1 to 4 distinct diagnosis rows per encounter, stepping by 13 through
     the first ``book_size`` codes from a random base."""
     codes, m = _codes(diagnoses, "diagnosis_id", book_size)
     def u(name):
@@ -197,7 +197,7 @@ def generate_diagnoses(diagnoses: DataFrame, encounters: DataFrame, seed: int =
 
 def generate_procedures(procedures: DataFrame, encounters: DataFrame, seed: int = SEED,
                         book_size: int = LOOKUP_SIZES["procedures"]) -> DataFrame:
-    """G5: 0 to 3 distinct procedure rows per encounter, stepping by 11 through
+    """0 to 3 distinct procedure rows per encounter, stepping by 11 through
     the first ``book_size`` codes, dated on admission; one encounter in six has
     none (filtered before the explode, since sequence(1, 0) is not empty)."""
     codes, m = _codes(procedures, "procedure_id", book_size)
@@ -218,7 +218,7 @@ def generate_procedures(procedures: DataFrame, encounters: DataFrame, seed: int
 
 
 def generate_billing(encounters: DataFrame, seed: int = SEED) -> DataFrame:
-    """G6: one claim for 88% of encounters, amounts by type, allowed at 55-90%,
+    """One claim for 88% of encounters, amounts by type, allowed at 55-90%,
     filed 1-21 days after discharge, Paid / Pending / Denied by share."""
     def u(name):
         return draw(seed, "encounter_id", name)

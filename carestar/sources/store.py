@@ -193,7 +193,7 @@ class WarehouseStore:
 
 def publish_table(store: WarehouseStore, name: str, df: DataFrame, spec: TableSpec,
                   load_ts=None, load_id: str | None = None) -> DataFrame:
-    """Create or reset one table (S2): conform to its declared schema, fill
+    """Create or reset one table: conform to its declared schema, fill
     defaults (load_ts), write a new version, publish it and read it back."""
     load_id = load_id or new_load_id()
     path, n = store.write_version(name, conform(df, spec, load_ts), load_id)

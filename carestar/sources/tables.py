@@ -1,4 +1,4 @@
-"""Readers for the source extracts and the change feeds (S1).
+"""Readers for the source extracts and the change feeds.
 
 Every table is read with its declared schema. The file's own schema is checked
 first (a Parquet footer read, no data scan): a missing declared column or one
