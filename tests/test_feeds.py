@@ -13,6 +13,7 @@ T = dt.datetime
 
 
 def test_patient_upsert_semantics(spark):
+    # Made-up patients and images for the test.
     patients = spark.createDataFrame(
         [(1, "Ana", "Lee", dt.date(1980, 1, 1), "F", "MRN-1"),
          (2, "Bo", "Kim", None, "M", "MRN-2")], SOURCES["patients"].schema)
@@ -53,6 +54,7 @@ def test_insert_new_claims_leaves_existing(spark, sf01):
 
 
 def test_scd2_versions(spark):
+    # Made-up patient and images for the test.
     patients = spark.createDataFrame([(1, "Ana", "Lee", None, "F", "MRN-1")],
                                      SOURCES["patients"].schema)
     updates = spark.createDataFrame(

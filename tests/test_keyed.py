@@ -40,7 +40,8 @@ def test_surrogate_keys_stable_and_partition_free(spark):
 
 
 def test_second_load_keeps_keys(spark):
-    """One member renamed, one set to NULL, one added, one removed."""
+    """One member renamed, one set to NULL, one added, one removed (made-up
+    specialties)."""
     src = sample_sources(spark)
     first = D.dim_specialty(spark, src["specialties"])
     rows = copy.deepcopy(ROWS)
