@@ -21,6 +21,18 @@ TOP_K = 20
 RATE_TYPE = "decimal(5,2)"
 
 
+def ordered_report(df: DataFrame, *order) -> DataFrame:
+    """Sort a report's rows for output.
+
+    A report has one row per group of code-book labels and months, so its size
+    is bounded by the code books and the calendar, never by the data volume.
+    The aggregated rows are gathered into one partition and sorted there, which
+    skips the sampling pass a range-partitioned global sort would run; the
+    aggregation itself stays fully parallel.
+    """
+    return df.repartition(1).sortWithinPartitions(*order)
+
+
 def provider_specialty(providers: DataFrame, specialties: DataFrame) -> DataFrame:
     """provider_id -> specialty_name for providers whose specialty resolves."""
     return broadcast_if_small(
@@ -38,7 +50,7 @@ def monthly_encounters(encounters: DataFrame, providers: DataFrame,
                      "encounter_type")
             .agg(F.count(F.lit(1)).alias("total_encounters"),
                  F.count_distinct("patient_id").alias("unique_patients"))
-            .orderBy("month", "specialty_name", "encounter_type"))
+            .transform(lambda d: ordered_report(d, "month", "specialty_name", "encounter_type")))
 
 
 def monthly_encounters_approx(encounters: DataFrame, providers: DataFrame,
@@ -54,7 +66,7 @@ def monthly_encounters_approx(encounters: DataFrame, providers: DataFrame,
             .agg(F.count(F.lit(1)).alias("total_encounters"),
                  F.approx_count_distinct("patient_id", rsd).cast("double")
                  .alias("unique_patients_approx"))
-            .orderBy("month", "specialty_name", "encounter_type"))
+            .transform(lambda d: ordered_report(d, "month", "specialty_name", "encounter_type")))
 
 
 PAIR_LABELS = ["icd10_code", "icd10_description", "cpt_code", "cpt_description"]
@@ -120,7 +132,7 @@ def readmission_rate(encounters: DataFrame, providers: DataFrame, specialties: D
             .agg(F.count(F.lit(1)).alias("index_stays"),
                  F.count_if("is_readmit_30d").alias("readmissions"))
             .select(*rate_columns())
-            .orderBy(F.col("readmission_rate_pct").desc()))
+            .transform(lambda d: ordered_report(d, F.col("readmission_rate_pct").desc())))
 
 
 def revenue_by_specialty(billing: DataFrame, encounters: DataFrame, providers: DataFrame,
@@ -135,7 +147,7 @@ def revenue_by_specialty(billing: DataFrame, encounters: DataFrame, providers: D
             .groupBy(month_start("encounter_date").alias("month"), "specialty_name")
             .agg(F.sum("allowed_amount").cast("decimal(38,2)").alias("total_allowed"),
                  F.count(F.lit(1)).alias("claim_count"))
-            .orderBy(F.col("total_allowed").desc_nulls_first()))
+            .transform(lambda d: ordered_report(d, F.col("total_allowed").desc_nulls_first())))
 
 
 # ---------------------------------------------------------------------------
@@ -168,7 +180,7 @@ def star_monthly_encounters(wh: dict) -> DataFrame:
             .select(F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.lit(1))
                     .alias("month"), "specialty_name", "encounter_type", "total_encounters",
                     "unique_patients")
-            .orderBy("month", "specialty_name", "encounter_type"))
+            .transform(lambda d: ordered_report(d, "month", "specialty_name", "encounter_type")))
 
 
 def star_pair_counts(wh: dict) -> DataFrame:
@@ -204,7 +216,7 @@ def star_readmission_rate(wh: dict) -> DataFrame:
             .groupBy("specialty_name")
             .agg(F.sum("stays").alias("index_stays"), F.sum("readmits").alias("readmissions"))
             .select(*rate_columns())
-            .orderBy(F.col("readmission_rate_pct").desc()))
+            .transform(lambda d: ordered_report(d, F.col("readmission_rate_pct").desc())))
 
 
 def star_revenue_by_specialty(wh: dict) -> DataFrame:
@@ -219,7 +231,7 @@ def star_revenue_by_specialty(wh: dict) -> DataFrame:
     return (rolled.join(_specialty_labels(wh["dim_specialty"]), "specialty_key")
             .select(F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.lit(1))
                     .alias("month"), "specialty_name", "total_allowed", "claim_count")
-            .orderBy(F.col("total_allowed").desc_nulls_first()))
+            .transform(lambda d: ordered_report(d, F.col("total_allowed").desc_nulls_first())))
 
 
 def weighted_bridge_revenue(wh: dict) -> DataFrame:
