@@ -65,23 +65,24 @@ def next_event_after(events: DataFrame, probes: DataFrame, group: str = "grp",
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     me = F.when(F.col("kind") == _EVENT, F.struct(F.col("t").alias("t"), F.col("id").alias("id")))
+    pair = F.when(F.col("kind") == _EVENT,
+                  F.struct(me.alias("cur"), F.col("prev").alias("nxt")))
+    inside = F.when(F.col("kind") == _PROBE,
+                    F.when(F.col("near.cur.id") != F.col("id"), F.col("near.cur.t"))
+                    .otherwise(F.col("near.nxt.t")))
+    # Each select adds the window columns of one dependency level; all share one
+    # sort of the (group, bucket) partition.
     lvl1 = (rows
-            .withColumn("me", me)
-            .withColumn("prev", F.last("me", ignorenulls=True).over(before))
-            .withColumn("pair", F.when(F.col("kind") == _EVENT,
-                                       F.struct(F.col("me").alias("cur"),
-                                                F.col("prev").alias("nxt"))))
-            .withColumn("near", F.last("pair", ignorenulls=True).over(upto))
-            .withColumn("inside", F.when(F.col("kind") == _PROBE,
-                                         F.when(F.col("near.cur.id") != F.col("id"),
-                                                F.col("near.cur.t"))
-                                         .otherwise(F.col("near.nxt.t"))))
-            # The bucket's earliest event with the one after it (the last event
-            # in this ordering), and whether any probe here needs level 2.
-            .withColumn("top", F.last("pair", ignorenulls=True).over(whole))
-            .withColumn("needs", F.max(F.when((F.col("kind") == _PROBE)
-                                              & F.col("inside").isNull(), 1)).over(whole))
-            .withColumn("rn", F.row_number().over(w)))
+            .select("*", F.last(me, ignorenulls=True).over(before).alias("prev"))
+            .select("*", F.last(pair, ignorenulls=True).over(upto).alias("near"),
+                    # The bucket's earliest event with the one after it (the last
+                    # event in this ordering).
+                    F.last(pair, ignorenulls=True).over(whole).alias("top"),
+                    F.row_number().over(w).alias("rn"))
+            .select("*", inside.alias("inside"),
+                    # Whether any probe of the bucket found nothing inside it.
+                    F.max(F.when((F.col("kind") == _PROBE) & inside.isNull(), 1))
+                    .over(whole).alias("needs")))
 
     # Level 2, over one or two summary rows per bucket: an event row carrying the
     # bucket's two earliest events, and a probe row when a probe found nothing
@@ -100,13 +101,14 @@ def next_event_after(events: DataFrame, probes: DataFrame, group: str = "grp",
     before2 = w2.rowsBetween(Window.unboundedPreceding, -1)
     upto2 = w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first_of = F.struct(F.col("top.t").alias("t"), F.col("top.id").alias("id"))
+    later = F.last(F.when(F.col("kind") == _EVENT, first_of), ignorenulls=True).over(before2)
     lvl2 = (brows
-            .withColumn("later", F.last(F.when(F.col("kind") == _EVENT, first_of),
-                                        ignorenulls=True).over(before2))
-            .withColumn("pair", F.when(F.col("kind") == _EVENT,
-                                       F.struct(F.col("top").alias("top"),
-                                                F.col("later").alias("later"))))
-            .withColumn("far", F.last("pair", ignorenulls=True).over(upto2))
+            .select("*", later.alias("later"))
+            .select("g", "b", "kind",
+                    F.last(F.when(F.col("kind") == _EVENT,
+                                  F.struct(F.col("top").alias("top"),
+                                           F.col("later").alias("later"))),
+                           ignorenulls=True).over(upto2).alias("far"))
             .where(F.col("kind") == _PROBE)
             .select("g", "b", "far"))
     # Every probe row meets its bucket's level-2 answer; the probe rows keep the
