@@ -396,17 +396,38 @@ def warehouse_audits(spark, src: dict, wh: dict, store=None) -> DataFrame:
     return union_all(parts)
 
 
-def report_parity(src: dict, wh: dict, k: int = 20) -> DataFrame:
-    """The four questions from both models, compared check by check."""
+def report_parity(src: dict, wh: dict, k: int = 20, store=None) -> DataFrame:
+    """The four questions from both models, compared check by check.
+
+    With ``store``, the eight report results are first written to it as report
+    tables and the comparisons read them back.
+    """
     from carestar.plans import reports as R
 
     e, p, s = src["encounters"], src["providers"], src["specialties"]
-    q1 = audit_parity(R.monthly_encounters(e, p, s), R.star_monthly_encounters(wh), "q1")
+    reports = {
+        "report_monthly_encounters": R.monthly_encounters(e, p, s),
+        "report_star_monthly_encounters": R.star_monthly_encounters(wh),
+        "report_top_dx_px_pairs": R.top_dx_px_pairs(
+            src["encounter_diagnoses"], src["diagnoses"], src["encounter_procedures"],
+            src["procedures"], k),
+        "report_star_top_dx_px_pairs": R.star_top_dx_px_pairs(wh, k),
+        "report_readmission_rate": R.readmission_rate(e, p, s),
+        "report_star_readmission_rate": R.star_readmission_rate(wh),
+        "report_revenue_by_specialty": R.revenue_by_specialty(src["billing"], e, p, s),
+        "report_star_revenue_by_specialty": R.star_revenue_by_specialty(wh),
+    }
+    if store is not None:
+        reports = store.publish_many(reports, "reports")
+    q1 = audit_parity(reports["report_monthly_encounters"],
+                      reports["report_star_monthly_encounters"], "q1")
     q2 = audit_topk_parity(
         R.dx_px_pair_counts(src["encounter_diagnoses"], src["diagnoses"],
                             src["encounter_procedures"], src["procedures"]),
         R.star_pair_counts(wh), R.rank_pairs, "encounter_count", k, "q2")
-    q3 = audit_parity(R.readmission_rate(e, p, s), R.star_readmission_rate(wh), "q3")
-    q4 = audit_parity(R.revenue_by_specialty(src["billing"], e, p, s),
-                      R.star_revenue_by_specialty(wh), "q4", ["month", "specialty_name"])
+    q3 = audit_parity(reports["report_readmission_rate"],
+                      reports["report_star_readmission_rate"], "q3")
+    q4 = audit_parity(reports["report_revenue_by_specialty"],
+                      reports["report_star_revenue_by_specialty"], "q4",
+                      ["month", "specialty_name"])
     return union_all([q1, q2, q3, q4])

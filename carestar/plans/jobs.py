@@ -23,8 +23,9 @@ from carestar.plans import feeds as FD
 from carestar.plans import refresh as RF
 from carestar.plans import reports as R
 from carestar.plans.load import load_warehouse as _load, loaded_warehouse
+from carestar.plans.load import publish_pair_summary
 from carestar.session import apply_settings, new_run_dir
-from carestar.sources.schemas import PAIR_SUMMARY, SOURCE_ORDER, SOURCES, WAREHOUSE
+from carestar.sources.schemas import SOURCE_ORDER, SOURCES, WAREHOUSE
 from carestar.sources.store import WarehouseStore, publish_table as _publish_table
 from carestar.sources.tables import feed_tables, read_source_tables as _read_sources
 from carestar.sources.tables import source_tables
@@ -270,8 +271,7 @@ def weighted_bridge_revenue(spark, sf_dir):
 def pair_summary_table(spark, sf_dir):
     """Every pair count from the bridges, published whole as a warehouse table."""
     src, store = _private_store(spark, sf_dir, "pair_summary")
-    pairs = R.star_pair_counts(store.tables())
-    return _publish_table(store, "pair_summary", pairs, PAIR_SUMMARY)
+    return publish_pair_summary(store)
 
 
 # -- audits ------------------------------------------------------------------
@@ -321,13 +321,17 @@ def audit_idempotency(spark, sf_dir):
 
 
 def report_parity_suite(spark, sf_dir):
-    src, wh, _ = _wh(spark, sf_dir)
-    return A.report_parity(src, wh)
+    """The eight report results written to a private copy of the warehouse, then
+    compared pair by pair."""
+    src, store = _private_store(spark, sf_dir, "report_parity")
+    return A.report_parity(src, store.tables(), store=store)
 
 
 def warehouse_audit_suite(spark, sf_dir):
+    """Every audit against the load, written as one combined report."""
     src, store = _private_store(spark, sf_dir, "audit_suite")
-    return A.warehouse_audits(spark, src, store.tables(), store)
+    report = A.warehouse_audits(spark, src, store.tables(), store)
+    return store.publish_many({"audit_report": report}, "audits")["audit_report"]
 
 
 # -- refreshes ---------------------------------------------------------------

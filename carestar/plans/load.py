@@ -161,11 +161,23 @@ def load_warehouse(spark: SparkSession, src: dict, store: WarehouseStore,
     load_id = load_id or new_load_id()
     stage_tables(spark, src, store, load_id, infer_members=infer_members)
     try:
-        return publish_staged(spark, store, load_id)
+        summary_df = publish_staged(spark, store, load_id)
     except LoadRejected as rej:
         return spark.createDataFrame(
             [(v["table_name"], v["check_name"], v["column_name"], v["violations"])
              for v in rej.violations], VIOLATION_SCHEMA)
+    publish_pair_summary(store)
+    return summary_df
+
+
+def publish_pair_summary(store: WarehouseStore) -> DataFrame:
+    """Rebuild the stored pair counts whole from the published bridges, so the
+    top-pairs question becomes a read of one table."""
+    from carestar.plans.reports import star_pair_counts
+    from carestar.sources.schemas import PAIR_SUMMARY
+    from carestar.sources.store import publish_table
+
+    return publish_table(store, "pair_summary", star_pair_counts(store.tables()), PAIR_SUMMARY)
 
 
 def resume_warehouse_load(spark: SparkSession, src: dict, store: WarehouseStore) -> DataFrame:
@@ -222,4 +234,5 @@ def loaded_warehouse(spark: SparkSession, sf_dir: str) -> tuple:
         load_id = pending[-1] if pending else new_load_id()
         stage_tables(spark, src, store, load_id)
         publish_staged(spark, store, load_id)
+        publish_pair_summary(store)
     return src, store.tables(), store

@@ -158,6 +158,17 @@ class WarehouseStore:
         """The published version of every table, as DataFrames."""
         return {t: self.read(r["path"], t) for t, r in self.published().items()}
 
+    def publish_many(self, tables: dict, label: str) -> dict:
+        """Write several derived tables and publish them in one commit; returns
+        them read back from their new versions."""
+        load_id = f"{label}-{new_load_id()}"
+        entries = []
+        for name, df in tables.items():
+            path, n = self.write_version(name, df, load_id)
+            entries.append((load_id, name, path, n))
+        self.record(entries, "published")
+        return {t: self.read(p) for _, t, p, _ in entries}
+
     def clone(self, root: str) -> "WarehouseStore":
         """A new store whose manifest publishes this store's current versions.
 

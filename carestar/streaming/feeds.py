@@ -212,7 +212,10 @@ def run_claim_stream(spark: SparkSession, source_path: str, store: WarehouseStor
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return current_money(store, encounters)
+    # Publish the per-encounter measures as one table once the stream is drained.
+    money = current_money(store, encounters)
+    return store.publish_many({"encounter_money_current": money}, "money")[
+        "encounter_money_current"]
 
 
 # ---------------------------------------------------------------------------
@@ -285,6 +288,8 @@ def run_patient_stream(spark: SparkSession, source_path: str, store: WarehouseSt
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return current_patients(store).select(
+    current = current_patients(store).select(
         "patient_id", "patient_key", "mrn", "first_name", "last_name",
         full_name("first_name", "last_name").alias("full_name"), "date_of_birth", "gender")
+    # Publish the current patient dimension rows once the stream is drained.
+    return store.publish_many({"patient_dimension": current}, "patients")["patient_dimension"]
