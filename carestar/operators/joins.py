@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables at or under this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Lookup tables at or under this many rows are broadcast to every task. The
+# lookups broadcast here are narrow (a key and a few labels), so this bound
+# keeps a broadcast to tens of megabytes; code books are far below it, and the
+# patient dimension passes it once the data grows.
+BROADCAST_MAX_ROWS = 500_000
 
 
 _checked: dict = {}

@@ -72,6 +72,18 @@ def unknown_member(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([row], spec.schema)
 
 
+def unknown_members(spark: SparkSession, wh: dict) -> dict:
+    """Every dimension of ``wh`` with exactly one unknown member: the literal
+    row is added where it is missing, and an existing one is left as it is."""
+    out = dict(wh)
+    for table, values in UNKNOWN_ROWS.items():
+        if table in wh:
+            key = WAREHOUSE[table].key[0]
+            out[table] = insert_if_absent(conform(wh[table], WAREHOUSE[table]),
+                                          unknown_member(spark, table), key)
+    return out
+
+
 def with_unknown(spark: SparkSession, table: str, real: DataFrame) -> DataFrame:
     """Real members plus exactly one unknown member."""
     spec = WAREHOUSE[table]

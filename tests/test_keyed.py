@@ -59,3 +59,14 @@ def test_second_load_keeps_keys(spark):
     assert b[4]["specialty_key"] not in {a[s]["specialty_key"] for s in a}
     assert b[4]["specialty_key"] > 0
     assert sum(1 for r in b.values() if r["specialty_key"] == -1) == 1
+
+
+def test_unknown_members_added_once(spark):
+    src = sample_sources(spark)
+    dim = D.dim_diagnosis(spark, src["diagnoses"])
+    bare = {"dim_diagnosis": dim.where("diagnosis_key <> -1")}
+    once = D.unknown_members(spark, bare)
+    twice = D.unknown_members(spark, once)
+    for wh in (once, twice):
+        assert wh["dim_diagnosis"].where("diagnosis_key = -1").count() == 1
+    assert twice["dim_diagnosis"].count() == dim.count()
