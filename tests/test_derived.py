@@ -82,3 +82,53 @@ def test_generated_sources_load_cleanly(spark, sf001):
     store = WarehouseStore(spark, new_run_dir(spark, "test-generated"))
     summary = {r["table_name"]: r["row_count"] for r in load_warehouse(spark, src, store).collect()}
     assert summary["fact_encounters"] == n
+
+
+def test_dimensions_round_trip_their_sources(spark, sf001, wh001):
+    src, wh, _ = wh001
+    pairs = {"dim_specialty": ("specialties", ["specialty_id", "specialty_name", "specialty_code"]),
+             "dim_department": ("departments", ["department_id", "department_name", "floor",
+                                                "capacity"]),
+             "dim_diagnosis": ("diagnoses", ["diagnosis_id", "icd10_code", "icd10_description"]),
+             "dim_procedure": ("procedures", ["procedure_id", "cpt_code", "cpt_description"]),
+             "dim_patient": ("patients", ["patient_id", "mrn", "first_name", "last_name",
+                                          "date_of_birth", "gender"])}
+    for dim, (table, cols) in pairs.items():
+        key = cols[0].replace("_id", "_key")
+        real = wh[dim].where(F.col(key) != -1).select(*cols)
+        assert real.subtract(src[table].select(*cols)).count() == 0, dim
+        assert src[table].select(*cols).subtract(real).count() == 0, dim
+        assert real.count() == src[table].count()
+        assert wh[dim].where(F.col(key) <= 0).count() == 1
+
+
+def test_fact_equals_its_parts(spark, sf001, wh001):
+    """Every stored measure equals the separately computed (and reference-checked)
+    per-encounter job."""
+    _, wh, _ = wh001
+    parts = None
+    for name in ("date_keys", "child_counts", "billing_rollup", "stay_measures",
+                 "readmission_flags"):
+        df = getattr(jobs, name)(spark, sf001)
+        parts = df if parts is None else parts.join(df, "encounter_id")
+    cols = parts.columns
+    fact = wh["fact_encounters"].select(*cols)
+    assert fact.subtract(parts).count() == 0 and parts.subtract(fact).count() == 0
+
+
+def test_fact_keys_name_the_resolved_members(spark, sf001, wh001):
+    _, wh, _ = wh001
+    f = wh["fact_encounters"]
+    named = (f.join(wh["dim_patient"].select("patient_key", "patient_id"), "patient_key")
+             .join(wh["dim_provider"].select("provider_key", "provider_id"), "provider_key")
+             .join(wh["dim_specialty"].select("specialty_key", "specialty_id"), "specialty_key")
+             .join(wh["dim_department"].select("department_key", "department_id"),
+                   "department_key")
+             .join(wh["dim_encounter_type"].select("encounter_type_key",
+                                                   F.col("type_name").alias("encounter_type")),
+                   "encounter_type_key")
+             .select("encounter_id", "patient_id", "provider_id", "specialty_id",
+                     "department_id", "encounter_type"))
+    want = jobs.resolve_dimension_keys(spark, sf001)
+    assert named.count() == f.count()
+    assert named.subtract(want).count() == 0 and want.subtract(named).count() == 0
