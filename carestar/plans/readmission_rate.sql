@@ -25,4 +25,4 @@ SELECT specialty_name,
        CAST(CAST((20000 * k + n) // (2 * n) AS DECIMAL(7, 0)) * CAST(0.01 AS DECIMAL(3, 2))
             AS DECIMAL(5, 2)) AS readmission_rate_pct
 FROM counted
-ORDER BY readmission_rate_pct DESC
+ORDER BY readmission_rate_pct DESC, specialty_name

@@ -132,7 +132,8 @@ def readmission_rate(encounters: DataFrame, providers: DataFrame, specialties: D
             .agg(F.count(F.lit(1)).alias("index_stays"),
                  F.count_if("is_readmit_30d").alias("readmissions"))
             .select(*rate_columns())
-            .transform(lambda d: ordered_report(d, F.col("readmission_rate_pct").desc())))
+            .transform(lambda d: ordered_report(d, F.col("readmission_rate_pct").desc(),
+                                                "specialty_name")))
 
 
 def revenue_by_specialty(billing: DataFrame, encounters: DataFrame, providers: DataFrame,
@@ -147,7 +148,8 @@ def revenue_by_specialty(billing: DataFrame, encounters: DataFrame, providers: D
             .groupBy(month_start("encounter_date").alias("month"), "specialty_name")
             .agg(F.sum("allowed_amount").cast("decimal(38,2)").alias("total_allowed"),
                  F.count(F.lit(1)).alias("claim_count"))
-            .transform(lambda d: ordered_report(d, F.col("total_allowed").desc_nulls_first())))
+            .transform(lambda d: ordered_report(d, F.col("total_allowed").desc_nulls_first(),
+                                                "month", "specialty_name")))
 
 
 # ---------------------------------------------------------------------------
@@ -216,7 +218,8 @@ def star_readmission_rate(wh: dict) -> DataFrame:
             .groupBy("specialty_name")
             .agg(F.sum("stays").alias("index_stays"), F.sum("readmits").alias("readmissions"))
             .select(*rate_columns())
-            .transform(lambda d: ordered_report(d, F.col("readmission_rate_pct").desc())))
+            .transform(lambda d: ordered_report(d, F.col("readmission_rate_pct").desc(),
+                                                "specialty_name")))
 
 
 def star_revenue_by_specialty(wh: dict) -> DataFrame:
@@ -231,7 +234,8 @@ def star_revenue_by_specialty(wh: dict) -> DataFrame:
     return (rolled.join(_specialty_labels(wh["dim_specialty"]), "specialty_key")
             .select(F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.lit(1))
                     .alias("month"), "specialty_name", "total_allowed", "claim_count")
-            .transform(lambda d: ordered_report(d, F.col("total_allowed").desc_nulls_first())))
+            .transform(lambda d: ordered_report(d, F.col("total_allowed").desc_nulls_first(),
+                                                "month", "specialty_name")))
 
 
 def weighted_bridge_revenue(wh: dict) -> DataFrame:

@@ -9,4 +9,4 @@ JOIN providers p ON p.provider_id = e.provider_id
 JOIN specialties s ON s.specialty_id = p.specialty_id
 WHERE b.claim_status IS NOT NULL AND b.claim_status <> 'Denied'
 GROUP BY 1, 2
-ORDER BY total_allowed DESC NULLS FIRST
+ORDER BY total_allowed DESC NULLS FIRST, month, specialty_name

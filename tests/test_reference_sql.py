@@ -14,7 +14,8 @@ import pytest
 from carestar.plans import jobs, reference_sql, reference_sql_names
 from helpers import duck_rows, same_multiset, spark_rows
 
-ORDERED = {"top_dx_px_pairs"}  # its order and its cut are part of the answer
+# Their row order is part of the answer (with ties broken the same way on both sides).
+ORDERED = {"top_dx_px_pairs", "monthly_encounters", "readmission_rate", "revenue_by_specialty"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
