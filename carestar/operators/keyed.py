@@ -76,6 +76,25 @@ def upsert(target: DataFrame | None, batch: DataFrame, key, keep=()) -> DataFram
     return j.select(*out)
 
 
+def replace_rows(target: DataFrame | None, batch: DataFrame, key) -> DataFrame:
+    """Upsert for batches that carry whole rows: target rows whose key is in the
+    batch are dropped and the batch rows added.
+
+    Equal to ``upsert`` when every batch row is complete (including the columns
+    ``upsert`` would keep). The batch keys are broadcast after a size check, so
+    a refresh touching a small share of a large table drops the old rows
+    without shuffling the table.
+    """
+    keys = _as_list(key)
+    if target is None:
+        return batch
+    from carestar.operators.joins import broadcast_if_small
+
+    ids = broadcast_if_small(batch.select(*keys))
+    return (target.join(ids, keys, "left_anti").select(*target.columns)
+            .unionByName(batch.select(*target.columns)))
+
+
 def insert_if_absent(target: DataFrame | None, batch: DataFrame, key) -> DataFrame:
     """Add the batch rows whose key the target lacks; existing rows stay as they are.
 

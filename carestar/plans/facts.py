@@ -17,7 +17,7 @@ from carestar.functions.columns import (ENCOUNTER_TYPES, INPATIENT, UNKNOWN_KEY,
                                         is_type, stay_hours, whole_days)
 from carestar.operators.asof import next_event_after
 from carestar.operators.joins import broadcast_if_small
-from carestar.operators.keyed import assign_surrogate_keys, insert_if_absent, upsert
+from carestar.operators.keyed import assign_surrogate_keys, insert_if_absent, replace_rows
 from carestar.sources.schemas import WAREHOUSE
 from carestar.sources.store import conform
 
@@ -209,7 +209,8 @@ def merge_fact(rows: DataFrame, prev: DataFrame | None) -> DataFrame:
     keyed = conform(key_fact_rows(rows, prev), spec)
     if prev is None:
         return keyed
-    return upsert(conform(prev, spec), keyed, "encounter_id", keep=("encounter_sk",))
+    # Keyed rows are whole rows that already carry the kept encounter_sk.
+    return replace_rows(conform(prev, spec), keyed, "encounter_id")
 
 
 def fact_encounters(src: dict, dims: dict, prev: DataFrame | None = None) -> DataFrame:

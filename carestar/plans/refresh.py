@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from carestar.functions.checks import union_all
 from carestar.functions.columns import ntz
 from carestar.operators.constraints import constraint_violations
-from carestar.operators.keyed import upsert
+from carestar.operators.keyed import replace_rows
 from carestar.plans import dimensions as D
 from carestar.plans import facts as FX
 from carestar.plans.feeds import apply_claim_updates, upsert_patients_from_updates
@@ -100,8 +100,8 @@ def late_billing_refresh(spark: SparkSession, src: dict, store: WarehouseStore,
     money = FX.billing_rollup(touched, merged.join(touched, "encounter_id", "left_semi"))
     fact = store.current("fact_encounters")
     batch = (fact.drop(*MONEY, "load_ts").join(money, "encounter_id"))
-    updated = upsert(fact.drop("load_ts"), conform(batch, WAREHOUSE["fact_encounters"]),
-                     "encounter_id", keep=("encounter_sk",))
+    updated = replace_rows(fact.drop("load_ts"), conform(batch, WAREHOUSE["fact_encounters"]),
+                           "encounter_id")
     _publish_fact(spark, store, updated, "late_billing_refresh")
     return money.select("encounter_id", *MONEY)
 
@@ -133,8 +133,7 @@ def apply_readmission_changes(spark: SparkSession, store: WarehouseStore,
     fact = store.current("fact_encounters").drop("load_ts")
     upd = changes.where("changed").select("encounter_id", *FLAGS)
     batch = fact.drop(*FLAGS).join(upd, "encounter_id")
-    merged = upsert(fact, conform(batch, WAREHOUSE["fact_encounters"]), "encounter_id",
-                    keep=("encounter_sk",))
+    merged = replace_rows(fact, conform(batch, WAREHOUSE["fact_encounters"]), "encounter_id")
     return _publish_fact(spark, store, merged, "readmission_recompute")
 
 
