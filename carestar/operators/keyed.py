@@ -116,9 +116,39 @@ def insert_if_absent(target: DataFrame | None, batch: DataFrame, key) -> DataFra
     return target.unionByName(fresh.select(*target.columns))
 
 
-# Natural keys are ranked inside fixed value ranges of this width, so no window
-# ever spans more than this many ids; the ranges are then laid end to end.
+# Natural keys are ranked inside value ranges holding about this many ids, so no
+# window ever spans more than a range; the ranges are then laid end to end.
 KEY_RANGE = 1 << 20
+# Beyond this many fixed-width ranges (very sparse ids), ranges are cut at
+# approximate quantiles of the ids instead, so there are about n / KEY_RANGE.
+MAX_FIXED_RANGES = 100_000
+
+
+def _with_ranges(new: DataFrame, natural_key: str, key_range: int) -> DataFrame:
+    """Add ``_r``, a range index that never decreases with the natural key.
+
+    Keys come out as base + global rank among the new ids, so where the ranges
+    are cut changes nothing but the size of the windows.
+    """
+    if not isinstance(new.schema[natural_key].dataType, T.IntegralType):
+        # Non-integer keys (short curated lists such as encounter types).
+        return new.withColumn("_r", F.lit(0))
+    stats = new.agg(F.count(F.lit(1)).alias("n"), F.min(natural_key).alias("lo"),
+                    F.max(natural_key).alias("hi")).collect()[0]
+    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+    if not n or n <= key_range:
+        return new.withColumn("_r", F.lit(0))
+    if (hi - lo) // key_range <= MAX_FIXED_RANGES:
+        return new.withColumn("_r", F.expr(f"`{natural_key}` div {key_range}"))
+    from pyspark.ml.feature import Bucketizer
+
+    parts = -(-n // key_range)
+    cuts = new.approxQuantile(natural_key, [i / parts for i in range(1, parts)],
+                              1.0 / (4 * parts))
+    splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
+    dbl = new.withColumn("_d", F.col(natural_key).cast("double"))
+    return (Bucketizer(splits=splits, inputCol="_d", outputCol="_r").transform(dbl)
+            .drop("_d"))
 
 
 def assign_surrogate_keys(existing: DataFrame | None, batch: DataFrame, natural_key: str,
@@ -141,11 +171,7 @@ def assign_surrogate_keys(existing: DataFrame | None, batch: DataFrame, natural_
     else:
         known, base = None, 0
         new = ids
-    numeric = isinstance(batch.schema[natural_key].dataType, T.IntegralType)
-    # Integer ids are ranked inside value ranges; other keys (short curated
-    # lists such as encounter types) are ranked in one range.
-    rng = F.expr(f"`{natural_key}` div {key_range}") if numeric else F.lit(0)
-    new = new.withColumn("_r", rng)
+    new = _with_ranges(new, natural_key, key_range)
     sizes = new.groupBy("_r").count()
     offsets = sizes.select("_r", (F.sum("count").over(
         Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))

@@ -70,3 +70,18 @@ def test_unknown_members_added_once(spark):
     for wh in (once, twice):
         assert wh["dim_diagnosis"].where("diagnosis_key = -1").count() == 1
     assert twice["dim_diagnosis"].count() == dim.count()
+
+
+def test_sparse_ids_rank_the_same_with_any_ranges(spark, monkeypatch):
+    """Very sparse made-up ids take quantile ranges; keys stay the global rank."""
+    import carestar.operators.keyed as K
+
+    ids = [(i * 7_919_000_000_003 % (1 << 62),) for i in range(1, 400)]
+    df = spark.createDataFrame(ids, "pid long")
+    monkeypatch.setattr(K, "MAX_FIXED_RANGES", 3)
+    got = {r["pid"]: r["k"] for r in assign_surrogate_keys(None, df, "pid", "k", key_range=16)
+           .collect()}
+    want = {pid: i + 1 for i, (pid,) in enumerate(sorted(ids))}
+    assert got == want
+    dense = {r["pid"]: r["k"] for r in assign_surrogate_keys(None, df, "pid", "k").collect()}
+    assert dense == want
