@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from itertools import groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
@@ -82,21 +82,34 @@ def totals(messages: DataFrame, combine: Callable[[np.ndarray, np.ndarray, int],
     combine(values, key numbers, number of keys) gives one row per key. Of the
     packs that sent a key, exactly one has `first` set for it.
     """
-    def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("pack")
-        keys = [np.frombuffer(own, np.uint64) for own in group["keys"]]
-        values = np.frombuffer(b"".join(group["values"]), np.float64)
+    def run(rows: list[dict]) -> list[dict]:
+        rows.sort(key=lambda row: row["pack"])
+        keys = [np.frombuffer(row["keys"], np.uint64) for row in rows]
+        values = np.frombuffer(b"".join(row["values"] for row in rows), np.float64)
         every = np.concatenate(keys)
         _, first, number = np.unique(every, return_index=True, return_inverse=True)
         total = combine(values.reshape(len(every), -1), number, len(first))[number]
         lead = np.zeros(len(every), np.uint8)
         lead[first] = 1
         cuts = np.cumsum([len(own) for own in keys])[:-1]
-        return pd.DataFrame({"kind": group["kind"], "pack": group["pack"], "bucket": group["bucket"],
-                             "totals": [part.tobytes() for part in np.split(total, cuts)],
-                             "first": [part.tobytes() for part in np.split(lead, cuts)]})
-    return saved(messages.groupBy("kind", "bucket").applyInPandas(
-        run, "kind string, pack long, bucket int, totals binary, first binary"), "totals")
+        return [{"kind": row["kind"], "pack": row["pack"], "bucket": row["bucket"],
+                 "totals": own.tobytes(), "first": flags.tobytes()}
+                for row, own, flags in zip(rows, np.split(total, cuts), np.split(lead, cuts))]
+    return saved(by_bucket(messages, run), "totals")
+
+
+REPLY = pa.schema({"kind": pa.string(), "pack": pa.int64(), "bucket": pa.int32(),
+                   "totals": pa.binary(), "first": pa.binary()})
+
+
+def by_bucket(messages: DataFrame, run: Callable[[list[dict]], list[dict]]) -> DataFrame:
+    """Apply run to the messages of each kind and bucket; a bucket's size doesn't grow with the corpus."""
+    def groups(batches):
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, group in groupby(rows, key=lambda row: (row["kind"], row["bucket"])):
+            yield pa.RecordBatch.from_pylist(run(list(group)), REPLY)
+    return messages.repartition("kind", "bucket").sortWithinPartitions("kind", "bucket").mapInArrow(
+        groups, "kind string, pack long, bucket int, totals binary, first binary")
 
 
 def add_up(values: np.ndarray, number: np.ndarray, keys: int) -> np.ndarray:
