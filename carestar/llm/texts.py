@@ -39,6 +39,15 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
             start = stop
 
 
+def row_slices(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut texts, given by their bounds, into runs (from, to) of about `size` bytes; no text is cut."""
+    start = 0
+    while start < len(offsets) - 1:
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
+        yield start, stop
+        start = stop
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' UTF-8 bytes end to end, and each text's bounds in them; null counts as empty."""
     column = pc.fill_null(column.cast(pa.large_binary()), b"")
