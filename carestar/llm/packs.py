@@ -20,9 +20,9 @@ from carestar.llm.tables import saved
 from carestar.llm.texts import blocks, utf8
 from carestar.session import new_run_dir
 
-PACK_BYTES = 8 << 20
+PACK_BYTES = 4 << 20
 # Text per bucket of keys: so many keys meet in one task at a time.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
 
 
 def pack(docs: DataFrame) -> DataFrame:
