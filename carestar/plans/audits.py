@@ -322,8 +322,8 @@ def audit_topk_parity(left_full: DataFrame, right_full: DataFrame, rank, metric:
                  F.max(F.when(F.col("side") == 1, F.col("v"))).alias("b")))
     # The vectors hold at most k values each, so this stays a tiny expression.
     mismatch = F.expr(
-        "size(filter(sequence(1, greatest(size(a), size(b))), "
-        "i -> not (element_at(a, i) <=> element_at(b, i))))")
+        "size(filter(sequence(0, greatest(size(a), size(b), 1) - 1), "
+        "i -> not (get(a, i) <=> get(b, i))))")
     lcut_v = lcut.collect()[0][0]
     rcut_v = rcut.collect()[0][0]
     above = left_top.where(F.col(metric) > F.lit(lcut_v)) if lcut_v is not None else left_top
@@ -361,7 +361,8 @@ def changed_rows(before: DataFrame, after: DataFrame, key: str, ignore=("load_ts
 
 
 def audit_idempotency(spark, src: dict, store) -> DataFrame:
-    """A second load over the first load's output changes nothing but load_ts.
+    """A second load over the first load's output is published and changes nothing
+    but load_ts.
 
     The snapshot is the set of published version folders, which are immutable, so
     it cannot see the second load's data.
@@ -370,9 +371,12 @@ def audit_idempotency(spark, src: dict, store) -> DataFrame:
 
     if not store.has_complete_warehouse():
         load_warehouse(spark, src, store)
-    before = store.tables()
+    before, first = store.tables(), store.published()
     load_warehouse(spark, src, store)
-    after = store.tables()
+    after, second = store.tables(), store.published()
+    if second["fact_encounters"]["load_id"] == first["fact_encounters"]["load_id"]:
+        # The second load was rejected: it published nothing, so it has no rows to show.
+        after = {t: df.limit(0) for t, df in after.items()}
     out = [check_values(f"reload_rows_{t}", _count(after[t]), _count(before[t]))
            for t in WAREHOUSE_ORDER]
     fa, fb = after["fact_encounters"], before["fact_encounters"]

@@ -339,8 +339,7 @@ def warehouse_audit_suite(spark, sf_dir):
 def incremental_fact_load(spark, sf_dir):
     src, store = _private_store(spark, sf_dir, "incremental")
     store.append_load_audit("previous", "load_warehouse", INCREMENTAL_SINCE)
-    since = store.load_audit().agg(F.max("last_loaded_at")).collect()[0][0]
-    return RF.incremental_fact_load(spark, src, store, since)
+    return RF.incremental_fact_load(spark, src, store, RF.last_loaded_at(store))
 
 
 def late_billing_refresh(spark, sf_dir):
@@ -399,8 +398,15 @@ def _books(spark, sf_dir):
 
 
 def generate_lookups(spark, sf_dir):
+    """The five code books extended to ten times their rows, written as Parquet."""
     from carestar.plans.synth import generate_lookups as gen
-    return gen(_books(spark, sf_dir))
+    apply_settings(spark)
+    out = new_run_dir(spark, "generate_lookups")
+    written = []
+    for book, rows in gen(_books(spark, sf_dir)).items():
+        rows.write.parquet(f"{out}/{book}.parquet")
+        written.append(spark.read.parquet(f"{out}/{book}.parquet"))
+    return union_all(written)
 
 
 def generate_patients(spark, sf_dir):

@@ -21,7 +21,7 @@ import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F, types as T
 
 from carestar.operators.constraints import constraint_violations
 from carestar.plans import dimensions as D
@@ -137,6 +137,8 @@ def publish_staged(spark: SparkSession, store: WarehouseStore, load_id: str) ->
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         bad = [r for rows in pool.map(violations, list(tables)) for r in rows]
     if bad:
+        store.record([(load_id, t, r["path"], r["row_count"]) for t, r in staged.items()],
+                     "rejected")
         raise LoadRejected([r.asDict() for r in bad])
     store.record([(load_id, t, r["path"], r["row_count"]) for t, r in staged.items()],
                  "published")
@@ -156,8 +158,10 @@ def load_warehouse(spark: SparkSession, src: dict, store: WarehouseStore,
     Returns (table_name, row_count) per published table, or, when a constraint
     fails, the violations (table_name, check_name, column_name, violations) with
     nothing published. A second run over the same sources gives identical
-    tables; surrogate keys already published are kept.
+    tables; surrogate keys already published are kept. The load audit notes when
+    the load began, which is where an incremental load goes on.
     """
+    began = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     load_id = load_id or new_load_id()
     stage_tables(spark, src, store, load_id, infer_members=infer_members)
     try:
@@ -166,6 +170,7 @@ def load_warehouse(spark: SparkSession, src: dict, store: WarehouseStore,
         return spark.createDataFrame(
             [(v["table_name"], v["check_name"], v["column_name"], v["violations"])
              for v in rej.violations], VIOLATION_SCHEMA)
+    store.append_load_audit(load_id, "load_warehouse", began)
     publish_pair_summary(store)
     return summary_df
 
@@ -192,19 +197,14 @@ def resume_warehouse_load(spark: SparkSession, src: dict, store: WarehouseStore)
     return load_warehouse(spark, src, store, pending[-1] if pending else None)
 
 
-_fingerprints: dict = {}
-
-
 def source_fingerprint(spark: SparkSession, root: str) -> str:
-    """A short digest of the source folder and its tables' row counts (read
-    from Parquet footers), computed once per session and folder."""
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
-    if key not in _fingerprints:
-        h = hashlib.sha1(root.rstrip("/").encode())
-        for n in SOURCE_ORDER:
-            h.update(f"{n}:{spark.read.parquet(table_path(root, n)).count()}".encode())
-        _fingerprints[key] = h.hexdigest()[:16]
-    return _fingerprints[key]
+    """A short digest of the source files' paths, sizes and modification times,
+    so that a corrected source leads to a new load."""
+    files = (spark.read.format("binaryFile")
+             .load([table_path(root, n) for n in SOURCE_ORDER])
+             .select(F.xxhash64("path", "length", "modificationTime").alias("h")))
+    total = files.agg(F.count("h"), F.sum(F.col("h").cast("decimal(30,0)"))).collect()[0]
+    return hashlib.sha1(f"{root.rstrip('/')}:{total[0]}:{total[1]}".encode()).hexdigest()[:16]
 
 
 _stores: dict = {}

@@ -57,6 +57,12 @@ def _publish_fact(spark, store, fact, job, last_loaded_at=None):
     return _publish(spark, store, {"fact_encounters": fact}, job, last_loaded_at)
 
 
+def last_loaded_at(store: WarehouseStore):
+    """When the last load of encounters began. Refreshes that load none don't move it."""
+    loads = store.load_audit().where(F.col("job").isin("load_warehouse", "incremental_fact_load"))
+    return loads.agg(F.max_by("last_loaded_at", "seq")).collect()[0][0]
+
+
 def incremental_fact_load(spark: SparkSession, src: dict, store: WarehouseStore, since,
                           lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Reload encounters admitted on or after ``since`` minus the look-back.
@@ -64,9 +70,10 @@ def incremental_fact_load(spark: SparkSession, src: dict, store: WarehouseStore,
     Only the slice's encounters and their children are read (the date filter is
     pushed into the encounter scan, the children are semi-joined on the slice's
     ids); the next-encounter lookup still searches every encounter. The slice is
-    upserted into the fact, the watermark (the latest admission loaded) appended
-    to the load audit, and the slice's fact rows returned.
+    upserted into the fact, the time the load began appended to the load audit,
+    and the slice's fact rows returned.
     """
+    began = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     start = since - dt.timedelta(days=lookback_days)
     enc = src["encounters"]
     sl = enc.where(F.col("encounter_date") >= ntz(start))
@@ -77,8 +84,7 @@ def incremental_fact_load(spark: SparkSession, src: dict, store: WarehouseStore,
                         src["billing"].join(ids, "encounter_id", "left_semi"),
                         store.tables(), readmission_scope=enc)
     merged = FX.merge_fact(rows, store.current("fact_encounters"))
-    mark = sl.agg(F.max("encounter_date")).collect()[0][0] or since
-    fact = _publish_fact(spark, store, merged, "incremental_fact_load", mark)
+    fact = _publish_fact(spark, store, merged, "incremental_fact_load", began)
     return fact.join(ids, "encounter_id", "left_semi").select(*WAREHOUSE["fact_encounters"].names)
 
 

@@ -54,17 +54,18 @@ def monthly_encounters(encounters: DataFrame, providers: DataFrame,
 
 
 def monthly_encounters_approx(encounters: DataFrame, providers: DataFrame,
-                              specialties: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """The monthly question with a HyperLogLog++ estimate of distinct patients per group.
+                              specialties: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """The monthly question with a sketch's estimate of distinct patients per group.
 
-    ``rsd`` is the sketch's relative standard deviation; 1% keeps every group
-    well within 5% of the exact count, without a per-group distinct shuffle.
+    The sketch counts small groups all but exactly and has a standard error of
+    under 1% on large ones, so every group stays within 5% of the exact count,
+    without a per-group distinct shuffle.
     """
     return (encounters.join(provider_specialty(providers, specialties), "provider_id")
             .groupBy(month_start("encounter_date").alias("month"), "specialty_name",
                      "encounter_type")
             .agg(F.count(F.lit(1)).alias("total_encounters"),
-                 F.approx_count_distinct("patient_id", rsd).cast("double")
+                 F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", log2_registers)).cast("double")
                  .alias("unique_patients_approx"))
             .transform(lambda d: ordered_report(d, "month", "specialty_name", "encounter_type")))
 

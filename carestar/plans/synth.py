@@ -14,6 +14,7 @@ must show; the rows themselves are new.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,21 +26,20 @@ from carestar.sources.schemas import SOURCES
 from carestar.sources.store import conform
 
 SEED = 42
-# Code-book sizes a small sample is extended to.
-LOOKUP_SIZES = {"specialties": 8, "departments": 12, "providers": 63, "diagnoses": 60,
-                "procedures": 40}
+# How many times its given rows each code book grows to.
+BOOK_FACTOR = 10
+CREDENTIALS = ("MD", "DO", "NP", "PA")
 # Encounter mix: Outpatient 70%, ER 18%, Inpatient 12%.
 TYPE_SHARES = (("Outpatient", 0.70), ("ER", 0.18), ("Inpatient", 0.12))
 # Stay length ranges in minutes by type.
 DURATION_MINUTES = {"Outpatient": (30, 150), "ER": (120, 720), "Inpatient": (1440, 14400)}
-# Claim amount ranges by type; allowed share; filing lag in days; status shares.
+# Claim amount ranges by type (others as Outpatient); allowed share; filing lag in days; status shares.
 CLAIM_RANGES = {"Inpatient": (6000, 40000), "ER": (800, 3000), "Outpatient": (150, 600)}
 ALLOWED_SHARE = (0.55, 0.90)
 FILING_LAG_DAYS = (1, 21)
 STATUS_SHARES = (("Paid", 0.80), ("Pending", 0.12), ("Denied", 0.08))
 CLAIM_SHARE = 0.88
 NO_PROCEDURE_SHARE = 1 / 6
-DX_STEP, PX_STEP = 13, 11
 BIRTH_START, BIRTH_SPAN_DAYS = dt.date(1930, 1, 1), 33000
 VISIT_START, VISIT_SPAN_DAYS = dt.datetime(2024, 1, 1), 730
 HOME_DEPARTMENT_SHARE = 0.90
@@ -63,42 +63,51 @@ def _indexed(df: DataFrame, id_col: str) -> DataFrame:
     return keys.select("idx", id_col)
 
 
-def generate_lookups(code_books: dict, sizes: dict = LOOKUP_SIZES) -> DataFrame:
-    """The code books extended to at least ``sizes`` rows, in long form
-    (lookup, id, code, label, parent_id). Missing rows repeat existing labels by
-    modular arithmetic under new ids above the largest one."""
-    parts = []
-    spec = {"specialties": ("specialty_id", "specialty_code", "specialty_name", None),
-            "departments": ("department_id", F.lit(None).cast("string"), "department_name", None),
-            "providers": ("provider_id", "credential", "last_name", "specialty_id"),
-            "diagnoses": ("diagnosis_id", "icd10_code", "icd10_description", None),
-            "procedures": ("procedure_id", "cpt_code", "cpt_description", None)}
-    for name, (idc, code, label, parent) in spec.items():
-        book = code_books[name]
-        code_c = F.col(code) if isinstance(code, str) else code
-        rows = book.select(F.lit(name).alias("lookup"), F.col(idc).alias("id"),
-                           code_c.alias("code"), F.col(label).alias("label"),
-                           (F.col(parent) if parent else F.lit(None)).cast("bigint")
-                           .alias("parent_id"))
-        idx = _indexed(book, idc)
-        want = sizes[name]
-        n_top = book.agg(F.count(F.lit(1)).alias("n"), F.max(idc).alias("top")).collect()[0]
-        n, top = int(n_top["n"]), int(n_top["top"] or 0)
-        if n < want and n > 0:
-            new = (book.sparkSession.range(n + 1, want + 1).withColumnRenamed("id", "k")
-                   .withColumn("idx", F.pmod(F.col("k") - 1, F.lit(n)) + 1)
-                   .join(broadcast_if_small(idx), "idx")
-                   .join(broadcast_if_small(rows.withColumnRenamed("id", idc)), idc)
-                   .select("lookup", (F.lit(top) + F.col("k") - F.lit(n)).alias("id"),
-                           F.concat(F.col("code"), F.lit("-"), F.col("k").cast("string"))
-                           .alias("code"),
-                           F.concat(F.col("label"), F.lit(" "), F.col("k").cast("string"))
-                           .alias("label"), "parent_id"))
-            rows = rows.unionByName(new)
-        parts.append(rows)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+def generate_lookups(code_books: dict, factor: int = BOOK_FACTOR) -> dict:
+    """The five code books, each extended to ``factor`` times its rows.
+
+    Returns one DataFrame per book: (book, member_id, code, name, specialty_id,
+    department_id, is_generated). Generated ids follow the book's largest id;
+    generated codes are a tilde and a number in base 36. Generated providers go
+    round the extended specialties and departments, so that each gets equally
+    many, give or take one.
+    """
+    given = {"specialties": ("specialty_id", "specialty_code", "specialty_name"),
+             "departments": ("department_id", None, "department_name"),
+             "providers": ("provider_id", "credential", "last_name"),
+             "diagnoses": ("diagnosis_id", "icd10_code", "icd10_description"),
+             "procedures": ("procedure_id", "cpt_code", "cpt_description")}
+    out = {}
+    for book, (ident, code, name) in given.items():
+        rows = code_books[book]
+        size = rows.agg(F.count(F.lit(1)).alias("n"), F.max(ident).alias("top")).collect()[0]
+        n, top = size["n"], max(size["top"] or 0, 0)
+        owners = [F.col(c) if book == "providers" else F.lit(None).cast("bigint")
+                  for c in ("specialty_id", "department_id")]
+        old = rows.select(F.lit(book).alias("book"), F.col(ident).alias("member_id"),
+                          (F.col(code) if code else F.lit(None).cast("string")).alias("code"),
+                          F.col(name).alias("name"), owners[0].alias("specialty_id"),
+                          owners[1].alias("department_id"), F.lit(False).alias("is_generated"))
+        k = F.col("id")
+        new = rows.sparkSession.range(n * (factor - 1))
+        if book == "providers":
+            for parent, key in (("specialties", "specialty_id"), ("departments", "department_id")):
+                members = out[parent].select(F.col("member_id").alias(key)).distinct()
+                turn = F.pmod(k, F.lit(max(1, members.count()))) + 1
+                new = new.withColumn("idx", turn).join(
+                    broadcast_if_small(_indexed(members, key)), "idx", "left").drop("idx")
+            codes = F.element_at(F.array(*map(F.lit, CREDENTIALS)),
+                                 (F.pmod(k, F.lit(len(CREDENTIALS))) + 1).cast("int"))
+        else:
+            new = new.withColumn("specialty_id", F.lit(None).cast("bigint")) \
+                     .withColumn("department_id", F.lit(None).cast("bigint"))
+            codes = F.concat(F.lit("~"), F.upper(F.conv(k.cast("string"), 10, 36))) if code \
+                else F.lit(None).cast("string")
+        new = new.select(F.lit(book).alias("book"), (k + F.lit(top + 1)).alias("member_id"),
+                         codes.alias("code"),
+                         F.concat(F.lit(f"Generated {book} "), (k + 1).cast("string")).alias("name"),
+                         "specialty_id", "department_id", F.lit(True).alias("is_generated"))
+        out[book] = old.unionByName(new)
     return out
 
 
@@ -115,7 +124,7 @@ def generate_patients(spark: SparkSession, n: int, first_id: int, seed: int = SE
         F.date_add(F.lit(BIRTH_START), F.floor(u * BIRTH_SPAN_DAYS).cast("int"))
         .alias("date_of_birth"),
         F.when(F.col("patient_id") % 2 == 0, F.lit("M")).otherwise(F.lit("F")).alias("gender"),
-        F.concat(F.lit("MRN-"), F.lpad(F.col("patient_id").cast("string"), 10, "0")).alias("mrn"))
+        F.format_string("MRN-%010d", "patient_id").alias("mrn"))
     return conform(out, SOURCES["patients"])
 
 
@@ -171,36 +180,39 @@ def generate_encounters(providers: DataFrame, departments: DataFrame, patients:
     return conform(j, SOURCES["encounters"])
 
 
-def _codes(book: DataFrame, id_col: str, size: int) -> tuple:
-    idx = _indexed(book, id_col).where(F.col("idx") <= size)
-    return broadcast_if_small(idx), min(size, idx.count())
+def _codes(book: DataFrame, id_col: str) -> tuple:
+    """(numbered ids, how many, step) of a code book. The step has no common
+    factor with the size, so steps from any code reach all others before they
+    return to it."""
+    idx = _indexed(book.select(id_col).distinct(), id_col)
+    size = max(1, idx.count())
+    step = next(s for s in range(size // 3 + 1, 2 * size + 2) if math.gcd(s, size) == 1)
+    return broadcast_if_small(idx), size, step
 
 
-def generate_diagnoses(diagnoses: DataFrame, encounters: DataFrame, seed: int = SEED,
-                       book_size: int = LOOKUP_SIZES["diagnoses"]) -> DataFrame:
-    """1 to 4 distinct diagnosis rows per encounter, stepping by 13 through
-    the first ``book_size`` codes from a random base."""
-    codes, m = _codes(diagnoses, "diagnosis_id", book_size)
+def generate_diagnoses(diagnoses: DataFrame, encounters: DataFrame, seed: int = SEED) -> DataFrame:
+    """1 to 4 distinct diagnosis rows per encounter, stepping
+    through the code book from a random base (fewer if it has fewer codes)."""
+    codes, m, step = _codes(diagnoses, "diagnosis_id")
     def u(name):
         return draw(seed, "encounter_id", name)
 
     rows = (encounters.select("encounter_id",
                               (F.floor(u("dx_n") * 4) + 1).cast("int").alias("n"),
                               F.floor(u("dx_base") * m).cast("bigint").alias("b"))
-            .select("encounter_id", "b", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("k"))
-            .withColumn("idx", F.pmod(F.col("b") + F.lit(DX_STEP) * (F.col("k") - 1), F.lit(m)) + 1))
+            .select("encounter_id", "b", F.explode(F.sequence(F.lit(1), F.least("n", F.lit(m)))).alias("k"))
+            .withColumn("idx", F.pmod(F.col("b") + F.lit(step) * (F.col("k") - 1), F.lit(m)) + 1))
     out = rows.join(codes, "idx").select(
         (F.col("encounter_id") * 10 + F.col("k")).alias("encounter_diagnosis_id"),
         "encounter_id", "diagnosis_id", F.col("k").alias("diagnosis_sequence"))
     return conform(out, SOURCES["encounter_diagnoses"])
 
 
-def generate_procedures(procedures: DataFrame, encounters: DataFrame, seed: int = SEED,
-                        book_size: int = LOOKUP_SIZES["procedures"]) -> DataFrame:
-    """0 to 3 distinct procedure rows per encounter, stepping by 11 through
-    the first ``book_size`` codes, dated on admission; one encounter in six has
+def generate_procedures(procedures: DataFrame, encounters: DataFrame, seed: int = SEED) -> DataFrame:
+    """0 to 3 distinct procedure rows per encounter, stepping
+    through the code book, dated on admission; one encounter in six has
     none (filtered before the explode, since sequence(1, 0) is not empty)."""
-    codes, m = _codes(procedures, "procedure_id", book_size)
+    codes, m, step = _codes(procedures, "procedure_id")
     def u(name):
         return draw(seed, "encounter_id", name)
 
@@ -209,8 +221,8 @@ def generate_procedures(procedures: DataFrame, encounters: DataFrame, seed: int
                     (F.floor(u("px_n") * 3) + 1).cast("int").alias("n"),
                     F.floor(u("px_base") * m).cast("bigint").alias("b"))
             .select("encounter_id", "d", "b",
-                    F.explode(F.sequence(F.lit(1), F.col("n"))).alias("k"))
-            .withColumn("idx", F.pmod(F.col("b") + F.lit(PX_STEP) * (F.col("k") - 1), F.lit(m)) + 1))
+                    F.explode(F.sequence(F.lit(1), F.least("n", F.lit(m)))).alias("k"))
+            .withColumn("idx", F.pmod(F.col("b") + F.lit(step) * (F.col("k") - 1), F.lit(m)) + 1))
     out = rows.join(codes, "idx").select(
         (F.col("encounter_id") * 10 + F.col("k")).alias("encounter_procedure_id"),
         "encounter_id", "procedure_id", F.col("d").alias("procedure_date"))
@@ -228,6 +240,7 @@ def generate_billing(encounters: DataFrame, seed: int = SEED) -> DataFrame:
         val = between(u("amount"), lo, hi)
         amount = (F.when(F.col("encounter_type") == t, val) if amount is None
                   else amount.when(F.col("encounter_type") == t, val))
+    amount = amount.otherwise(between(u("amount"), *CLAIM_RANGES["Outpatient"]))
     claim = F.round(amount, 2).cast("decimal(12,2)")
     share = between(u("allowed"), *ALLOWED_SHARE)
     lag = F.floor(between(u("lag"), FILING_LAG_DAYS[0], FILING_LAG_DAYS[1] + 1)).cast("int")

@@ -131,13 +131,17 @@ class WarehouseStore:
         return out
 
     def unfinished_loads(self) -> list:
-        """Load ids with staged tables and no publication, oldest first."""
-        done = {r["load_id"] for r in self.manifest() if r["state"] == "published"}
-        order = {}
-        for r in self.manifest():
-            if r["state"] == "staged" and r["load_id"] not in done:
-                order.setdefault(r["load_id"], r["seq"])
-        return sorted(order, key=order.get)
+        """Load ids with staged tables that were neither published nor rejected, oldest
+        first. Loads begun before the latest publication are superseded: their
+        tables may be older than the published ones."""
+        rows = self.manifest()
+        closed = {r["load_id"] for r in rows if r["state"] in ("published", "rejected")}
+        latest = max((r["seq"] for r in rows if r["state"] == "published"), default=0)
+        begun = {}
+        for r in rows:
+            if r["state"] == "staged" and r["load_id"] not in closed:
+                begun[r["load_id"]] = min(r["seq"], begun.get(r["load_id"], r["seq"]))
+        return sorted((i for i, seq in begun.items() if seq > latest), key=begun.get)
 
     def read(self, path: str, table: str | None = None) -> DataFrame:
         """A published or staged version; warehouse tables are read with their

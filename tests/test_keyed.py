@@ -45,19 +45,19 @@ def test_second_load_keeps_keys(spark):
     src = sample_sources(spark)
     first = D.dim_specialty(spark, src["specialties"])
     rows = copy.deepcopy(ROWS)
-    rows["specialties"] = [(1, "Cardiology (renamed)", "CARD"), (2, "Internal Medicine", None),
-                           (4, "Neurology", "NEU")]
+    rows["specialties"] = [(11, "Orthopaedics (renamed)", "ORT"), (12, "Neurology", None),
+                           (14, "Dermatology", "DER")]
     second = D.dim_specialty(spark, sample_sources(spark, rows)["specialties"], first)
     a = {r["specialty_id"]: r for r in first.collect()}
     b = {r["specialty_id"]: r for r in second.collect()}
-    assert set(b) == {-1, 1, 2, 3, 4}
-    for sid in (1, 2, 3):
+    assert set(b) == {-1, 11, 12, 13, 14}
+    for sid in (11, 12, 13):
         assert a[sid]["specialty_key"] == b[sid]["specialty_key"]
-    assert b[1]["specialty_name"] == "Cardiology (renamed)"
-    assert b[2]["specialty_code"] is None
-    assert b[3]["specialty_name"] == "Emergency"
-    assert b[4]["specialty_key"] not in {a[s]["specialty_key"] for s in a}
-    assert b[4]["specialty_key"] > 0
+    assert b[11]["specialty_name"] == "Orthopaedics (renamed)"
+    assert b[12]["specialty_code"] is None
+    assert b[13]["specialty_name"] == "Pulmonology"
+    assert b[14]["specialty_key"] not in {a[s]["specialty_key"] for s in a}
+    assert b[14]["specialty_key"] > 0
     assert sum(1 for r in b.values() if r["specialty_key"] == -1) == 1
 
 
