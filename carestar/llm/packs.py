@@ -23,13 +23,17 @@ from carestar.session import new_run_dir
 PACK_BYTES = 4 << 20
 # Text per bucket of keys: so many keys meet in one task at a time.
 BUCKET_BYTES = 4 << 20
+# Data that a Python task receives at once. Spark's own bound would let all packs of
+# a partition come together.
+BATCH_BYTES = 8 << 20
 
 
 def pack(docs: DataFrame) -> DataFrame:
     """(pack, doc_ids, flags, lengths, data) from rows of (doc_id, flag, text); null texts are empty.
 
     The table is stored in buckets by pack, so that what packs receive joins
-    them where they lie and texts never travel.
+    them where they lie and texts never travel. Arrow batches of the session are
+    held to BATCH_BYTES from here on.
     """
     def run(batches):
         for block in blocks(batches, size=PACK_BYTES):
@@ -41,6 +45,7 @@ def pack(docs: DataFrame) -> DataFrame:
                  pa.ListArray.from_arrays(one, pa.array(np.diff(offsets))),
                  pa.array([data.tobytes()], pa.binary())], ["doc_ids", "flags", "lengths", "data"])
     spark = docs.sparkSession
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     packed = docs.select(F.col("doc_id").cast("long"), "flag", F.col("text").cast("string")).mapInArrow(
         run, "doc_ids array<long>, flags array<boolean>, lengths array<long>, data binary")
     name = f"packs_{uuid.uuid4().hex}"
