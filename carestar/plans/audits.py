@@ -9,7 +9,7 @@ they are compared, never joined row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.functions.checks import check, check_values, scalar, union_all
@@ -242,18 +242,53 @@ def audit_calendar(src: dict, wh: dict) -> DataFrame:
     ])
 
 
+def _following_starts(encounters: DataFrame, probes: DataFrame) -> DataFrame:
+    """probes with `next`: the patient's first start after `t`, and how many encounters have it.
+
+    Start times are listed once per patient and hour. The hour of `t` is searched
+    in its list; for later hours, one row per patient and hour is enough.
+    """
+    hour = lambda column: F.date_trunc("hour", column).alias("hour")
+    times = (encounters.where("patient_id IS NOT NULL AND encounter_date IS NOT NULL")
+             .groupBy("patient_id", F.col("encounter_date").alias("start"))
+             .agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("patient_id", hour("start"))
+             .agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("times")))
+    latest_first = (Window.partitionBy("patient_id").orderBy(F.desc("hour"))
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    later = (times.select("patient_id", "hour", F.col("times")[0].alias("first"))
+             .unionByName(probes.select("patient_id", hour("t")).distinct(), allowMissingColumns=True)
+             .groupBy("patient_id", "hour").agg(F.max("first").alias("first"))
+             .withColumn("later", F.last("first", ignorenulls=True).over(latest_first)).drop("first"))
+    same_hour = F.get(F.filter("times", lambda x: x["start"] > F.col("t")), F.lit(0))
+    return (probes.withColumn("hour", hour("t"))
+            .join(times, ["patient_id", "hour"], "left").join(later, ["patient_id", "hour"], "left")
+            .withColumn("next", F.coalesce(same_hour, "later")).drop("hour", "times", "later"))
+
+
 def audit_readmission_flag(src: dict, wh: dict, days: int = 30) -> DataFrame:
     """Both stored readmission measures against a recomputation from the
     source encounters, plus a check that some readmission exists.
 
-    The recomputation reads encounters afresh and reruns the as-of lookup, which
-    tests/ checks against a brute-force search; it never reads the fact's flags.
+    The recomputation shares no code with the load: it looks start times up by
+    hour, and looks once more where an encounter that starts after its own
+    discharge finds only itself.
     """
-    from carestar.plans.facts import readmission_flags
-
-    fresh = readmission_flags(src["encounters"], days).select(
-        "encounter_id", F.col("is_readmit_30d").alias("flag"),
-        F.col("days_to_next_encounter").alias("days"))
+    enc = src["encounters"].select("encounter_id", "patient_id", "encounter_type",
+                                   "encounter_date", "discharge_date")
+    found = _following_starts(enc, enc.withColumn("t", F.col("discharge_date")))
+    itself = F.coalesce((F.col("next.start") == F.col("encounter_date")) & (F.col("next.n") == 1),
+                        F.lit(False))
+    again = found.where(itself).drop("next").withColumn("t", F.col("encounter_date"))
+    fresh = (found.where(~itself).unionByName(_following_starts(enc, again))
+             .withColumn("next", F.col("next.start"))
+             .select("encounter_id",
+                     F.coalesce((F.col("encounter_type") == "Inpatient")
+                                & (F.col("next") <= F.col("discharge_date")
+                                   + F.make_dt_interval(F.lit(days))), F.lit(False)).alias("flag"),
+                     F.expr("CAST((unix_micros(CAST(next AS TIMESTAMP))"
+                            " - unix_micros(CAST(discharge_date AS TIMESTAMP)))"
+                            " DIV 86400000000 AS INT)").alias("days")))
     per = (wh["fact_encounters"].select("encounter_id", "is_readmit_30d",
                                         "days_to_next_encounter")
            .join(fresh, "encounter_id", "left"))

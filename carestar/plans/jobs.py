@@ -47,6 +47,13 @@ def _wh(spark, sf_dir):
     return loaded_warehouse(spark, sf_dir)
 
 
+def _fresh_load(spark, sf_dir, label) -> tuple:
+    src = _src(spark, sf_dir)
+    store = WarehouseStore(spark, new_run_dir(spark, label))
+    _load(spark, src, store)
+    return src, store
+
+
 def _private_store(spark, sf_dir, label) -> tuple:
     src, wh, store = _wh(spark, sf_dir)
     return src, store.clone(new_run_dir(spark, label))
@@ -248,6 +255,11 @@ def revenue_by_specialty(spark, sf_dir):
                                   s["specialties"])
 
 
+def department_census(spark, sf_dir):
+    s = _src(spark, sf_dir)
+    return R.department_census(s["encounters"], s["departments"])
+
+
 def star_monthly_encounters(spark, sf_dir):
     return R.star_monthly_encounters(_wh(spark, sf_dir)[1])
 
@@ -321,15 +333,14 @@ def audit_idempotency(spark, sf_dir):
 
 
 def report_parity_suite(spark, sf_dir):
-    """The eight report results written to a private copy of the warehouse, then
-    compared pair by pair."""
-    src, store = _private_store(spark, sf_dir, "report_parity")
+    """The eight report results written beside a fresh load, then compared pair by pair."""
+    src, store = _fresh_load(spark, sf_dir, "report_parity")
     return A.report_parity(src, store.tables(), store=store)
 
 
 def warehouse_audit_suite(spark, sf_dir):
-    """Every audit against the load, written as one combined report."""
-    src, store = _private_store(spark, sf_dir, "audit_suite")
+    """Every audit against a fresh load, written as one combined report."""
+    src, store = _fresh_load(spark, sf_dir, "audit_suite")
     report = A.warehouse_audits(spark, src, store.tables(), store)
     return store.publish_many({"audit_report": report}, "audits")["audit_report"]
 

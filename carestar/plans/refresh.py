@@ -21,7 +21,7 @@ from carestar.operators.keyed import replace_rows
 from carestar.plans import dimensions as D
 from carestar.plans import facts as FX
 from carestar.plans.feeds import apply_claim_updates, upsert_patients_from_updates
-from carestar.plans.load import LoadRejected, stage_tables
+from carestar.plans.load import LoadRejected, publish_pair_summary, stage_tables
 from carestar.sources.schemas import WAREHOUSE, WAREHOUSE_ORDER
 from carestar.sources.store import WarehouseStore, conform, new_load_id
 
@@ -32,11 +32,12 @@ FLAGS = ["is_readmit_30d", "days_to_next_encounter"]
 
 def _publish(spark: SparkSession, store: WarehouseStore, tables: dict, job: str,
              last_loaded_at=None, load_id: str | None = None) -> DataFrame:
-    """Stage ``tables`` (name -> DataFrame; tables this load already staged are
-    reused), check them against the published dimensions, publish them in one
+    """Stage ``tables`` (name -> DataFrame, or a function of the tables staged so far
+    and those published; tables this load already staged are reused), check them against the published dimensions, publish them in one
     manifest commit and record the job in the load audit. Returns the fact."""
     load_id = load_id or new_load_id()
-    builders = {n: (lambda d: (lambda built, prev: d))(df) for n, df in tables.items()}
+    builders = {n: made if callable(made) else (lambda built, prev, made=made: made)
+                for n, made in tables.items()}
     staged = stage_tables(spark, {}, store, load_id, names=list(tables), builders=builders)
     current = store.tables()
     current.update(staged)
@@ -150,8 +151,9 @@ def nightly_refresh(spark: SparkSession, src: dict, feeds: dict,
     dim_patient takes the latest images (late patients get real keys); the fact
     rows of encounters whose patient changed (age, patient key) or whose claims
     changed (money) are recomputed against the merged sources and upserted.
-    Everything else is left as published. The refreshed fact equals a full load
-    over the merged sources, keys aside.
+    Diagnosis and procedure rows that the bridges lack are added, and the pair
+    counts made anew from them. Everything else is left as published. The
+    refreshed fact equals a full load over the merged sources, keys aside.
     """
     patients = upsert_patients_from_updates(src["patients"], feeds["patient_updates"])
     billing = apply_claim_updates(src["billing"], feeds["claim_updates"])
@@ -175,7 +177,14 @@ def nightly_refresh(spark: SparkSession, src: dict, feeds: dict,
                         billing.join(ids, "encounter_id", "left_semi"),
                         dims, readmission_scope=enc)
     merged = FX.merge_fact(rows, prev["fact_encounters"])
-    # The staged patient dimension is published together with the refreshed fact.
-    return _publish(spark, store, {"dim_patient": staged["dim_patient"],
-                                   "fact_encounters": merged},
-                    "nightly_incremental_refresh", load_id=load_id)
+    # The staged patient dimension is published together with the refreshed fact and bridges.
+    fact = _publish(spark, store, {
+        "dim_patient": staged["dim_patient"],
+        "fact_encounters": merged,
+        "bridge_encounter_diagnoses": lambda built, p: FX.bridge_diagnoses(
+            src, built["fact_encounters"], p["dim_diagnosis"], p["bridge_encounter_diagnoses"]),
+        "bridge_encounter_procedures": lambda built, p: FX.bridge_procedures(
+            src, built["fact_encounters"], p["dim_procedure"], p["bridge_encounter_procedures"]),
+    }, "nightly_incremental_refresh", load_id=load_id)
+    publish_pair_summary(store)
+    return fact

@@ -10,7 +10,7 @@ map-side before any shuffle, and labels are attached after aggregating.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.functions.columns import INPATIENT, UNKNOWN_KEY, is_payable, is_type, month_start
@@ -83,20 +83,34 @@ def rank_pairs(pairs: DataFrame, k: int | None = TOP_K) -> DataFrame:
     return ordered if k is None else ordered.limit(k)
 
 
+def _label_groups(book: DataFrame, ident: str, labels: list, name: str) -> tuple:
+    """A code book as (id, group number) and (group number, labels).
+
+    Codes with the same labels share a number. The ranking runs in one task over
+    the different labels of the book, which doesn't grow with the encounters.
+    """
+    ranked = book.select(ident, *labels).distinct().withColumn(
+        name, F.dense_rank().over(Window.orderBy(*labels)))
+    return (broadcast_if_small(ranked.where(F.col(ident).isNotNull()).select(ident, name).distinct()),
+            broadcast_if_small(ranked.select(name, *labels).distinct()))
+
+
 def dx_px_pair_counts(encounter_diagnoses: DataFrame, diagnoses: DataFrame,
                       encounter_procedures: DataFrame, procedures: DataFrame) -> DataFrame:
     """Distinct encounters per diagnosis and procedure label group, from the
-    junction tables. Both sides are partitioned by encounter_id for the join, and
-    the distinct step reuses that partitioning."""
-    dx = broadcast_if_small(diagnoses.select("diagnosis_id", "icd10_code", "icd10_description"))
-    px = broadcast_if_small(procedures.select("procedure_id", "cpt_code", "cpt_description"))
-    d = (encounter_diagnoses.where(F.col("encounter_id").isNotNull())
-         .join(dx, "diagnosis_id").select("encounter_id", "icd10_code", "icd10_description"))
-    p = (encounter_procedures.where(F.col("encounter_id").isNotNull())
-         .join(px, "procedure_id").select("encounter_id", "cpt_code", "cpt_description"))
-    return (d.join(p, "encounter_id")
-            .groupBy(*PAIR_LABELS)
-            .agg(F.count_distinct("encounter_id").alias("encounter_count")))
+    junction tables. Only ids and group numbers are shuffled: each side once, by
+    encounter, which serves its distinct step and the join. Labels come last."""
+    dx, dx_labels = _label_groups(diagnoses, "diagnosis_id", PAIR_LABELS[:2], "dx")
+    px, px_labels = _label_groups(procedures, "procedure_id", PAIR_LABELS[2:], "px")
+
+    def groups(rows, book, ident, name):
+        return (rows.where(F.col("encounter_id").isNotNull()).join(book, ident)
+                .select("encounter_id", name).repartition("encounter_id").distinct())
+    return (groups(encounter_diagnoses, dx, "diagnosis_id", "dx")
+            .join(groups(encounter_procedures, px, "procedure_id", "px"), "encounter_id")
+            .groupBy("dx", "px").agg(F.count(F.lit(1)).alias("encounter_count"))
+            .join(dx_labels, "dx").join(px_labels, "px")
+            .select(*PAIR_LABELS, "encounter_count"))
 
 
 def top_dx_px_pairs(encounter_diagnoses, diagnoses, encounter_procedures, procedures,
@@ -190,7 +204,8 @@ def star_pair_counts(wh: dict) -> DataFrame:
     """Pair counts from the bridges: procedures deduplicated per encounter, rows
     counted per (diagnosis, procedure) key pair, then summed per label group."""
     dxb = wh["bridge_encounter_diagnoses"].select("encounter_sk", "diagnosis_key")
-    pxb = wh["bridge_encounter_procedures"].select("encounter_sk", "procedure_key").distinct()
+    pxb = (wh["bridge_encounter_procedures"].select("encounter_sk", "procedure_key")
+           .repartition("encounter_sk").distinct())
     by_keys = (dxb.join(pxb, "encounter_sk")
                .groupBy("diagnosis_key", "procedure_key")
                .agg(F.count(F.lit(1)).alias("n")))
@@ -253,10 +268,44 @@ def weighted_bridge_revenue(wh: dict) -> DataFrame:
               .select("diagnosis_key", "encounter_sk",
                       (F.col("total_allowed_amount").cast("double") / F.col("n")).alias("share")))
     per_dx = (shares.groupBy("diagnosis_key")
-              .agg(F.count_distinct("encounter_sk").alias("encounters"),
+              .agg(F.count(F.lit(1)).alias("encounters"),
                    F.sum("share").alias("allocated_allowed")))
     dx = broadcast_if_small(wh["dim_diagnosis"].select("diagnosis_key", "diagnosis_id",
                                                        "icd10_code"))
     return (per_dx.join(dx, "diagnosis_key")
             .select("diagnosis_id", "icd10_code", F.col("encounters").cast("bigint"),
                     F.col("allocated_allowed").cast("double")))
+
+
+def department_census(encounters: DataFrame, departments: DataFrame) -> DataFrame:
+    """Inpatients per day and department, beside its number of beds.
+
+    A stay counts from its admission day up to the day before its discharge, an
+    open one up to the last day. Days run from the first to the last admission;
+    stays in no known department count under -1. Admissions and discharges are
+    added up per day first, so the running sum has one row per department and day.
+    """
+    known = (departments.where(F.col("department_id").isNotNull()).groupBy("department_id")
+             .agg(F.max("capacity").alias("capacity")))
+    stays = (encounters.where(is_type("encounter_type", INPATIENT) & F.col("encounter_date").isNotNull())
+             .select("department_id", F.to_date("encounter_date").alias("start"),
+                     F.to_date("discharge_date").alias("end")))
+    first, last = stays.agg(F.min("start"), F.max("start")).first()
+    days = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    wards = known.unionByName(encounters.sparkSession.createDataFrame(
+        [(UNKNOWN_KEY, None)], known.schema))
+    changes = (stays.where("end IS NULL OR end > start")
+               .join(broadcast_if_small(known.select("department_id", F.lit(True).alias("known"))),
+                     "department_id", "left")
+               .select(F.when(F.col("known"), F.col("department_id")).otherwise(UNKNOWN_KEY)
+                       .alias("department_id"),
+                       F.explode(F.array(F.struct(F.col("start").alias("census_date"), F.lit(1).alias("n")),
+                                         F.struct(F.col("end").alias("census_date"), F.lit(-1).alias("n"))))
+                       .alias("change"))
+               .select("department_id", "change.*")
+               .groupBy("department_id", "census_date").agg(F.sum("n").alias("net")))
+    so_far = Window.partitionBy("department_id").orderBy("census_date")
+    return (wards.withColumn("census_date", F.explode(days))
+            .join(changes, ["department_id", "census_date"], "left")
+            .select("census_date", "department_id",
+                    F.sum(F.coalesce("net", F.lit(0))).over(so_far).alias("inpatients"), "capacity"))

@@ -59,9 +59,11 @@ def feed_tables(spark: SparkSession, root: str) -> dict:
 def read_source_tables(spark: SparkSession, root: str) -> DataFrame:
     """One row per source table: its row count and number of declared columns.
 
-    Counting every row forces a full read with the declared types, so a value that
-    cannot be read as its type fails the job here.
+    The schemas of all files of a table are merged first, in a Spark job, so a
+    part file whose column has another type than the rest fails the read.
     """
+    for name in SOURCE_ORDER:
+        spark.read.option("mergeSchema", True).parquet(table_path(root, name))
     src = source_tables(spark, root)
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count",
