@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from carestar.plans import audits as A
 from carestar.plans import facts as FX
 from carestar.plans import feeds as FD
 from carestar.plans import refresh as RF
@@ -17,8 +18,8 @@ from carestar.plans.load import load_warehouse, loaded_warehouse, resume_warehou
 from carestar.plans.load import stage_tables
 from carestar.session import new_run_dir
 from carestar.sources.schemas import WAREHOUSE, WAREHOUSE_ORDER
-from carestar.sources.store import WarehouseStore, new_load_id
-from carestar.sources.tables import feed_tables
+from carestar.sources.store import WarehouseStore, new_load_id, publish_table
+from carestar.sources.tables import feed_tables, read_source_tables, source_tables
 from carestar.streaming import feeds as SF
 from carestar.streaming.feeds import claim_batch_merger, encounter_money, run_claim_stream
 
@@ -74,15 +75,52 @@ def test_late_billing_equals_full_money(spark, sf001, base):
 def test_incremental_equals_full(spark, base):
     src, store = base
     private = store.clone(new_run_dir(spark, "test-incremental"))
-    rows = RF.incremental_fact_load(spark, src, private, dt.datetime(2025, 7, 1))
+    since = dt.datetime(2025, 7, 1)
+    recent = src["encounters"].where(F.col("encounter_date") >= F.lit(since)).select("encounter_id")
+    fact = store.current("fact_encounters")
+    publish_table(private, "fact_encounters", fact.join(recent, "encounter_id", "left_anti"),
+                  WAREHOUSE["fact_encounters"])
+    assert private.current("fact_encounters").count() < fact.count()
+    rows = RF.incremental_fact_load(spark, src, private, since)
     assert rows.count() > 0
-    cols = WAREHOUSE["fact_encounters"].names
-    assert same(private.current("fact_encounters").select(*cols),
-                store.current("fact_encounters").select(*cols))
+    assert same(natural_fact(private.tables()), natural_fact(store.tables()))
     audit = private.load_audit().collect()
     assert len(audit) == 1 and audit[0]["job"] == "incremental_fact_load"
 
 
+def test_nightly_refresh_adds_missing_bridge_rows_once(spark, sf001, base):
+    src, store = base
+    private = store.clone(new_run_dir(spark, "test-nightly-bridges"))
+    whole = {t: store.current(t) for t in ("bridge_encounter_diagnoses", "bridge_encounter_procedures")}
+    for table, rows in whole.items():
+        publish_table(private, table, rows.where("encounter_sk % 5 > 0"), WAREHOUSE[table])
+    feeds = feed_tables(spark, sf001)
+    fact = RF.nightly_refresh(spark, src, feeds, private).drop("load_ts")
+    added = {t: private.current(t).drop("load_ts") for t in whole}
+    assert {t: rows.count() for t, rows in added.items()} == {t: rows.count() for t, rows in whole.items()}
+    assert same(RF.nightly_refresh(spark, src, feeds, private).drop("load_ts"), fact)
+    for table, rows in added.items():
+        assert same(private.current(table).drop("load_ts"), rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_readmission_audit_agrees_with_the_flags(spark, folder):
+    src = source_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
+    src["encounters"] = src["encounters"].dropDuplicates(["encounter_id"])
+    checks = A.audit_readmission_flag(src, {"fact_encounters": FX.readmission_flags(src["encounters"])})
+    assert {r["check_name"]: r["passed"] for r in checks.collect()} == {
+        "readmit_flag_mismatches": True, "days_to_next_mismatches": True, "readmissions_exist": True}
+
+
+def test_part_file_of_another_type_is_refused(spark, sf001, tmp_path):
+    book = spark.read.parquet(f"{sf001}/specialties.parquet")
+    book.write.parquet(f"{tmp_path}/specialties.parquet")
+    book.withColumn("specialty_id", F.col("specialty_id").cast("string")).write.mode("append").parquet(
+        f"{tmp_path}/specialties.parquet")
+    with pytest.raises(Exception, match="(?i)merge"):
+        read_source_tables(spark, str(tmp_path))
+
+
 def test_readmission_recompute_law(spark, base):
     src, _ = base
     enc = src["encounters"]
