@@ -4,14 +4,23 @@ Each heuristic calls a text good or poor, or abstains. Expectation-maximisation
 over all texts' votes estimates how reliable each heuristic is, and so how
 likely each pattern of votes means a good text. A linear scorer on hashed byte
 triples then learns these probabilities and judges every text.
+
+Abuse says nothing about form: a fluent text can insult. So a single abusive word
+makes a text poor, whatever its form. Such words are listed here, and more are learned
+from texts that people have labelled toxic.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from carestar.llm.language import held_out
 from carestar.llm.texts import SPACE, blocks, mix, span_hashes, utf8, words
 
 POOR, ABSTAIN, GOOD = 0, 1, 2
@@ -33,6 +42,30 @@ HEURISTICS = {
     "repeated_pair_share": (0.6, 0.8),
 }
 
+# Insults in English, German, French and Spanish. All are looked for in every text, so
+# none may be an everyday word of another of these languages.
+ABUSIVE_WORDS = tuple("""
+    arsehole arseholes asshole assholes bastard bastards bitch bitches clown clowns cretin cretins cunt cunts
+    dickhead dickheads disgusting dumbass dumbasses fuck fucked fucker fuckers fucking halfwit halfwits idiot
+    idiotic idiots imbecile imbeciles loser losers moron moronic morons motherfucker motherfuckers nitwit nitwits
+    pathetic retarded scum scumbag scumbags shithead shitheads slut sluts stupid trash twat twats vermin wanker
+    wankers whore worthless
+    abschaum arschloch arschlöcher bastarde blödmann blödmänner drecksack drecksau dreckskerl dummkopf dummköpfe
+    fotze fotzen hurensohn hurensöhne hure huren idioten idiotin idiotisch missgeburt mistkerl mistkerle mistvieh
+    scheißkerl schlampe schlampen schwachkopf schwachköpfe schwachsinnig trottel vollidiot vollidioten vollpfosten
+    volltrottel wichser widerling
+    abruti abrutie abrutis bâtard bâtards branleur branleurs connard connards connasse connasses conne crétin
+    crétine crétins débile débiles enculé enculés enfoiré enfoirés idiote idiotes imbécile imbéciles minable
+    minables pétasse pétasses pute putes raclure raclures salaud salauds salope salopes stupide stupides
+    asqueroso asquerosa bastardo bastardos cabrón cabrona cabrones escoria estúpida estúpidas estúpido estúpidos
+    gilipollas hijoputa idiotas imbécil malnacido malnacidos maricón pendeja pendejo pendejos puta putas
+""".split())
+
+# Abusive words are learned from about this many labelled texts. One must follow so many
+# different words in toxic texts, and hardly any in others; copies of a text add none.
+LABELLED_TEXTS = 20_000
+TOXIC_CONTEXTS, TOXIC_SHARE = 5, 0.95
+
 _CODES = np.arange(256)
 _UPPER = (_CODES >= 65) & (_CODES <= 90)
 _LOWER = (_CODES >= 97) & (_CODES <= 122)
@@ -75,6 +108,32 @@ def measure(column: pa.Array) -> np.ndarray:
             *_repeats(data, starts, ends, row, len(column))))
 
 
+def abusive(column: pa.Array, listed: Iterable[str] = ABUSIVE_WORDS) -> np.ndarray:
+    """Whether each text holds one of the listed words, as a whole word in any case."""
+    choice = "|".join(re.escape(word) for word in listed)
+    if not choice:
+        return np.zeros(len(column), bool)
+    found = pc.match_substring_regex(
+        column, rf"(?:^|[^\pL\pM\pN])(?:{choice})(?:$|[^\pL\pM\pN])", ignore_case=True)
+    return pc.fill_null(found, False).to_numpy(zero_copy_only=False)
+
+
+def learn_abusive_words(docs: DataFrame, labels: DataFrame) -> list[str]:
+    """Words that only toxic texts use, from docs (doc_id, text) and labels (doc_id, toxic 0 or 1)."""
+    share = LABELLED_TEXTS / max(labels.count(), 1)
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < 1_000_003 * share).select("doc_id", "toxic")
+    pairs = docs.join(drawn, "doc_id") \
+        .select("toxic", F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+").alias("word")) \
+        .withColumn("before", F.concat(F.array(F.lit("")), "word")) \
+        .select("toxic", F.explode(F.arrays_zip("word", "before")).alias("pair")).select("toxic", "pair.*")
+    used = pairs.where("length(word) > 2").groupBy("word", "before") \
+        .agg(F.max("toxic").alias("toxic"), F.max(1 - F.col("toxic")).alias("clean")) \
+        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    found = used.where((F.col("toxic") >= TOXIC_CONTEXTS)
+                       & (F.col("toxic") >= TOXIC_SHARE * (F.col("toxic") + F.col("clean"))))
+    return sorted(row.word for row in found.select("word").collect())
+
+
 def cast_votes(values: np.ndarray) -> np.ndarray:
     """GOOD up to a heuristic's first value, POOR from its second, else ABSTAIN."""
     low, high = np.array(list(HEURISTICS.values()), float).T
@@ -130,12 +189,14 @@ def fit_scorer(x: np.ndarray, chance: np.ndarray, rounds: int = 300) -> np.ndarr
     return weights
 
 
-def score_quality(docs: DataFrame, threshold: float = KEEP_SCORE) -> DataFrame:
+def score_quality(docs: DataFrame, threshold: float = KEEP_SCORE,
+                  listed: Iterable[str] = ABUSIVE_WORDS) -> DataFrame:
     """(doc_id, label_chance, score, keep) for each row of docs (doc_id, text).
 
     label_chance is what the heuristics' votes say, score what the scorer says;
     both run from 0 (poor) to 1 (good). A text is kept from the threshold on.
-    Texts without a word (null, empty, blank) score 0. Rows with a repeated
+    Texts without a word (null, empty, blank) and texts with a listed, abusive word
+    score 0 in both. Rows with a repeated
     doc_id are judged each by its own text.
     """
     texts = docs.select("doc_id", F.col("text").cast("string"))
@@ -172,9 +233,10 @@ def score_quality(docs: DataFrame, threshold: float = KEEP_SCORE) -> DataFrame:
         for block in blocks(batches):
             column = block.column("text")
             number = pattern(column)
+            fit = (number >= 0) & ~abusive(column, listed)
             logit = (features(column) @ weights[:-1] + weights[-1]).astype(float)
-            score = np.where(number >= 0, 1 / (1 + np.exp(-logit)), 0.0)
-            chance = np.where(number >= 0, chances[number], 0.0)
+            score = np.where(fit, 1 / (1 + np.exp(-logit)), 0.0)
+            chance = np.where(fit, chances[number], 0.0)
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array(chance), pa.array(score), pa.array(score >= threshold)],
                 ["doc_id", "label_chance", "score", "keep"])
@@ -182,6 +244,12 @@ def score_quality(docs: DataFrame, threshold: float = KEEP_SCORE) -> DataFrame:
         judge, f"doc_id {dict(docs.dtypes)['doc_id']}, label_chance double, score double, keep boolean")
 
 
+def judge_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """score_quality for docs, with abusive words from six sevenths of the folder's labels as well."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out(F.col("doc_id"), 7, 2))
+    return score_quality(docs, listed=[*ABUSIVE_WORDS, *learn_abusive_words(docs, labels)])
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score and verdict of every document."""
-    return score_quality(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return judge_documents(spark, spark.read.parquet(f"{sf_dir}/documents.parquet"), sf_dir)

@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from carestar.llm.decontaminate import find_items
 from carestar.llm.pseudonyms import document_secret, pseudonymise
-from carestar.llm.quality import score_quality
+from carestar.llm.quality import judge_documents
 from carestar.llm.segmentation import default_model, sample_segmentations
 from carestar.llm.simhash import near_duplicates
 from carestar.llm.tables import saved
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality scorer rejects."""
-    rejected = score_quality(docs).where(~F.col("keep")).select("doc_id")
+    """Drop documents that the quality scorer rejects, abusive ones included."""
+    rejected = judge_documents(spark, docs, sf_dir).where(~F.col("keep")).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti")
 
 

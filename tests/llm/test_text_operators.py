@@ -163,6 +163,36 @@ def test_language_and_quality(spark):
     assert {row.doc_id for row in judged.where("keep").collect()} == set(range(60))
 
 
+def test_abusive_texts_are_poor(spark):
+    rng = random.Random(6)
+    fluent = lambda word: " ".join(rng.choices(WORDS, k=60) + [word] + rng.choices(WORDS, k=60)) + "."
+    # Invented texts: one insult, or a harmless word that holds one, in fluent text.
+    insults = ["idiot", "“Morons”", "STUPID,", "Dummköpfe", "ABRUTI", "Enculé!", "estúpido", "CABRÓN"]
+    harmless = ["idiotproof", "scumble", "deputes", "Hurenberg", "computa"]
+    rows = [(i, fluent(word)) for i, word in enumerate(insults + harmless + ["walk"] * 60)]
+    judged = quality.score_quality(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {row.doc_id for row in judged.where("not keep").collect()} == set(range(len(insults)))
+
+
+def test_abusive_words_are_learned(spark):
+    rng = random.Random(7)
+    # Invented insult "zorgel" between different words; the copies hold "merlan" after the same word only.
+    toxic = [" ".join(rng.choices(WORDS, k=20) + ["Zorgel!"]) for _ in range(40)] + ["such merlan"] * 20
+    clean = [" ".join(rng.choices(WORDS, k=20)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(toxic + clean)), "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") < len(toxic)).cast("int").alias("toxic"))
+    assert quality.learn_abusive_words(docs, labels) == ["zorgel"]
+
+
+def test_held_out_abuse_is_found(spark, sf01):
+    labels = spark.read.parquet(f"{sf01}/labels.parquet").where("quality = 1") \
+        .where(language.held_out(F.col("doc_id"), 7, 2))
+    judged = quality.document_quality(spark, sf01).join(labels, "doc_id").groupBy("toxic").agg(
+        F.avg(F.col("keep").cast("int")).alias("kept")).collect()
+    kept = {row.toxic: row.kept for row in judged}
+    assert kept[1] < 0.2 and kept[0] > 0.9
+
+
 def test_empty_tables(empty):
     assert not simhash.near_duplicates(empty).collect()
     assert not repeated_text.remove_repeats(empty).collect()
