@@ -26,7 +26,15 @@ ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\d|\.\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = (r"(?<![\d+])(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}"
          r"|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d)")
-CARD = r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)"
+# Cards in one piece or in the usual groups come before any other grouping, which ends where
+# such a card, an address, a date or a phone number begins. Groups start with an issuer's digits.
+_GROUPED = r"(?=[3-6]|2[2-7])\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5})(?!\d)"
+_WHOLE_CARD = rf"\d{{13,19}}(?!\d)|\d{{6}}[ -]\d{{13}}(?!\d)|{_GROUPED}"
+_OTHER = r"\d{1,3}\.\d|\d{2,4}-\d\d-\d{2,4}(?![\d-])|\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)"
+# Three more digits may belong to a card of 19 digits or be its security code: the check digit tells.
+_LONG_CARD = rf"\d{{4}}(?:[ -]\d{{4}}){{3}}[ -](?!{_OTHER})\d{{3}}(?![\d/])"
+CARD = (rf"(?<![\d+])(?:{_LONG_CARD}|{_WHOLE_CARD}"
+        rf"|\d(?:[ -](?!{_WHOLE_CARD}|{_OTHER})\d|\d){{12,18}}(?!\d))")
 ACCESS_KEY = r"\b(?=[0-9a-fA])(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64})\b"
 # The look ahead spares most characters the search for each kind of number.
 ANY_VALUE = f"{EMAIL}|(?=[0-9+(])(?:{'|'.join((DATE, ADDRESS, SOCIAL, PHONE, CARD))})|{ACCESS_KEY}"
@@ -122,10 +130,15 @@ def card_pseudonym(text: Column, key: Column) -> Column:
         check = (10 - _luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
         return F.concat(body, check.cast("string"))
 
-    def changed(digits: Column) -> Column:
+    def changed(card: Column, digits: Column) -> Column:
         body = permute_text(F.substr(digits, F.lit(1), F.length(digits) - 1), key)
-        return F.when(_luhn_sum(digits) % 10 == 0, _let(_let(body, with_check), lambda new: _refill(text, new)))
-    return F.coalesce(_let(_digits(text), changed), text)
+        return F.when(_luhn_sum(digits) % 10 == 0, _let(_let(body, with_check), lambda new: _refill(card, new)))
+    # Of 19 digits in groups of four, the first 16 may be the card.
+    front = F.left(text, F.lit(19))
+    short = text.rlike(f"^{_LONG_CARD}$") & (_luhn_sum(_digits(front)) % 10 == 0)
+    return _let(F.when(short, front).otherwise(text), lambda card: F.concat(
+        F.coalesce(_let(_digits(card), lambda digits: changed(card, digits)), card),
+        F.substr(text, F.length(card) + 1, F.length(text))))
 
 
 def address_pseudonym(text: Column, key: Column) -> Column:

@@ -119,6 +119,17 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert found[3:] == [rows[3][0], None]
 
 
+def test_cards_beside_other_numbers(spark):
+    # Invented card numbers with right check digits.
+    cards = ["4173893178530722", "4173-8931-7853-0722", "4173 8931 7853 0722", "3782 822463 10005"]
+    around = ["{} 123", "{} 12/25", "{} 10.1.2.3", "12 {}", "2024 {}", "{} 555-382-4417", "{} 1987-02-28"]
+    rows = [(form.format(card), card) for form in around for card in cards]
+    for text, card, new in spark.createDataFrame(rows, "text string, card string").select(
+            "text", "card", pseudonyms.pseudonymise(F.col("text"), "key")).collect():
+        assert card not in new and re.sub(r"\d", "0", card) in re.sub(r"\d", "0", new), text
+        assert not re.search(r"10\.1\.2\.3|555-382-4417|1987-02-28", new), text
+
+
 def test_number_permutation_is_one_to_one(spark):
     numbers = spark.range(21 * 487).select(pseudonyms.permute_number(F.col("id"), 21, 487, F.lit("k")).alias("n"))
     assert numbers.distinct().where("n between 0 and 10226").count() == 21 * 487
