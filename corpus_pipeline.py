@@ -2,7 +2,8 @@
 
 Every stage takes (spark, docs, sf_dir) and returns a DataFrame, which is
 written as Parquet and read again as the next stage's docs. All but the last
-return the columns of documents.
+return the columns of documents. Rows without a doc_id are treated as documents
+of their own, one for each different text.
 """
 
 from __future__ import annotations
@@ -17,22 +18,43 @@ from carestar.llm.simhash import near_duplicates
 from carestar.llm.tables import saved
 
 
+def named(docs: DataFrame) -> DataFrame:
+    """Give rows without a doc_id one made from their text, above all usual ids; unnamed() takes it away."""
+    own = F.lit(1 << 62) + F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1))
+    return docs.withColumn("no_id", F.col("doc_id").isNull()).withColumn("doc_id", F.coalesce("doc_id", own))
+
+
+def unnamed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", F.when(~F.col("no_id"), F.col("doc_id"))).drop("no_id")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality scorer rejects, abusive ones included."""
+    docs = named(docs)
     rejected = judge_documents(spark, docs, sf_dir).where(~F.col("keep")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    return unnamed(docs.join(rejected, "doc_id", "left_anti"))
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once if its row is repeated."""
+    """Keep the document with the smallest id of each near-duplicate group, once if its row is repeated.
+
+    If different texts share a doc_id, the one with the smallest hash stands for
+    it. A row without a doc_id stays if its group holds no document with one.
+    """
+    docs = named(docs)
+    own = F.xxhash64("text")
+    shared = saved(docs.groupBy("doc_id").agg(F.min(own).alias("low"), F.max(own).alias("high"))
+                   .where("low < high").select(F.col("doc_id").alias("shared_id"), "low"), "shared-ids")
+    docs = docs.join(shared, (F.col("doc_id") == F.col("shared_id")) & (own > F.col("low")), "left_anti")
     kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return unnamed(docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return docs.join(find_items(docs, benchmark).select("doc_id"), "doc_id", "left_anti")
+    docs = named(docs)
+    return unnamed(docs.join(find_items(docs, benchmark).select("doc_id"), "doc_id", "left_anti"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

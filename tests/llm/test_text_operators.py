@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from carestar.llm import (backoff, decontaminate, language, packs, pseudonyms, quality, repeated_text,
                           simhash, url_filter, vector_dedup)
 
@@ -130,6 +131,17 @@ def test_cards_beside_other_numbers(spark):
         assert not re.search(r"10\.1\.2\.3|555-382-4417|1987-02-28", new), text
 
 
+def test_pipeline_keeps_rows_without_or_with_shared_ids(spark):
+    rng = random.Random(8)
+    one, two, three, four = (" ".join(rng.choices(WORDS, k=60)) for _ in range(4))
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (5, three), (5, four)]
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame(order, "doc_id long, text string")
+        kept = sorted(corpus_pipeline.keep_first_copies(spark, docs, "").collect(), key=lambda row: row.doc_id or 0)
+        chosen = docs.where("doc_id = 5").orderBy(F.xxhash64("text")).first().text
+        assert [tuple(row) for row in kept] == [(None, two), (1, one), (5, chosen)]
+
+
 def test_number_permutation_is_one_to_one(spark):
     numbers = spark.range(21 * 487).select(pseudonyms.permute_number(F.col("id"), 21, 487, F.lit("k")).alias("n"))
     assert numbers.distinct().where("n between 0 and 10226").count() == 21 * 487
