@@ -96,6 +96,42 @@ def test_backoff_probabilities(docs):
     assert sum(row.score for row in rows.values()) > sum(row.base_score for row in rows.values())
 
 
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_backoff_matches_recursion(docs, monkeypatch, order):
+    monkeypatch.setattr(packs, "PACK_BYTES", 4000)
+    tokens = {row.doc_id: [*(row.text or "").lower().split(), None] for row in docs.collect()}
+    grams = [Counter() for _ in range(order + 1)]
+    for i, own in tokens.items():
+        padded = ["<s>"] * order + own
+        for at in range(order, len(padded) if i % 4 else 0):
+            for n in range(1, order + 1):
+                grams[n][tuple(padded[at - n + 1:at + 1])] += 1
+    worth = [None] + [backoff.Discounts(np.bincount(np.minimum([*g.values()], 7), minlength=8).astype(float))
+                      for g in grams[1:]]
+    after = {}
+    for n in range(1, order + 1):
+        for gram, count in grams[n].items():
+            after.setdefault(gram[:-1], []).append((gram[-1], count, float(worth[n](np.array(count)))))
+
+    def chance(history, word):
+        known = after.get(history)
+        if not known:
+            return chance(history[1:], word)
+        total = sum(count for _, count, _ in known)
+        total += sum(value for *_, value in known) >= total - 1e-6
+        own = {other: value / total for other, _, value in known}
+        if word in own:
+            return own[word]
+        left = 1 - sum(own.values())
+        return left * chance(history[1:], word) / (1 - sum(chance(history[1:], w) for w in own)) if history else left
+
+    scored = backoff.score_texts(docs.withColumn("flag", F.col("doc_id") % 4 == 0), order).collect()
+    for row in scored:
+        padded = ["<s>"] * order + tokens[row.doc_id]
+        assert row.score == pytest.approx(sum(
+            math.log10(chance(tuple(padded[at - order + 1:at]), padded[at])) for at in range(order, len(padded))))
+
+
 def test_benchmark_items_are_found_with_small_edits(spark):
     rng = random.Random(4)
     items = [(i, " ".join("".join(rng.choices("abcdefghij", k=rng.randrange(2, 9))) for _ in range(30))) for i in range(30)]
