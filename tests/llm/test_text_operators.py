@@ -65,8 +65,10 @@ def test_large_buckets_are_connected_without_all_pairs(spark):
     assert reached == set(prints)
 
 
-def test_repeated_text_matches_brute_force(docs, monkeypatch):
+@pytest.mark.parametrize("anchor_text", [0, 500, repeated_text.ANCHOR_TEXT])
+def test_repeated_text_matches_brute_force(docs, monkeypatch, anchor_text):
     monkeypatch.setattr(packs, "PACK_BYTES", 4000)
+    monkeypatch.setattr(repeated_text, "ANCHOR_TEXT", anchor_text)
     rows = sorted((row.doc_id, (row.text or "").encode()) for row in docs.collect())
     first = {}
     for i, text in rows:
@@ -83,6 +85,19 @@ def test_repeated_text_matches_brute_force(docs, monkeypatch):
         assert found[i].n_spans == len(re.findall(b"\1+", bytes(gone)))
 
 
+def test_text_around_one_anchor_is_bounded(monkeypatch):
+    # An invented line that 1,200 texts hold between different neighbours.
+    rng = random.Random(9)
+    noise = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=60))
+    rows = [(noise() + " all of them hold this line. " + noise()).encode() for _ in range(1200)]
+    runs = repeated_text.Runs({"data": b"".join(rows), "lengths": [len(row) for row in rows],
+                               "doc_ids": list(range(len(rows)))})
+    monkeypatch.setattr(repeated_text, "ANCHOR_TEXT", 4000)
+    runs.share([{"kind": "anchor", "totals": runs.owners().tobytes(), "first": b""}])
+    size = runs.n[runs.example] + repeated_text.LENGTH - 1
+    assert np.bincount(np.unique(runs.anchors, return_inverse=True)[1], size).max() <= 4000 and len(runs.strings)
+
+
 def test_backoff_probabilities(docs):
     rows = {row.doc_id: row for row in backoff.score_texts(docs.withColumn("flag", F.col("doc_id") % 4 == 0)).collect()}
     tokens = {row.doc_id: [*(row.text or "").lower().split(), None] for row in docs.collect()}
