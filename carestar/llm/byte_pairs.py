@@ -43,13 +43,16 @@ MERGE_FIRST = """
 WITH RECURSIVE step(word, pos, token, done) AS (
   SELECT word, pos, token, false FROM start
   UNION ALL
-  SELECT word, pos, CASE WHEN pos = best & 4294967295 THEN best >> 32 ELSE token END, best IS NULL
-  FROM (SELECT *, min(place) OVER (PARTITION BY word) AS best
-        FROM (SELECT word, pos, token, before, (merged::BIGINT << 32) | pos AS place
-              FROM (SELECT word, pos, token, lead(token) OVER own AS next, lag(pos) OVER own AS before
-                    FROM step WHERE NOT done WINDOW own AS (PARTITION BY word ORDER BY pos))
-              LEFT JOIN merges ON a = token AND b = next))
-  WHERE best IS NULL OR before IS NULL OR before <> best & 4294967295)
+  (WITH places AS MATERIALIZED (
+     SELECT word, pos, token, before, (merged::BIGINT << 32) | pos AS place
+     FROM (SELECT word, pos, token, lag(pos) OVER own AS before,
+                  CASE WHEN lead(word) OVER own = word THEN lead(token) OVER own END AS next
+           FROM step WHERE NOT done WINDOW own AS (ORDER BY pos))
+     LEFT JOIN merges ON a = token AND b = next),
+   lowest AS (SELECT word, min(place) AS best FROM places GROUP BY word)
+   SELECT word, pos, CASE WHEN pos = best & 4294967295 THEN best >> 32 ELSE token END, best IS NULL
+   FROM places JOIN lowest USING (word)
+   WHERE best IS NULL OR before IS NULL OR before <> best & 4294967295))
 SELECT word, list(token ORDER BY pos) FROM step WHERE done GROUP BY word
 """
 
@@ -76,7 +79,7 @@ SELECT word, list(token ORDER BY pos), bool_and(done) FROM step WHERE done OR de
 """
 
 DECODE = """
-SELECT text, string_agg(piece, '' ORDER BY pos) FROM tokens JOIN vocabulary USING (id) GROUP BY text
+SELECT text, array_to_string(list(piece ORDER BY pos), '') FROM tokens JOIN vocabulary USING (id) GROUP BY text
 """
 
 
