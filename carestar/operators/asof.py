@@ -1,6 +1,6 @@
-"""Forward as-of lookup: the earliest later event of the same group.
+"""As-of lookups: the next event of the same group, or the latest one so far.
 
-For every probe (group, time, id) this finds the smallest event time strictly
+The forward lookup: for every probe (group, time, id) this finds the smallest event time strictly
 greater than the probe time among events of the same group, never the probe's
 own event. It is the "next encounter after discharge" lookup.
 
@@ -19,6 +19,9 @@ encounters. So the lookup runs in two levels, both bounded:
 
 Probe rows never meet event rows by pairs, so the cost is one sort of the rows
 plus a sort of the bucket summaries, whatever the size of one group.
+
+The backward join goes the same two levels the other way. It is the "patient
+record valid on admission" lookup.
 """
 
 from __future__ import annotations
@@ -121,3 +124,34 @@ def next_event_after(events: DataFrame, probes: DataFrame, group: str = "grp",
                  .otherwise(F.coalesce(F.col("far.top.second.t"), F.col("far.later.t"))))
                  .alias("nt")))
     return found.select(F.col("id").alias(ident), F.col("nt").alias(out))
+
+
+def join_latest_event(probes: DataFrame, events: DataFrame, group: str, time: str, event_time: str,
+                      values: list, bucket_unit: str = "day") -> DataFrame:
+    """Every probe row with the ``values`` of its group's latest event so far.
+
+    An event counts if its ``event_time`` is at or before the probe's ``time``;
+    of events at the same time the one with the greatest values does. Probes
+    without such an event, or with a NULL group or time, get NULLs. No probe is
+    lost or repeated.
+    """
+    value = F.struct(*values)
+    happened = (events.where(F.col(group).isNotNull() & F.col(event_time).isNotNull())
+                .select(F.col(group).alias("g"), F.col(event_time).alias("t"), value.alias("event")))
+    asked = probes.select(F.col(group).alias("g"), F.col(time).alias("t"),
+                          F.struct(*[F.col(c) for c in probes.columns]).alias("probe"))
+    rows = (happened.unionByName(asked, allowMissingColumns=True)
+            .withColumn("b", F.date_trunc(bucket_unit, F.col("t"))))
+    # Inside one (group, bucket), events come before probes at equal times.
+    w = Window.partitionBy("g", "b").orderBy("t", F.col("event").asc_nulls_last())
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    inside = (rows.withColumn("near", F.last("event", ignorenulls=True).over(so_far))
+              .withColumn("top", F.last("event", ignorenulls=True).over(whole))
+              .withColumn("rn", F.row_number().over(w)))
+    # One row per bucket: the last event of the buckets before it.
+    earlier = Window.partitionBy("g").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (inside.where("rn = 1 AND g IS NOT NULL")
+               .select("g", "b", F.last("top", ignorenulls=True).over(earlier).alias("far")))
+    return (inside.where("probe IS NOT NULL").join(buckets, ["g", "b"], "left")
+            .withColumn("found", F.coalesce("near", "far")).select("probe.*", "found.*"))

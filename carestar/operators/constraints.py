@@ -58,7 +58,8 @@ def constraint_violations(df: DataFrame, spec: TableSpec, parents: dict | None =
     if spec.key and "primary_key" in checks:
         parts.append(key_violations(df, name, spec.key))
     for u in (spec.unique if "unique" in checks else ()):
-        parts.append(key_violations(df, name, (u,), "unique", allow_null=True))
+        parts.append(key_violations(df, name, (u,) if isinstance(u, str) else u, "unique",
+                                    allow_null=True))
     aggs, labels = [], []
     for col in (spec.required if "not_null" in checks else ()):
         if col in spec.key:

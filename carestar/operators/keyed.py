@@ -151,6 +151,19 @@ def _with_ranges(new: DataFrame, natural_key: str, key_range: int) -> DataFrame:
             .drop("_d"))
 
 
+def _running_total(ids: DataFrame, natural_key: str, amount: str, key_range: int) -> DataFrame:
+    """Add ``_before``, the total ``amount`` of all smaller natural keys (unique in ``ids``)."""
+    ids = _with_ranges(ids, natural_key, key_range)
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ids.groupBy("_r").agg(F.sum(amount).alias("_size")).select(
+        "_r", F.sum("_size").over(before(Window.orderBy("_r"))).alias("_off"))
+    inside = F.sum(amount).over(before(Window.partitionBy("_r").orderBy(natural_key)))
+    # One row per range: small, and AQE broadcasts it once its size is known.
+    return (ids.withColumn("_in", inside).join(offsets, "_r")
+            .withColumn("_before", F.coalesce("_off", F.lit(0)) + F.coalesce("_in", F.lit(0)))
+            .drop("_r", "_off", "_in"))
+
+
 def assign_surrogate_keys(existing: DataFrame | None, batch: DataFrame, natural_key: str,
                           key_col: str, key_range: int = KEY_RANGE) -> DataFrame:
     """Stable surrogate keys for every natural key in ``existing`` or ``batch``.
@@ -171,18 +184,38 @@ def assign_surrogate_keys(existing: DataFrame | None, batch: DataFrame, natural_
     else:
         known, base = None, 0
         new = ids
-    new = _with_ranges(new, natural_key, key_range)
-    sizes = new.groupBy("_r").count()
-    offsets = sizes.select("_r", (F.sum("count").over(
-        Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
-    ranked = new.withColumn("_n", F.row_number().over(
-        Window.partitionBy("_r").orderBy(natural_key)))
-    # One row per range: small, and AQE broadcasts it once its size is known.
-    fresh = (ranked.join(offsets, "_r")
-             .select(natural_key,
-                     (F.lit(base) + F.coalesce(F.col("_off"), F.lit(0)) + F.col("_n"))
-                     .cast("bigint").alias(key_col),
+    fresh = (_running_total(new.withColumn("_one", F.lit(1)), natural_key, "_one", key_range)
+             .select(natural_key, (F.lit(base) + F.col("_before") + 1).cast("bigint").alias(key_col),
                      F.lit(True).alias("is_new")))
     if known is None:
         return fresh
     return known.withColumn("is_new", F.lit(False)).unionByName(fresh)
+
+
+def assign_version_keys(existing: DataFrame | None, versions: DataFrame, natural_key: str,
+                        key_col: str, key_range: int = KEY_RANGE) -> DataFrame:
+    """Stable surrogate keys for members that keep history.
+
+    ``versions`` numbers the versions of each natural key 1, 2, 3 and so on.
+    Returns (natural_key, version, key_col) for each of them: a version in
+    ``existing`` keeps its key, and new ones get consecutive keys above the largest. Only one
+    row per natural key is ranked, so a member with very many versions costs no more.
+    """
+    counts = versions.groupBy(natural_key).agg(F.max("version").alias("_all"))
+    if existing is None:
+        known, base = None, 0
+        new = counts.withColumn("_old", F.lit(0))
+    else:
+        known = existing.where(F.col(key_col) > 0).select(natural_key, "version", key_col)
+        base = int(known.agg(F.max(key_col)).collect()[0][0] or 0)
+        old = known.groupBy(natural_key).agg(F.max("version").alias("_old"))
+        new = counts.join(old, natural_key, "left").withColumn("_old", F.coalesce("_old", F.lit(0)))
+    new = new.withColumn("_more", F.col("_all") - F.col("_old")).where("_more > 0")
+    fresh = (versions.select(natural_key, "version")
+             .join(_running_total(new, natural_key, "_more", key_range), natural_key)
+             .where("version > _old")
+             .select(natural_key, "version", (F.lit(base) + F.col("_before") + F.col("version")
+                                              - F.col("_old")).cast("bigint").alias(key_col)))
+    if known is None:
+        return fresh
+    return known.join(versions, [natural_key, "version"], "left_semi").unionByName(fresh)

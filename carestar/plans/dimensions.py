@@ -18,8 +18,10 @@ from pyspark.sql import types as T
 from carestar.functions.columns import EMERGENCY, ENCOUNTER_TYPES, INPATIENT, UNKNOWN_KEY
 from carestar.functions.columns import date_key, full_name
 from carestar.operators.joins import broadcast_if_small
-from carestar.operators.keyed import assign_surrogate_keys, insert_if_absent, upsert
-from carestar.sources.schemas import WAREHOUSE
+from carestar.operators.keyed import (assign_surrogate_keys, assign_version_keys,
+                                      insert_if_absent, upsert)
+from carestar.plans.feeds import scd2_patient_history
+from carestar.sources.schemas import HISTORY_WAREHOUSE, WAREHOUSE
 from carestar.sources.store import conform
 
 # The calendar covers the encounter window with a year of headroom
@@ -174,6 +176,25 @@ def dim_patient(spark, patients: DataFrame, prev=None,
     return dim.unionByName(conform(keys.select("patient_id", "patient_key"), spec))
 
 
+def dim_patient_history(spark: SparkSession, patients: DataFrame, patient_updates: DataFrame,
+                        prev: DataFrame | None = None) -> DataFrame:
+    """The patient dimension with a row for each version of a patient.
+
+    A key stands for (patient_id, version) and stays on a reload. Patients that
+    the sources no longer hold keep their last published versions.
+    """
+    spec = HISTORY_WAREHOUSE["dim_patient"]
+    versions = scd2_patient_history(patients, patient_updates).withColumn(
+        "full_name", full_name("first_name", "last_name"))
+    real = None if prev is None else conform(prev, spec).where(F.col("patient_key") != UNKNOWN_KEY)
+    keys = assign_version_keys(real, versions, "patient_id", "patient_key")
+    rows = conform(versions.join(keys, ["patient_id", "version"]), spec)
+    if real is not None:
+        rows = rows.unionByName(real.join(patients.select("patient_id").unionByName(
+            patient_updates.select("patient_id")), "patient_id", "left_anti"))
+    return rows.unionByName(conform(unknown_member(spark, "dim_patient"), spec))
+
+
 def encounter_types(spark: SparkSession) -> DataFrame:
     """The curated encounter types; declared, never derived from the data."""
     rows = [(t, t == INPATIENT, t == EMERGENCY) for t in ENCOUNTER_TYPES]

@@ -9,15 +9,17 @@ failed lookup points at the unknown member (-1).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.functions.columns import (ENCOUNTER_TYPES, INPATIENT, UNKNOWN_KEY,
                                         completed_years, date_key_or_unknown, is_payable,
-                                        is_type, stay_hours, whole_days)
-from carestar.operators.asof import next_event_after
+                                        is_type, ntz, stay_hours, whole_days)
+from carestar.operators.asof import join_latest_event, next_event_after
 from carestar.operators.joins import broadcast_if_small
-from carestar.operators.keyed import assign_surrogate_keys, insert_if_absent, replace_rows
+from carestar.operators.keyed import assign_surrogate_keys, replace_rows
 from carestar.sources.schemas import WAREHOUSE
 from carestar.sources.store import conform
 
@@ -114,6 +116,22 @@ def readmission_flags(encounters: DataFrame, days: int = READMIT_DAYS) -> DataFr
             .select("encounter_id", *readmission_columns(days)))
 
 
+def patient_on_admission(encounters: DataFrame, patient_dim: DataFrame) -> DataFrame:
+    """Encounters with their patient's patient_key and date_of_birth, NULL if unresolved.
+
+    In a dimension with history, these come from the version valid on admission;
+    an encounter before the first version takes that one.
+    """
+    real = patient_dim.where(F.col("patient_key") != UNKNOWN_KEY)
+    if "version" not in patient_dim.columns:
+        return encounters.join(
+            broadcast_if_small(real.select("patient_id", "patient_key", "date_of_birth")),
+            "patient_id", "left")
+    start = F.when(F.col("version") == 1, ntz(dt.datetime.min)).otherwise(F.col("valid_from"))
+    return join_latest_event(encounters, real.withColumn("start", start), "patient_id",
+                             "encounter_date", "start", ["version", "patient_key", "date_of_birth"])
+
+
 def resolve_members(encounters: DataFrame, patient_dim: DataFrame, provider_dim: DataFrame,
                     department_dim: DataFrame, type_dim: DataFrame) -> DataFrame:
     """Each encounter's resolved members and their surrogate keys.
@@ -124,8 +142,6 @@ def resolve_members(encounters: DataFrame, patient_dim: DataFrame, provider_dim:
     The patient dimension grows with the data, so it is only broadcast after a
     size check; otherwise the join shuffles and AQE splits hot patient ids.
     """
-    pat = patient_dim.where(F.col("patient_key") != UNKNOWN_KEY).select(
-        "patient_id", "patient_key", "date_of_birth")
     prov = broadcast_if_small(provider_dim.where(F.col("provider_key") != UNKNOWN_KEY)
                               .select("provider_id", "provider_key", "specialty_key"))
     dept = broadcast_if_small(department_dim.where(F.col("department_key") != UNKNOWN_KEY)
@@ -133,8 +149,7 @@ def resolve_members(encounters: DataFrame, patient_dim: DataFrame, provider_dim:
     types = broadcast_if_small(type_dim.where(F.col("encounter_type_key") != UNKNOWN_KEY)
                                .select(F.col("type_name").alias("encounter_type"),
                                        "encounter_type_key"))
-    e = encounters.alias("e")
-    j = (e.join(broadcast_if_small(pat), "patient_id", "left")
+    j = (patient_on_admission(encounters, patient_dim)
          .join(prov, "provider_id", "left")
          .join(dept, "department_id", "left")
          .join(types, "encounter_type", "left"))
@@ -247,13 +262,23 @@ def bridge_diagnoses(src: dict, fact: DataFrame, diagnosis_dim: DataFrame,
     """
     rows = bridge_diagnosis_rows(src["encounters"], src["encounter_diagnoses"],
                                  src["diagnoses"])
+    fresh = new_bridge_diagnoses(rows, _fact_keys(fact, src["encounters"]), diagnosis_dim, prev)
+    return _with_previous(prev, fresh, WAREHOUSE["bridge_encounter_diagnoses"])
+
+
+def _with_previous(prev: DataFrame | None, fresh: DataFrame, spec) -> DataFrame:
+    fresh = conform(fresh, spec)
+    return fresh if prev is None else conform(prev, spec).unionByName(fresh)
+
+
+def new_bridge_diagnoses(rows: DataFrame, fact_keys: DataFrame, diagnosis_dim: DataFrame,
+                         prev: DataFrame | None) -> DataFrame:
+    """Those of ``rows`` (distinct pairs of natural ids) that the bridge lacks, with their keys."""
     dxk = broadcast_if_small(diagnosis_dim.where(F.col("diagnosis_key") != UNKNOWN_KEY)
                              .select("diagnosis_id", "diagnosis_key"))
-    keyed = (rows.join(_fact_keys(fact, src["encounters"]), "encounter_id")
-             .join(dxk, "diagnosis_id"))
-    spec = WAREHOUSE["bridge_encounter_diagnoses"]
-    return insert_if_absent(None if prev is None else conform(prev, spec),
-                            conform(keyed, spec), ["encounter_sk", "diagnosis_key"])
+    keyed = rows.join(fact_keys, "encounter_id").join(dxk, "diagnosis_id")
+    key = ["encounter_sk", "diagnosis_key"]
+    return keyed if prev is None else keyed.join(prev.select(*key), key, "left_anti")
 
 
 def bridge_procedure_rows(encounters: DataFrame, encounter_procedures: DataFrame,
@@ -274,18 +299,19 @@ def bridge_procedures(src: dict, fact: DataFrame, procedure_dim: DataFrame,
     spec = WAREHOUSE["bridge_encounter_procedures"]
     rows = bridge_procedure_rows(src["encounters"], src["encounter_procedures"],
                                  src["procedures"])
+    fresh = new_bridge_procedures(rows, _fact_keys(fact, src["encounters"]), procedure_dim, prev)
+    return _with_previous(prev, fresh, spec)
+
+
+def new_bridge_procedures(rows: DataFrame, fact_keys: DataFrame, procedure_dim: DataFrame,
+                          prev: DataFrame | None) -> DataFrame:
+    """Those of ``rows`` that the bridge lacks, with their keys and bridge_sk above all present ones."""
     pxk = broadcast_if_small(procedure_dim.where(F.col("procedure_key") != UNKNOWN_KEY)
                              .select("procedure_id", "procedure_key"))
-    keyed = (rows.join(_fact_keys(fact, src["encounters"]), "encounter_id")
-             .join(pxk, "procedure_id"))
-    prev_c = None if prev is None else conform(prev, spec)
-    fresh = (keyed if prev_c is None else
-             keyed.join(prev_c.select("encounter_procedure_id"), "encounter_procedure_id",
-                        "left_anti"))
-    prev_keys = None if prev_c is None else prev_c.select(
-        F.col("encounter_procedure_id"), F.col("bridge_sk"))
-    sks = assign_surrogate_keys(prev_keys, fresh, "encounter_procedure_id", "bridge_sk")
-    new_rows = conform(fresh.join(sks.where("is_new").select("encounter_procedure_id",
-                                                              "bridge_sk"),
-                                  "encounter_procedure_id"), spec)
-    return new_rows if prev_c is None else prev_c.unionByName(new_rows)
+    fresh, top = rows.join(fact_keys, "encounter_id").join(pxk, "procedure_id"), 0
+    if prev is not None:
+        top = prev.agg(F.max("bridge_sk")).collect()[0][0] or 0
+        fresh = fresh.join(prev.select("encounter_procedure_id"), "encounter_procedure_id", "left_anti")
+    keys = assign_surrogate_keys(None, fresh, "encounter_procedure_id", "own")
+    return (fresh.join(keys, "encounter_procedure_id")
+            .withColumn("bridge_sk", F.col("own") + F.lit(top)).drop("own", "is_new"))

@@ -23,9 +23,9 @@ from carestar.plans import feeds as FD
 from carestar.plans import refresh as RF
 from carestar.plans import reports as R
 from carestar.plans.load import load_warehouse as _load, loaded_warehouse
-from carestar.plans.load import publish_pair_summary
+from carestar.plans.load import load_patient_history, publish_pair_summary
 from carestar.session import apply_settings, new_run_dir
-from carestar.sources.schemas import SOURCE_ORDER, SOURCES, WAREHOUSE
+from carestar.sources.schemas import HISTORY_WAREHOUSE, SOURCE_ORDER, SOURCES, WAREHOUSE
 from carestar.sources.store import WarehouseStore, publish_table as _publish_table
 from carestar.sources.tables import feed_tables, read_source_tables as _read_sources
 from carestar.sources.tables import source_tables
@@ -226,6 +226,13 @@ def load_warehouse(spark, sf_dir):
     return _load(spark, _src(spark, sf_dir), store)
 
 
+def scd2_warehouse_load(spark, sf_dir):
+    """A fresh load whose encounters point at the patient record valid on admission."""
+    src, feeds = _src(spark, sf_dir), feed_tables(spark, sf_dir, ("patient_updates",))
+    store = WarehouseStore(spark, new_run_dir(spark, "scd2_warehouse_load"), HISTORY_WAREHOUSE)
+    return load_patient_history(spark, src, feeds["patient_updates"], store)
+
+
 # -- reports -----------------------------------------------------------------
 
 def monthly_encounters(spark, sf_dir):

@@ -28,16 +28,14 @@ from carestar.plans import dimensions as D
 from carestar.plans import facts as FX
 from carestar.session import work_dir
 from carestar.sources.schemas import SOURCE_ORDER, WAREHOUSE, WAREHOUSE_ORDER
-from carestar.sources.store import WarehouseStore, conform, new_load_id
+from carestar.sources.store import FULL_LOAD, WarehouseStore, conform, new_load_id
 from carestar.sources.tables import source_tables, table_path
 
 SUMMARY_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
-                               T.StructField("row_count", T.LongType())])
-VIOLATION_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
-                                 T.StructField("check_name", T.StringType()),
-                                 T.StructField("column_name", T.StringType()),
-                                 T.StructField("violations", T.LongType())])
-
+                               T.StructField("row_count", T.LongType()),
+                               T.StructField("check_name", T.StringType()),
+                               T.StructField("column_name", T.StringType()),
+                               T.StructField("violations", T.LongType())])
 
 # Dependency levels of the warehouse tables.
 LEVELS = (("dim_date", "dim_specialty", "dim_department", "dim_patient", "dim_encounter_type",
@@ -91,7 +89,7 @@ def build_table(spark: SparkSession, name: str, src: dict, built: dict, prev: di
 
 def stage_tables(spark: SparkSession, src: dict, store: WarehouseStore, load_id: str,
                  names=WAREHOUSE_ORDER, load_ts=None, builders: dict | None = None,
-                 infer_members: bool = False) -> dict:
+                 infer_members: bool = False, job: str = FULL_LOAD) -> dict:
     """Build and stage ``names`` in order, reusing tables this load already staged.
 
     ``builders`` may replace the builder of a table (a refresh supplies its own
@@ -106,8 +104,8 @@ def stage_tables(spark: SparkSession, src: dict, store: WarehouseStore, load_id:
         make = (builders or {}).get(name)
         df = (make(built, prev) if make else
               build_table(spark, name, src, built, prev, infer_members=infer_members))
-        path, n = store.write_version(name, conform(df, WAREHOUSE[name], load_ts), load_id)
-        store.record([(load_id, name, path, n)], "staged")
+        path, n = store.write_version(name, conform(df, store.specs[name], load_ts), load_id)
+        store.record([(load_id, name, path, n)], "staged", job)
         return name, store.read(path, name)
 
     # Tables of one level depend only on earlier levels, so their jobs are
@@ -131,7 +129,7 @@ def publish_staged(spark: SparkSession, store: WarehouseStore, load_id: str) ->
     tables = {t: store.read(r["path"], t) for t, r in staged.items()}
 
     def violations(name):
-        df = constraint_violations(tables[name], WAREHOUSE[name], tables, name)
+        df = constraint_violations(tables[name], store.specs[name], tables, name)
         return df.where("violations > 0").collect()
 
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
@@ -147,32 +145,62 @@ def publish_staged(spark: SparkSession, store: WarehouseStore, load_id: str) ->
 
 def summary(spark: SparkSession, store: WarehouseStore, names=WAREHOUSE_ORDER) -> DataFrame:
     pub = store.published()
-    rows = [(t, int(pub[t]["row_count"])) for t in WAREHOUSE_ORDER if t in names and t in pub]
+    rows = [(t, int(pub[t]["row_count"]), None, None, None)
+            for t in WAREHOUSE_ORDER if t in names and t in pub]
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
+def build_warehouse(spark: SparkSession, src: dict, store: WarehouseStore,
+                    load_id: str | None = None, infer_members: bool = False,
+                    builders: dict | None = None) -> DataFrame:
+    """Stage, validate and publish the eleven tables, and note the load in the audit.
+
+    Returns a row for each published table; raises LoadRejected, with nothing
+    published, if a check fails.
+    """
+    began = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    load_id = load_id or new_load_id()
+    stage_tables(spark, src, store, load_id, infer_members=infer_members, builders=builders)
+    published = publish_staged(spark, store, load_id)
+    store.append_load_audit(load_id, FULL_LOAD, began)
+    publish_pair_summary(store)
+    return published
+
+
 def load_warehouse(spark: SparkSession, src: dict, store: WarehouseStore,
                    load_id: str | None = None, infer_members: bool = False) -> DataFrame:
     """Full, repeatable load of the eleven warehouse tables.
 
-    Returns (table_name, row_count) per published table, or, when a constraint
-    fails, the violations (table_name, check_name, column_name, violations) with
-    nothing published. A second run over the same sources gives identical
-    tables; surrogate keys already published are kept. The load audit notes when
-    the load began, which is where an incremental load goes on.
+    Returns (table_name, row_count, check_name, column_name, violations): a row
+    with its row_count for each published table, or, when a constraint fails, a
+    row for each failed check with nothing published. Of a compound key, column_name is the
+    first column. A second run over the same sources gives identical tables;
+    surrogate keys already published are kept. The load audit notes when the
+    load began, which is where an incremental load goes on.
     """
-    began = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    load_id = load_id or new_load_id()
-    stage_tables(spark, src, store, load_id, infer_members=infer_members)
     try:
-        summary_df = publish_staged(spark, store, load_id)
-    except LoadRejected as rej:
+        return build_warehouse(spark, src, store, load_id, infer_members)
+    except LoadRejected as rejected:
         return spark.createDataFrame(
-            [(v["table_name"], v["check_name"], v["column_name"], v["violations"])
-             for v in rej.violations], VIOLATION_SCHEMA)
-    store.append_load_audit(load_id, "load_warehouse", began)
-    publish_pair_summary(store)
-    return summary_df
+            [(v["table_name"], None, "primary_key" if v["check_name"] == "unique" else v["check_name"],
+              v["column_name"].split(",")[0], v["violations"]) for v in rejected.violations],
+            SUMMARY_SCHEMA)
+
+
+def load_patient_history(spark: SparkSession, src: dict, patient_updates: DataFrame,
+                         store: WarehouseStore) -> DataFrame:
+    """Full load with a dim_patient that keeps history, into a store of HISTORY_WAREHOUSE.
+
+    Every encounter points at its patient's version valid on admission. Returns
+    (encounter_id, patient_key, patient_id, version) of the published fact.
+    """
+    build_warehouse(spark, src, store, builders={
+        "dim_patient": lambda built, prev: D.dim_patient_history(
+            spark, src["patients"], patient_updates, prev.get("dim_patient"))})
+    wh = store.tables()
+    return (wh["fact_encounters"].select("encounter_id", "patient_key")
+            .join(wh["dim_patient"].select("patient_key", "patient_id", "version"), "patient_key")
+            .select("encounter_id", "patient_key", "patient_id", "version"))
 
 
 def publish_pair_summary(store: WarehouseStore) -> DataFrame:
@@ -194,7 +222,8 @@ def resume_warehouse_load(spark: SparkSession, src: dict, store: WarehouseStore)
     published version.
     """
     pending = store.unfinished_loads()
-    return load_warehouse(spark, src, store, pending[-1] if pending else None)
+    return build_warehouse(spark, src, store, pending[-1] if pending else None).select(
+        "table_name", "row_count")
 
 
 def source_fingerprint(spark: SparkSession, root: str) -> str:
@@ -231,8 +260,5 @@ def loaded_warehouse(spark: SparkSession, sf_dir: str) -> tuple:
     store = warehouse_store(spark, sf_dir)
     if not store.has_complete_warehouse():
         pending = store.unfinished_loads()
-        load_id = pending[-1] if pending else new_load_id()
-        stage_tables(spark, src, store, load_id)
-        publish_staged(spark, store, load_id)
-        publish_pair_summary(store)
+        build_warehouse(spark, src, store, pending[-1] if pending else None)
     return src, store.tables(), store

@@ -2,7 +2,8 @@
 
 Each refresh recomputes only the encounters a change can reach, finds them by
 semi-joins on the touched encounter or patient ids, and upserts them into the
-published fact as a new version, so encounter_sk and every untouched row stay.
+published fact, so encounter_sk and every untouched row stay; only the parts of
+the fact that hold such encounters are written.
 Look-back windows are not used to find the touched rows: a claim can arrive
 months after discharge and a day count to the next visit has no upper bound.
 """
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from carestar.functions.checks import union_all
 from carestar.functions.columns import ntz
 from carestar.operators.constraints import constraint_violations
-from carestar.operators.keyed import replace_rows
 from carestar.plans import dimensions as D
 from carestar.plans import facts as FX
 from carestar.plans.feeds import apply_claim_updates, upsert_patients_from_updates
@@ -30,32 +30,43 @@ MONEY = ["claim_count", "total_claim_amount", "total_allowed_amount"]
 FLAGS = ["is_readmit_30d", "days_to_next_encounter"]
 
 
-def _publish(spark: SparkSession, store: WarehouseStore, tables: dict, job: str,
-             last_loaded_at=None, load_id: str | None = None) -> DataFrame:
-    """Stage ``tables`` (name -> DataFrame, or a function of the tables staged so far
-    and those published; tables this load already staged are reused), check them against the published dimensions, publish them in one
-    manifest commit and record the job in the load audit. Returns the fact."""
+def publish_changes(store: WarehouseStore, job: str, changed: dict | None = None,
+                    added: dict | None = None, replaced: dict | None = None, last_loaded_at=None,
+                    load_id: str | None = None) -> dict:
+    """Publish a refresh in one manifest commit and note it in the load audit.
+
+    ``changed`` holds whole rows that replace those with the same key, ``added``
+    rows whose keys the table lacks, and ``replaced`` whole tables. Only changed
+    and added rows are checked and written, with the parts of a table that they
+    fall into. If a check fails, LoadRejected is raised and nothing published.
+    Returns the changed and added rows as written, by table.
+    """
     load_id = load_id or new_load_id()
-    builders = {n: made if callable(made) else (lambda built, prev, made=made: made)
-                for n, made in tables.items()}
-    staged = stage_tables(spark, {}, store, load_id, names=list(tables), builders=builders)
-    current = store.tables()
-    current.update(staged)
-    parents = {n: current[n] for n in WAREHOUSE_ORDER if n in current}
-    checks = union_all([constraint_violations(staged[n], WAREHOUSE[n], parents, n)
-                        for n in tables])
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    changed, added, replaced = changed or {}, added or {}, replaced or {}
+    written, entries = {}, []
+    for name, df in {**changed, **added}.items():
+        written[name] = store.write_version(f"{name}_changes", conform(df, store.specs[name], now), load_id)
+    for name, df in replaced.items():
+        written[name] = store.write_version(name, df, load_id)
+    rows = {name: store.read(path, name) for name, (path, _) in written.items()}
+    # The keys of added bridge rows come from the fact itself, which is not searched for them again.
+    parents = {n: df for n, df in store.tables().items() if n.startswith("dim_")} | {
+        n: rows[n] for n in replaced}
+    checks = union_all([constraint_violations(df, store.specs[n], parents, n)
+                        for n, df in rows.items() if n in store.specs])
     bad = [r.asDict() for r in checks.where("violations > 0").collect()]
     if bad:
         raise LoadRejected(bad)
-    rows = store.staged(load_id)
-    store.record([(load_id, t, r["path"], r["row_count"]) for t, r in rows.items()], "published")
-    store.append_load_audit(load_id, job, last_loaded_at or
-                            dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    return store.current("fact_encounters")
-
-
-def _publish_fact(spark, store, fact, job, last_loaded_at=None):
-    return _publish(spark, store, {"fact_encounters": fact}, job, last_loaded_at)
+    for name, (path, n) in written.items():
+        if name in changed:
+            path, n = store.update_version(name, rows[name], load_id)
+        elif name in added:
+            path, n = store.extended(name, path, n)
+        entries.append((load_id, name, path, n))
+    store.record(entries, "published", job)
+    store.append_load_audit(load_id, job, last_loaded_at or now)
+    return {name: rows[name] for name in rows if name not in replaced}
 
 
 def last_loaded_at(store: WarehouseStore):
@@ -84,9 +95,10 @@ def incremental_fact_load(spark: SparkSession, src: dict, store: WarehouseStore,
                         src["encounter_procedures"].join(ids, "encounter_id", "left_semi"),
                         src["billing"].join(ids, "encounter_id", "left_semi"),
                         store.tables(), readmission_scope=enc)
-    merged = FX.merge_fact(rows, store.current("fact_encounters"))
-    fact = _publish_fact(spark, store, merged, "incremental_fact_load", began)
-    return fact.join(ids, "encounter_id", "left_semi").select(*WAREHOUSE["fact_encounters"].names)
+    keyed = FX.key_fact_rows(rows, store.current("fact_encounters"))
+    written = publish_changes(store, "incremental_fact_load", {"fact_encounters": keyed},
+                              last_loaded_at=began)
+    return written["fact_encounters"].select(*WAREHOUSE["fact_encounters"].names)
 
 
 def touched_by_claims(billing: DataFrame, claim_updates: DataFrame) -> DataFrame:
@@ -106,11 +118,9 @@ def late_billing_refresh(spark: SparkSession, src: dict, store: WarehouseStore,
                .join(src["encounters"].select("encounter_id"), "encounter_id", "left_semi"))
     money = FX.billing_rollup(touched, merged.join(touched, "encounter_id", "left_semi"))
     fact = store.current("fact_encounters")
-    batch = (fact.drop(*MONEY, "load_ts").join(money, "encounter_id"))
-    updated = replace_rows(fact.drop("load_ts"), conform(batch, WAREHOUSE["fact_encounters"]),
-                           "encounter_id")
-    _publish_fact(spark, store, updated, "late_billing_refresh")
-    return money.select("encounter_id", *MONEY)
+    written = publish_changes(store, "late_billing_refresh", {
+        "fact_encounters": fact.drop(*MONEY).join(money, "encounter_id")})
+    return written["fact_encounters"].select("encounter_id", *MONEY)
 
 
 def readmission_changes(encounters: DataFrame, cutoff) -> DataFrame:
@@ -137,11 +147,10 @@ def readmission_changes(encounters: DataFrame, cutoff) -> DataFrame:
 def apply_readmission_changes(spark: SparkSession, store: WarehouseStore,
                               changes: DataFrame) -> DataFrame:
     """Upsert changed flags into the published fact, keeping encounter_sk."""
-    fact = store.current("fact_encounters").drop("load_ts")
     upd = changes.where("changed").select("encounter_id", *FLAGS)
-    batch = fact.drop(*FLAGS).join(upd, "encounter_id")
-    merged = replace_rows(fact, conform(batch, WAREHOUSE["fact_encounters"]), "encounter_id")
-    return _publish_fact(spark, store, merged, "readmission_recompute")
+    publish_changes(store, "readmission_recompute", {
+        "fact_encounters": store.current("fact_encounters").drop(*FLAGS).join(upd, "encounter_id")})
+    return store.current("fact_encounters")
 
 
 def nightly_refresh(spark: SparkSession, src: dict, feeds: dict,
@@ -166,7 +175,8 @@ def nightly_refresh(spark: SparkSession, src: dict, feeds: dict,
     dim_patient = D.dim_patient(spark, patients, prev.get("dim_patient"))
     load_id = new_load_id()
     staged = stage_tables(spark, {}, store, load_id, names=["dim_patient"],
-                          builders={"dim_patient": lambda built, p: dim_patient})
+                          builders={"dim_patient": lambda built, p: dim_patient},
+                          job="nightly_incremental_refresh")
     dims = dict(prev)
     dims.update(staged)
     sl = enc.join(touched, "encounter_id", "left_semi")
@@ -176,15 +186,16 @@ def nightly_refresh(spark: SparkSession, src: dict, feeds: dict,
                         src["encounter_procedures"].join(ids, "encounter_id", "left_semi"),
                         billing.join(ids, "encounter_id", "left_semi"),
                         dims, readmission_scope=enc)
-    merged = FX.merge_fact(rows, prev["fact_encounters"])
+    changed = FX.key_fact_rows(rows, prev["fact_encounters"])
+    fact_keys = prev["fact_encounters"].select("encounter_id", "encounter_sk")
     # The staged patient dimension is published together with the refreshed fact and bridges.
-    fact = _publish(spark, store, {
-        "dim_patient": staged["dim_patient"],
-        "fact_encounters": merged,
-        "bridge_encounter_diagnoses": lambda built, p: FX.bridge_diagnoses(
-            src, built["fact_encounters"], p["dim_diagnosis"], p["bridge_encounter_diagnoses"]),
-        "bridge_encounter_procedures": lambda built, p: FX.bridge_procedures(
-            src, built["fact_encounters"], p["dim_procedure"], p["bridge_encounter_procedures"]),
-    }, "nightly_incremental_refresh", load_id=load_id)
+    publish_changes(store, "nightly_incremental_refresh", {"fact_encounters": changed}, {
+        "bridge_encounter_diagnoses": FX.new_bridge_diagnoses(
+            FX.bridge_diagnosis_rows(enc, src["encounter_diagnoses"], src["diagnoses"]),
+            fact_keys, prev["dim_diagnosis"], prev["bridge_encounter_diagnoses"]),
+        "bridge_encounter_procedures": FX.new_bridge_procedures(
+            FX.bridge_procedure_rows(enc, src["encounter_procedures"], src["procedures"]),
+            fact_keys, prev["dim_procedure"], prev["bridge_encounter_procedures"]),
+    }, {"dim_patient": staged["dim_patient"]}, load_id=load_id)
     publish_pair_summary(store)
-    return fact
+    return store.current("fact_encounters")

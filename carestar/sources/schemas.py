@@ -8,7 +8,7 @@ not enforced by Parquet, so the constraint checks count values beyond them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -32,9 +32,10 @@ class TableSpec:
     columns: tuple  # ((name, DataType), ...)
     key: tuple = ()  # primary key columns
     required: tuple = ()  # not-null columns besides the key
-    unique: tuple = ()  # extra single-column unique constraints
+    unique: tuple = ()  # extra unique constraints: columns, or tuples of columns
     lengths: dict = field(default_factory=dict)  # column -> max characters
     parents: tuple = ()  # ((column, parent table, parent column), ...)
+    parted_by: str | None = None  # column whose hash divides the stored table into parts
 
     @property
     def schema(self) -> T.StructType:
@@ -121,6 +122,12 @@ FEEDS = {
     "claim_updates": _spec("claim_updates",
                            list(SOURCES["billing"].columns) + [("received_at", TS)],
                            required=("billing_id", "received_at")),
+    "diagnosis_updates": _spec("diagnosis_updates",
+                               list(SOURCES["encounter_diagnoses"].columns) + [("received_at", TS)],
+                               required=("encounter_diagnosis_id", "encounter_id", "received_at")),
+    "procedure_updates": _spec("procedure_updates",
+                               list(SOURCES["encounter_procedures"].columns) + [("received_at", TS)],
+                               required=("encounter_procedure_id", "encounter_id", "received_at")),
 }
 
 # ---------------------------------------------------------------------------
@@ -186,7 +193,7 @@ WAREHOUSE = {
         ("total_allowed_amount", MONEY_TOTAL), ("length_of_stay_hours", HOURS),
         ("age_at_encounter", SMALL), ("is_inpatient", BOOL), ("is_readmit_30d", BOOL),
         ("days_to_next_encounter", INT)],
-        key=("encounter_sk",), unique=("encounter_id",),
+        key=("encounter_sk",), unique=("encounter_id",), parted_by="encounter_id",
         required=("encounter_id", "admit_date_key", "discharge_date_key", "patient_key",
                   "provider_key", "specialty_key", "department_key", "encounter_type_key",
                   "encounter_count", "diagnosis_count", "procedure_count", "claim_count",
@@ -216,6 +223,12 @@ WAREHOUSE = {
                  ("procedure_date_key", "dim_date", "date_key"))),
 }
 
+# The warehouse with patient history: dim_patient has a row for each version of a patient.
+HISTORY_WAREHOUSE = WAREHOUSE | {"dim_patient": replace(
+    WAREHOUSE["dim_patient"], unique=(("patient_id", "version"),),
+    columns=WAREHOUSE["dim_patient"].columns + (
+        ("version", INT), ("valid_from", TS), ("valid_to", TS), ("is_current", BOOL)))}
+
 # Publication order: every table comes after the tables its keys point at.
 WAREHOUSE_ORDER = ("dim_date", "dim_specialty", "dim_department", "dim_patient",
                    "dim_encounter_type", "dim_diagnosis", "dim_procedure", "dim_provider",

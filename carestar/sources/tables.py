@@ -51,9 +51,10 @@ def source_tables(spark: SparkSession, root: str, names=SOURCE_ORDER) -> dict:
     return {n: read_table(spark, table_path(root, n), SOURCES[n]) for n in names}
 
 
-def feed_tables(spark: SparkSession, root: str) -> dict:
-    """The two change feeds, patient_updates and claim_updates."""
-    return {n: read_table(spark, table_path(root, n), spec) for n, spec in FEEDS.items()}
+def feed_tables(spark: SparkSession, root: str,
+                names=("patient_updates", "claim_updates")) -> dict:
+    """Change feeds by name: by default those of patients and claims."""
+    return {n: read_table(spark, table_path(root, n), FEEDS[n]) for n in names}
 
 
 def read_source_tables(spark: SparkSession, root: str) -> DataFrame:

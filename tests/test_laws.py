@@ -84,8 +84,8 @@ def test_incremental_equals_full(spark, base):
     rows = RF.incremental_fact_load(spark, src, private, since)
     assert rows.count() > 0
     assert same(natural_fact(private.tables()), natural_fact(store.tables()))
-    audit = private.load_audit().collect()
-    assert len(audit) == 1 and audit[0]["job"] == "incremental_fact_load"
+    audit = private.load_audit().orderBy("seq").collect()
+    assert [r["job"] for r in audit] == ["load_warehouse", "incremental_fact_load"]
 
 
 def test_nightly_refresh_adds_missing_bridge_rows_once(spark, sf001, base):
