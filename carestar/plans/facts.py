@@ -304,13 +304,16 @@ def bridge_procedures(src: dict, fact: DataFrame, procedure_dim: DataFrame,
 
 
 def new_bridge_procedures(rows: DataFrame, fact_keys: DataFrame, procedure_dim: DataFrame,
-                          prev: DataFrame | None) -> DataFrame:
-    """Those of ``rows`` that the bridge lacks, with their keys and bridge_sk above all present ones."""
+                          prev: DataFrame | None, bridge: DataFrame | None = None) -> DataFrame:
+    """Those of ``rows`` that ``prev`` lacks, with their keys and bridge_sk above all present ones.
+
+    If ``prev`` holds only the encounters in question, ``bridge`` is the whole bridge.
+    """
     pxk = broadcast_if_small(procedure_dim.where(F.col("procedure_key") != UNKNOWN_KEY)
                              .select("procedure_id", "procedure_key"))
     fresh, top = rows.join(fact_keys, "encounter_id").join(pxk, "procedure_id"), 0
     if prev is not None:
-        top = prev.agg(F.max("bridge_sk")).collect()[0][0] or 0
+        top = (prev if bridge is None else bridge).agg(F.max("bridge_sk")).collect()[0][0] or 0
         fresh = fresh.join(prev.select("encounter_procedure_id"), "encounter_procedure_id", "left_anti")
     keys = assign_surrogate_keys(None, fresh, "encounter_procedure_id", "own")
     return (fresh.join(keys, "encounter_procedure_id")

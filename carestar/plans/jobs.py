@@ -20,6 +20,7 @@ from carestar.plans import audits as A
 from carestar.plans import dimensions as D
 from carestar.plans import facts as FX
 from carestar.plans import feeds as FD
+from carestar.plans import late_coding as LC
 from carestar.plans import refresh as RF
 from carestar.plans import reports as R
 from carestar.plans.load import load_warehouse as _load, loaded_warehouse
@@ -262,6 +263,12 @@ def revenue_by_specialty(spark, sf_dir):
                                   s["specialties"])
 
 
+def revenue_restatement(spark, sf_dir):
+    s = _src(spark, sf_dir)
+    return R.revenue_restatement(s["encounters"], s["billing"],
+                                 feed_tables(spark, sf_dir, ("claim_updates",))["claim_updates"])
+
+
 def department_census(spark, sf_dir):
     s = _src(spark, sf_dir)
     return R.department_census(s["encounters"], s["departments"])
@@ -373,6 +380,23 @@ def readmission_recompute(spark, sf_dir):
     return changes
 
 
+def _late_coding(spark, sf_dir, label) -> tuple:
+    src, store = _private_store(spark, sf_dir, label)
+    feeds = feed_tables(spark, sf_dir, ("diagnosis_updates", "procedure_updates"))
+    return LC.late_coding_refresh(src, feeds, store), store
+
+
+def late_coding_refresh(spark, sf_dir):
+    """Bring late diagnoses and procedures into a loaded warehouse; the added bridge rows."""
+    added, store = _late_coding(spark, sf_dir, "late_coding")
+    return LC.added_rows(added, store.tables())
+
+
+def pair_summary_refresh(spark, sf_dir):
+    """The stored pair counts after late diagnoses and procedures, and their increase."""
+    return _late_coding(spark, sf_dir, "pair_refresh")[0]["pairs"]
+
+
 def nightly_incremental_refresh(spark, sf_dir):
     src, store = _private_store(spark, sf_dir, "nightly")
     fact = RF.nightly_refresh(spark, src, feed_tables(spark, sf_dir), store)

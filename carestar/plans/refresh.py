@@ -59,6 +59,8 @@ def publish_changes(store: WarehouseStore, job: str, changed: dict | None = None
     if bad:
         raise LoadRejected(bad)
     for name, (path, n) in written.items():
+        if not n and name not in replaced:
+            continue
         if name in changed:
             path, n = store.update_version(name, rows[name], load_id)
         elif name in added:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from carestar.functions.columns import INPATIENT, UNKNOWN_KEY, is_payable, is_type, month_start
 from carestar.operators.joins import broadcast_if_small
+from carestar.operators.keyed import latest_per_key
 from carestar.plans.facts import next_encounter, readmission_columns
 
 TOP_K = 20
@@ -167,6 +168,54 @@ def revenue_by_specialty(billing: DataFrame, encounters: DataFrame, providers: D
                                                 "month", "specialty_name")))
 
 
+def revenue_restatement(encounters: DataFrame, billing: DataFrame,
+                        claim_updates: DataFrame) -> DataFrame:
+    """Allowed revenue per encounter month as it was known at the end of each month.
+
+    as_of runs over the months in which claim updates were received. change is
+    the difference from the month before, or from billing alone for the first.
+
+    A claim version is valid until the claim's next one, so it adds its amount in
+    the month it comes in and takes away what it replaces. These signed changes are
+    summed per as_of and encounter month, and a running sum over months gives
+    the totals: claims are never repeated for the months they stay unchanged.
+    """
+    def counted(claims: DataFrame) -> DataFrame:
+        pays = is_payable("claim_status")
+        return claims.withColumns({"amount": F.when(pays, F.coalesce("allowed_amount", F.lit(0))).otherwise(0),
+                                   "n": pays.cast("int")})
+    # Of the versions of one month only the last one counts at its end.
+    known, versions = counted(billing), counted(latest_per_key(
+        claim_updates.withColumn("as_of", month_start("received_at")), ["billing_id", "as_of"], "received_at"))
+    replaced = known.join(versions.groupBy("billing_id").agg(F.min("as_of").alias("as_of")), "billing_id")
+    before = F.lag(F.struct("encounter_id", "amount", "n")).over(
+        Window.partitionBy("billing_id").orderBy("as_of"))
+    outdated = versions.select("as_of", before.alias("was")).where("was IS NOT NULL").select("as_of", "was.*")
+    columns = ["as_of", "encounter_id", "amount", "n"]
+    less = lambda rows: rows.select(*columns[:2], (-F.col("amount")).alias("amount"), (-F.col("n")).alias("n"))
+    changes = (known.withColumn("as_of", F.lit(None).cast("date")).select(*columns)
+               .unionByName(versions.select(*columns)).unionByName(less(replaced)).unionByName(less(outdated)))
+    months = encounters.where(F.col("encounter_date").isNotNull()).select(
+        "encounter_id", month_start("encounter_date").alias("month"))
+    net = (changes.groupBy("encounter_id", "as_of").agg(F.sum("amount").alias("amount"), F.sum("n").alias("n"))
+           .join(months, "encounter_id").groupBy("month", "as_of")
+           .agg(F.sum("amount").alias("amount"), F.sum("n").alias("n")))
+    start, end = versions.agg(F.min("as_of"), F.max("as_of")).first()
+    # One row per encounter month and as_of, led by one with a NULL as_of for billing alone.
+    every = F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    grid = months.select("month").distinct().select(
+        "month", F.explode(F.concat(F.array(F.lit(None).cast("date")), every)).alias("as_of"))
+    so_far = Window.partitionBy("month").orderBy(F.col("as_of").asc_nulls_first())
+    there = F.col("as_of").eqNullSafe(F.col("at")) & (F.col("month") == F.col("of"))
+    return (grid.join(broadcast_if_small(net.withColumnsRenamed({"month": "of", "as_of": "at"})), there, "left")
+            .select("as_of", "month", F.coalesce("amount", F.lit(0)).alias("change"),
+                    F.coalesce("n", F.lit(0)).alias("n"))
+            .select("as_of", "month", F.sum("change").over(so_far).cast("decimal(38,2)").alias("total_allowed"),
+                    F.sum("n").over(so_far).cast("bigint").alias("claim_count"),
+                    F.col("change").cast("decimal(38,2)").alias("change"))
+            .where("as_of IS NOT NULL").orderBy("as_of", "month"))
+
+
 # ---------------------------------------------------------------------------
 # Warehouse forms
 # ---------------------------------------------------------------------------
@@ -206,9 +255,13 @@ def star_pair_counts(wh: dict) -> DataFrame:
     dxb = wh["bridge_encounter_diagnoses"].select("encounter_sk", "diagnosis_key")
     pxb = (wh["bridge_encounter_procedures"].select("encounter_sk", "procedure_key")
            .repartition("encounter_sk").distinct())
-    by_keys = (dxb.join(pxb, "encounter_sk")
-               .groupBy("diagnosis_key", "procedure_key")
-               .agg(F.count(F.lit(1)).alias("n")))
+    return label_pairs(dxb.join(pxb, "encounter_sk")
+                       .groupBy("diagnosis_key", "procedure_key")
+                       .agg(F.count(F.lit(1)).alias("n")), wh)
+
+
+def label_pairs(by_keys: DataFrame, wh: dict) -> DataFrame:
+    """Counts n per (diagnosis_key, procedure_key), summed per group of labels."""
     dx = broadcast_if_small(wh["dim_diagnosis"].select("diagnosis_key", "icd10_code",
                                                        "icd10_description"))
     px = broadcast_if_small(wh["dim_procedure"].select("procedure_key", "cpt_code",
