@@ -424,6 +424,26 @@ def audit_idempotency(spark, src: dict, store) -> DataFrame:
     return union_all(out)
 
 
+def table_digest(df: DataFrame, ignore=("load_ts",)) -> DataFrame:
+    """One number for all rows of a table, whatever their order: the sum of their hashes.
+
+    Digests of parts of a table add up to that of the whole.
+    """
+    row = F.xxhash64(*[c for c in sorted(df.columns) if c not in ignore])
+    return scalar(df, F.coalesce(F.sum(row.cast("decimal(20,0)")), F.lit(0)))
+
+
+def audit_reload_digests(spark, src: dict, store) -> DataFrame:
+    """A second load leaves every value of every table as it was, load_ts aside."""
+    from carestar.plans.load import build_warehouse
+
+    before = store.tables()
+    build_warehouse(spark, src, store)
+    after = store.tables()
+    return union_all([check_values(f"reload_digest_{t}", table_digest(after[t]), table_digest(before[t]))
+                      for t in WAREHOUSE_ORDER])
+
+
 def warehouse_audits(spark, src: dict, wh: dict, store=None) -> DataFrame:
     """Every warehouse audit in one report; audit_idempotency needs ``store``."""
     parts = [audit_grain(wh), audit_row_counts(src, wh), audit_type_coverage(src["encounters"]),

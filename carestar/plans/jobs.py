@@ -26,7 +26,8 @@ from carestar.plans import reports as R
 from carestar.plans.load import load_warehouse as _load, loaded_warehouse
 from carestar.plans.load import load_patient_history, publish_pair_summary
 from carestar.session import apply_settings, new_run_dir
-from carestar.sources.schemas import HISTORY_WAREHOUSE, SOURCE_ORDER, SOURCES, WAREHOUSE
+from carestar.sources.schemas import (HISTORY_WAREHOUSE, PATIENT_SKETCHES, SOURCE_ORDER, SOURCES,
+                                      WAREHOUSE)
 from carestar.sources.store import WarehouseStore, publish_table as _publish_table
 from carestar.sources.tables import feed_tables, read_source_tables as _read_sources
 from carestar.sources.tables import source_tables
@@ -294,6 +295,20 @@ def weighted_bridge_revenue(spark, sf_dir):
     return R.weighted_bridge_revenue(_wh(spark, sf_dir)[1])
 
 
+def diagnosis_revenue_shares(spark, sf_dir):
+    """The stored revenue share of every diagnosis recorded on an encounter."""
+    return _wh(spark, sf_dir)[1]["diagnosis_revenue_shares"]
+
+
+def patient_counts_by_period(spark, sf_dir):
+    """Store the monthly patient summaries, and answer all periods from them."""
+    s = _src(spark, sf_dir)
+    store = WarehouseStore(spark, new_run_dir(spark, "patient_counts"))
+    return R.patient_counts_by_period(_publish_table(
+        store, "patient_sketches", R.patient_sketches(s["encounters"], s["providers"], s["specialties"]),
+        PATIENT_SKETCHES))
+
+
 def pair_summary_table(spark, sf_dir):
     """Every pair count from the bridges, published whole as a warehouse table."""
     src, store = _private_store(spark, sf_dir, "pair_summary")
@@ -346,6 +361,11 @@ def audit_idempotency(spark, sf_dir):
     return A.audit_idempotency(spark, src, store)
 
 
+def audit_reload_digests(spark, sf_dir):
+    src, store = _private_store(spark, sf_dir, "digests")
+    return A.audit_reload_digests(spark, src, store)
+
+
 def report_parity_suite(spark, sf_dir):
     """The eight report results written beside a fresh load, then compared pair by pair."""
     src, store = _fresh_load(spark, sf_dir, "report_parity")

@@ -27,8 +27,11 @@ from carestar.operators.constraints import constraint_violations
 from carestar.plans import dimensions as D
 from carestar.plans import facts as FX
 from carestar.session import work_dir
-from carestar.sources.schemas import SOURCE_ORDER, WAREHOUSE, WAREHOUSE_ORDER
-from carestar.sources.store import FULL_LOAD, WarehouseStore, conform, new_load_id
+from carestar.plans.reports import diagnosis_revenue_shares, star_pair_counts
+from carestar.sources.schemas import (DIAGNOSIS_SHARES, PAIR_SUMMARY, SOURCE_ORDER, WAREHOUSE,
+                                      WAREHOUSE_ORDER)
+from carestar.sources.store import (FULL_LOAD, WarehouseStore, conform, new_load_id,
+                                    publish_table)
 from carestar.sources.tables import source_tables, table_path
 
 SUMMARY_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
@@ -163,7 +166,7 @@ def build_warehouse(spark: SparkSession, src: dict, store: WarehouseStore,
     stage_tables(spark, src, store, load_id, infer_members=infer_members, builders=builders)
     published = publish_staged(spark, store, load_id)
     store.append_load_audit(load_id, FULL_LOAD, began)
-    publish_pair_summary(store)
+    publish_derived(store)
     return published
 
 
@@ -203,13 +206,15 @@ def load_patient_history(spark: SparkSession, src: dict, patient_updates: DataFr
             .select("encounter_id", "patient_key", "patient_id", "version"))
 
 
+def publish_derived(store: WarehouseStore) -> None:
+    """Make the tables that follow from the published ones anew: pair counts and revenue shares."""
+    publish_pair_summary(store)
+    publish_table(store, "diagnosis_revenue_shares", diagnosis_revenue_shares(store.tables()), DIAGNOSIS_SHARES)
+
+
 def publish_pair_summary(store: WarehouseStore) -> DataFrame:
     """Rebuild the stored pair counts whole from the published bridges, so the
     top-pairs question becomes a read of one table."""
-    from carestar.plans.reports import star_pair_counts
-    from carestar.sources.schemas import PAIR_SUMMARY
-    from carestar.sources.store import publish_table
-
     return publish_table(store, "pair_summary", star_pair_counts(store.tables()), PAIR_SUMMARY)
 
 
@@ -236,13 +241,17 @@ def source_fingerprint(spark: SparkSession, root: str) -> str:
     return hashlib.sha1(f"{root.rstrip('/')}:{total[0]}:{total[1]}".encode()).hexdigest()[:16]
 
 
+# Raise this when a load writes other tables or files, so that a warehouse kept from
+# an earlier release is loaded anew instead of being taken for a complete one.
+LAYOUT = 2
+
 _stores: dict = {}
 
 
 def warehouse_store(spark: SparkSession, sf_dir: str) -> WarehouseStore:
     """The store of the warehouse built from the sources under ``sf_dir`` (one
     store object per session and folder, so its manifest is read once)."""
-    root = f"{work_dir(spark)}/carestar/warehouse/{source_fingerprint(spark, sf_dir)}"
+    root = f"{work_dir(spark)}/carestar/warehouse/{LAYOUT}-{source_fingerprint(spark, sf_dir)}"
     key = (spark.sparkContext.applicationId, root)
     if key not in _stores:
         _stores[key] = WarehouseStore(spark, root)

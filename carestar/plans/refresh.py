@@ -21,7 +21,7 @@ from carestar.operators.constraints import constraint_violations
 from carestar.plans import dimensions as D
 from carestar.plans import facts as FX
 from carestar.plans.feeds import apply_claim_updates, upsert_patients_from_updates
-from carestar.plans.load import LoadRejected, publish_pair_summary, stage_tables
+from carestar.plans.load import LoadRejected, publish_derived, stage_tables
 from carestar.sources.schemas import WAREHOUSE, WAREHOUSE_ORDER
 from carestar.sources.store import WarehouseStore, conform, new_load_id
 
@@ -199,5 +199,5 @@ def nightly_refresh(spark: SparkSession, src: dict, feeds: dict,
             FX.bridge_procedure_rows(enc, src["encounter_procedures"], src["procedures"]),
             fact_keys, prev["dim_procedure"], prev["bridge_encounter_procedures"]),
     }, {"dim_patient": staged["dim_patient"]}, load_id=load_id)
-    publish_pair_summary(store)
+    publish_derived(store)
     return store.current("fact_encounters")

@@ -330,6 +330,61 @@ def weighted_bridge_revenue(wh: dict) -> DataFrame:
                     F.col("allocated_allowed").cast("double")))
 
 
+def diagnosis_revenue_shares(wh: dict) -> DataFrame:
+    """Each diagnosis-bridge row's part of its encounter's allowed revenue, in whole cents.
+
+    Every row gets an equal part cut to whole cents; the cents left over go one
+    each to the first rows by sequence (NULL last) and diagnosis_id, so the
+    shares of an encounter add up to its total. The window spans the diagnoses of one encounter.
+    """
+    dx = broadcast_if_small(wh["dim_diagnosis"].select("diagnosis_key", "diagnosis_id"))
+    rows = (wh["bridge_encounter_diagnoses"].select("encounter_sk", "diagnosis_key", "diagnosis_sequence")
+            .join(dx, "diagnosis_key")
+            .join(wh["fact_encounters"].select("encounter_sk", "encounter_id", "total_allowed_amount"),
+                  "encounter_sk"))
+    own = Window.partitionBy("encounter_sk")
+    cents = (F.col("total_allowed_amount") * 100).cast("bigint")
+    ranked = rows.select(
+        "encounter_id", "diagnosis_id", cents.alias("cents"), F.count(F.lit(1)).over(own).alias("n"),
+        F.row_number().over(own.orderBy(F.col("diagnosis_sequence").asc_nulls_last(), "diagnosis_id")).alias("nth"))
+    part, left = F.expr("cents div n"), F.expr("cents % n")
+    share = part + F.when(F.col("nth") <= F.abs(left), F.signum(left).cast("bigint")).otherwise(0)
+    return ranked.select(
+        "encounter_id", "diagnosis_id",
+        F.round(F.lit(1).cast("decimal(20,10)") / F.col("n"), 5).cast("decimal(6,5)").alias("allocation_factor"),
+        (share.cast("decimal(20,0)") / 100).cast("decimal(14,2)").alias("allowed_share"))
+
+
+PERIODS = ("month", "quarter", "year")
+LOG2_REGISTERS = 14
+
+
+def patient_sketches(encounters: DataFrame, providers: DataFrame, specialties: DataFrame) -> DataFrame:
+    """One summary per admission month and specialty: encounters, and a sketch of their patients."""
+    return (encounters.join(provider_specialty(providers, specialties), "provider_id")
+            .groupBy(month_start("encounter_date").alias("month"), "specialty_name")
+            .agg(F.count(F.lit(1)).alias("total_encounters"),
+                 F.hll_sketch_agg("patient_id", LOG2_REGISTERS).alias("patients")))
+
+
+def patient_counts_by_period(sketches: DataFrame) -> DataFrame:
+    """Encounters and estimated distinct patients per month, quarter and year, for each
+    specialty and (specialty_name NULL) for all together, from stored monthly summaries.
+
+    Sketches merge without counting a patient twice. Their standard error is under 1%.
+    """
+    period = F.explode(F.array(*[F.struct(
+        F.lit(p).alias("period_type"), F.trunc("month", p).alias("period_start"), own.alias("specialty_name"),
+        F.lit(whole).alias("whole")) for p in PERIODS
+        for own, whole in ((F.col("specialty_name"), False), (F.lit(None).cast("string"), True))]))
+    return (sketches.select(period.alias("p"), "total_encounters", "patients").groupBy("p")
+            .agg(F.sum("total_encounters").alias("total_encounters"),
+                 F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("patients")), F.lit(0)).cast("double")
+                 .alias("unique_patients_approx"))
+            .select("p.period_type", "p.period_start", "p.specialty_name", "total_encounters",
+                    "unique_patients_approx"))
+
+
 def department_census(encounters: DataFrame, departments: DataFrame) -> DataFrame:
     """Inpatients per day and department, beside its number of beds.
 

@@ -243,6 +243,15 @@ PAIR_SUMMARY = _spec("pair_summary", [
     ("cpt_description", STR), ("encounter_count", BIG)],
     key=("icd10_code", "icd10_description", "cpt_code", "cpt_description"))
 
+DIAGNOSIS_SHARES = _spec("diagnosis_revenue_shares", [
+    ("encounter_id", BIG), ("diagnosis_id", BIG), ("allocation_factor", T.DecimalType(6, 5)),
+    ("allowed_share", MONEY_TOTAL)],
+    key=("encounter_id", "diagnosis_id"))
+
+PATIENT_SKETCHES = _spec("patient_sketches", [
+    ("month", DATE), ("specialty_name", STR), ("total_encounters", BIG), ("patients", T.BinaryType())],
+    key=("month", "specialty_name"))
+
 CHECK_SCHEMA = T.StructType([
     T.StructField("check_name", STR, False),
     T.StructField("actual", T.DecimalType(38, 2), True),
