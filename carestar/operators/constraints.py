@@ -106,9 +106,3 @@ def foreign_key_violations(df: DataFrame, table: str, fks: list, parents: dict)
     return (every.join(orphans, "column_name", "left")
             .select(F.lit(table).alias("table_name"), F.lit("foreign_key").alias("check_name"),
                     "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("violations")))
-
-
-def validate_tables(tables: dict, specs: dict, checks=ALL_CHECKS) -> DataFrame:
-    """Violations of every table in ``tables``, with parents taken from ``tables``."""
-    return union_all([constraint_violations(df, specs[name], tables, name, checks)
-                      for name, df in tables.items()])

@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-
-class DuplicateKeyError(ValueError):
-    """A batch holds one natural key twice."""
-
-
 def _as_list(key):
     return [key] if isinstance(key, str) else list(key)
 
@@ -37,14 +32,6 @@ def latest_per_key(df: DataFrame, key, order_col: str, earliest: bool = False) -
             .select(*df.columns))
 
 
-def require_unique(df: DataFrame, key, what: str = "batch") -> None:
-    """Raise if any key occurs twice (as an upsert source must not)."""
-    keys = _as_list(key)
-    dup = df.groupBy(*keys).count().where("count > 1").limit(1).collect()
-    if dup:
-        raise DuplicateKeyError(f"{what} repeats key {dup[0].asDict()}")
-
-
 def upsert(target: DataFrame | None, batch: DataFrame, key, keep=()) -> DataFrame:
     """Type 1 merge of ``batch`` into ``target`` on ``key``.
 

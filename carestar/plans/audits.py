@@ -455,8 +455,9 @@ def warehouse_audits(spark, src: dict, wh: dict, store=None) -> DataFrame:
     return union_all(parts)
 
 
-def report_parity(src: dict, wh: dict, k: int = 20, store=None) -> DataFrame:
-    """The four questions from both models, compared check by check.
+def report_parity(src: dict, wh: dict, k: int = 20, store=None, pairs: bool = True) -> DataFrame:
+    """The four questions from both models, compared check by check; the costly one
+    about pairs only if asked for.
 
     With ``store``, the eight report results are first written to it as report
     tables and the comparisons read them back.
@@ -480,13 +481,13 @@ def report_parity(src: dict, wh: dict, k: int = 20, store=None) -> DataFrame:
         reports = store.publish_many(reports, "reports")
     q1 = audit_parity(reports["report_monthly_encounters"],
                       reports["report_star_monthly_encounters"], "q1")
-    q2 = audit_topk_parity(
+    q2 = [audit_topk_parity(
         R.dx_px_pair_counts(src["encounter_diagnoses"], src["diagnoses"],
                             src["encounter_procedures"], src["procedures"]),
-        R.star_pair_counts(wh), R.rank_pairs, "encounter_count", k, "q2")
+        R.star_pair_counts(wh), R.rank_pairs, "encounter_count", k, "q2")] if pairs else []
     q3 = audit_parity(reports["report_readmission_rate"],
                       reports["report_star_readmission_rate"], "q3")
     q4 = audit_parity(reports["report_revenue_by_specialty"],
                       reports["report_star_revenue_by_specialty"], "q4",
                       ["month", "specialty_name"])
-    return union_all([q1, q2, q3, q4])
+    return union_all([q1, *q2, q3, q4])

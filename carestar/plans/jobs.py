@@ -344,8 +344,7 @@ def audit_type_coverage(spark, sf_dir):
 
 def audit_parity(spark, sf_dir):
     src, wh, _ = _wh(spark, sf_dir)
-    parity = A.report_parity(src, wh)
-    return parity.where(~F.col("check_name").startswith("q2_"))
+    return A.report_parity(src, wh, pairs=False)
 
 
 def audit_topk_parity(spark, sf_dir):
@@ -439,13 +438,13 @@ def stream_claim_updates(spark, sf_dir):
 
 
 def stream_patient_updates(spark, sf_dir):
-    """Run the patient feed as a stream over a fresh state; current patients."""
+    """Run the patient feed as a stream into a loaded warehouse; current patients."""
     from carestar.streaming.feeds import feed_location, run_patient_stream
     from carestar.sources.tables import table_path
 
     src = _src(spark, sf_dir)
     run = new_run_dir(spark, "stream_patients")
-    store = WarehouseStore(spark, f"{run}/state")
+    store = _wh(spark, sf_dir)[2].clone(f"{run}/state")
     folder, name = feed_location(table_path(sf_dir, "patient_updates"))
     out = run_patient_stream(spark, folder, store, src["patients"], f"{run}/checkpoint",
                              file_name=name)
@@ -504,8 +503,8 @@ def generate_billing(spark, sf_dir):
     return gen(_src(spark, sf_dir)["encounters"])
 
 
-def generate_volume(spark, sf_dir, patients_per_provider: int = 5):
-    """Stand-in sources on the code books (five patients per provider), written
+def generate_volume(spark, sf_dir, patients_per_provider: int = 50):
+    """Stand-in sources on the code books (50 patients per provider), written
     as Parquet to a fresh folder ready for a load; one row per written table."""
     from carestar.plans.synth import generate_volume as gen
     books = _books(spark, sf_dir)

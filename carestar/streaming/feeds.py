@@ -19,13 +19,16 @@ Each feed is read with ``readStream`` and merged batch by batch with
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.functions.columns import full_name, is_payable
+from carestar.functions.columns import UNKNOWN_KEY, full_name, is_payable
 from carestar.operators.keyed import assign_surrogate_keys, latest_per_key
-from carestar.sources.schemas import FEEDS
-from carestar.sources.store import WarehouseStore
+from carestar.plans.dimensions import with_unknown
+from carestar.sources.schemas import FEEDS, WAREHOUSE
+from carestar.sources.store import WarehouseStore, publish_table
 
 CLAIM_COLUMNS = ["billing_id", "encounter_id", "claim_amount", "allowed_amount", "claim_date",
                  "claim_status"]
@@ -228,7 +231,13 @@ PATIENT_BASE, PATIENT_CHANGES = "patient_state", "patient_changes"
 def start_patient_state(store: WarehouseStore, patients: DataFrame) -> None:
     if PATIENT_BASE in store.published():
         return
-    keys = assign_surrogate_keys(None, patients, "patient_id", "patient_key")
+    dim = store.current("dim_patient")
+    if dim is not None:
+        # Members of a loaded warehouse keep their keys, also those that the extract lacks.
+        dim = dim.where(F.col("patient_key") != UNKNOWN_KEY)
+        patients = patients.select(*PATIENT_COLUMNS).unionByName(
+            dim.join(patients.select("patient_id"), "patient_id", "left_anti").select(*PATIENT_COLUMNS))
+    keys = assign_surrogate_keys(dim, patients, "patient_id", "patient_key")
     state = (patients.select(*PATIENT_COLUMNS,
                              F.lit(None).cast("timestamp_ntz").alias("changed_at"))
              .join(keys.select("patient_id", "patient_key"), "patient_id"))
@@ -278,7 +287,10 @@ def run_patient_stream(spark: SparkSession, source_path: str, store: WarehouseSt
                        patients: DataFrame, checkpoint: str,
                        max_files_per_trigger: int | None = None,
                        file_name: str | None = None) -> DataFrame:
-    """Process every available patient image and return the current patients."""
+    """Process every available patient image and return the current patients.
+
+    They are published as the store's dim_patient, under the keys it has for them already.
+    """
     start_patient_state(store, patients)
     reader = _reader(spark, FEEDS["patient_updates"].schema, file_name)
     if max_files_per_trigger:
@@ -288,8 +300,8 @@ def run_patient_stream(spark: SparkSession, source_path: str, store: WarehouseSt
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    current = current_patients(store).select(
-        "patient_id", "patient_key", "mrn", "first_name", "last_name",
-        full_name("first_name", "last_name").alias("full_name"), "date_of_birth", "gender")
-    # Publish the current patient dimension rows once the stream is drained.
-    return store.publish_many({"patient_dimension": current}, "patients")["patient_dimension"]
+    current = current_patients(store).withColumn("full_name", full_name("first_name", "last_name"))
+    dim = publish_table(store, "dim_patient", with_unknown(spark, "dim_patient", current), WAREHOUSE["dim_patient"],
+                        dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    return dim.where(F.col("patient_key") != UNKNOWN_KEY).select(
+        "patient_id", "patient_key", "mrn", "first_name", "last_name", "full_name", "date_of_birth", "gender")

@@ -233,3 +233,14 @@ def test_streams_compact_and_match_batch_merges(spark, sf001, base, monkeypatch)
     cols = ["patient_id", "first_name", "last_name", "date_of_birth", "gender", "mrn"]
     assert same(pats.select(*cols), merged.select(*cols))
     assert pats.count() == pats.select("patient_key").distinct().count()
+
+
+def test_patient_stream_keeps_the_keys_of_the_warehouse(spark, sf001, base):
+    src, store = base
+    run = new_run_dir(spark, "test-stream-keys")
+    private = store.clone(f"{run}/state")
+    feed_tables(spark, sf001)["patient_updates"].write.parquet(f"{run}/feed")
+    SF.run_patient_stream(spark, f"{run}/feed", private, src["patients"], f"{run}/checkpoint")
+    keys = lambda s: s.current("dim_patient").select("patient_id", "patient_key")
+    assert keys(store).exceptAll(keys(private)).count() == 0
+    assert keys(private).count() > keys(store).count()
