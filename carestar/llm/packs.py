@@ -20,7 +20,7 @@ from carestar.llm.tables import saved
 from carestar.llm.texts import blocks, utf8
 from carestar.session import new_run_dir
 
-PACK_BYTES = 4 << 20
+PACK_BYTES = 2 << 20
 # Text per bucket of keys: so many keys meet in one task at a time.
 BUCKET_BYTES = 4 << 20
 # Data that a Python task receives at once. Spark's own bound would let all packs of
