@@ -14,10 +14,11 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from carestar.llm.tables import saved
-from carestar.llm.texts import blocks, utf8
+from carestar.llm.texts import blocks, different, utf8
 from carestar.session import new_run_dir
 
 PACK_BYTES = 2 << 20
@@ -28,6 +29,15 @@ BUCKET_BYTES = 4 << 20
 BATCH_BYTES = 8 << 20
 
 
+def squeezed(data: bytes | np.ndarray) -> bytes:
+    """Compressed bytes: counts and texts take a fraction of their size on their way between tasks."""
+    return zstandard.compress(data, 1)
+
+
+def unsqueezed(data: bytes) -> bytes:
+    return zstandard.decompress(data)
+
+
 def pack(docs: DataFrame) -> DataFrame:
     """(pack, doc_ids, flags, lengths, data) from rows of (doc_id, flag, text); null texts are empty.
 
@@ -69,7 +79,7 @@ def slices(keys: np.ndarray, buckets: int) -> list[tuple[int, int, int]]:
 
 def sent(rows: list[tuple[int, str, np.ndarray, np.ndarray]], buckets: int) -> pa.RecordBatch:
     """Rows (pack, kind, sorted keys, values) cut by bucket."""
-    cut = [(bucket, kind, own, keys[a:b].tobytes(), np.ascontiguousarray(values[a:b]).tobytes())
+    cut = [(bucket, kind, own, keys[a:b].tobytes(), squeezed(np.ascontiguousarray(values[a:b]).tobytes()))
            for own, kind, keys, values in rows for bucket, a, b in slices(keys, buckets)]
     columns = list(zip(*cut)) or [[]] * 5
     return pa.RecordBatch.from_arrays(
@@ -90,15 +100,15 @@ def totals(messages: DataFrame, combine: Callable[[np.ndarray, np.ndarray, int],
     def run(rows: list[dict]) -> list[dict]:
         rows.sort(key=lambda row: row["pack"])
         keys = [np.frombuffer(row["keys"], np.uint64) for row in rows]
-        values = np.frombuffer(b"".join(row["values"] for row in rows), np.float64)
+        values = np.frombuffer(b"".join(unsqueezed(row["values"]) for row in rows), np.float64)
         every = np.concatenate(keys)
-        _, first, number = np.unique(every, return_index=True, return_inverse=True)
+        _, first, number = different(every)
         total = combine(values.reshape(len(every), -1), number, len(first))[number]
         lead = np.zeros(len(every), np.uint8)
         lead[first] = 1
         cuts = np.cumsum([len(own) for own in keys])[:-1]
         return [{"kind": row["kind"], "pack": row["pack"], "bucket": row["bucket"],
-                 "totals": own.tobytes(), "first": flags.tobytes()}
+                 "totals": squeezed(own.tobytes()), "first": squeezed(flags.tobytes())}
                 for row, own, flags in zip(rows, np.split(total, cuts), np.split(lead, cuts))]
     return saved(by_bucket(messages, run), "totals")
 
@@ -132,5 +142,5 @@ def with_totals(packs: DataFrame, received: DataFrame) -> DataFrame:
 def unpack(received: list[dict] | None, kind: str, width: int) -> tuple[np.ndarray, np.ndarray]:
     """One kind's totals and first flags, in the order of the sorted keys that the pack sent."""
     mine = [message for message in received or [] if message["kind"] == kind]
-    return (np.frombuffer(b"".join(message["totals"] for message in mine), np.float64).reshape(-1, width),
-            np.frombuffer(b"".join(message["first"] for message in mine), np.uint8) > 0)
+    return (np.frombuffer(b"".join(unsqueezed(message["totals"]) for message in mine), np.float64).reshape(-1, width),
+            np.frombuffer(b"".join(unsqueezed(message["first"]) for message in mine), np.uint8) > 0)
