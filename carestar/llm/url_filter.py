@@ -48,15 +48,17 @@ def deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy("rule_host", "rule_path", "rule").agg(F.max("verdict").alias("verdict")) \
         .withColumn("full", digest(F.concat_ws("\n", "rule_host", "rule_path"))) \
         .withColumn("short", F.left("full", F.lit(PREFIX_DIGITS)))
-    # Only prefixes as long as some rule's path can match one: at most one length per character of a URL.
-    lengths = named.agg(F.sort_array(F.collect_set(F.length("rule_path"))).alias("lengths"))
+    # Only prefixes as long as some rule's path can match one, at most one length per character of a URL,
+    # and only suffixes with no more labels than some rule's host.
+    longest = named.agg(F.struct(F.sort_array(F.collect_set(F.length("rule_path"))).alias("paths"),
+                                 F.max(F.size(F.split("rule_host", r"\."))).alias("labels")))
 
     pages = urls.select("url").distinct().select(
         "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     labels = F.split("host", r"\.")
-    expanded = pages.withColumn("lengths", lengths.scalar()).select(
+    expanded = pages.withColumn("longest", longest.scalar()).withColumn("lengths", F.col("longest.paths")).select(
         "url",
-        F.explode(F.transform(F.sequence(F.lit(1), F.size(labels)),
+        F.explode(F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - F.col("longest.labels") + 1), F.size(labels)),
                               lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))).alias("suffix"),
         F.filter("lengths", lambda n: n <= F.length("path")).alias("lengths"), "path") \
         .select("url", "suffix", F.explode("lengths").alias("n"), "path") \
@@ -68,10 +70,11 @@ def deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(urls: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDICT) -> DataFrame:
-    """Every row of urls (id, url) with host, path, rule and verdict.
+    """Every row of urls (id, url) with host, path, rule and verdict; other columns are left out.
 
     Without a fitting rule the rule is null and the verdict is the default.
     """
+    urls = urls.select("id", "url")
     return urls.join(deciding_rules(urls, rules), "url", "left").select(
         "id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "rule",
         F.coalesce("verdict", F.lit(default)).alias("verdict"))
