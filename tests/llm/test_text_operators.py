@@ -237,6 +237,46 @@ def test_language_and_quality(spark):
     assert {row.doc_id for row in judged.where("keep").collect()} == set(range(60))
 
 
+def test_languages_of_large_and_small_alphabets(spark):
+    # Invented texts: words of each language in random order.
+    words = {"zh": "今天 天气 很好 我们 一起 去 公园 散步 学习 新的 语言 需要 时间 图书馆 里面 安静",
+             "ko": "오늘 날씨가 좋아서 우리는 공원에 갔다 새로운 언어를 배우는 시간이 필요하다 도서관은 조용하다",
+             "el": "σήμερα ο καιρός είναι καλός και πάμε στο πάρκο μαζί για να μάθουμε μια νέα γλώσσα",
+             "ru": "сегодня хорошая погода и мы идём гулять в парк чтобы учить новый язык нужно время",
+             "en": "today the weather is good and we walk in the park learning a new language takes time"}
+    rng = random.Random(3)
+    make = lambda lang, n: ("" if lang == "zh" else " ").join(rng.choices(words[lang].split(), k=n))
+    labelled = spark.createDataFrame([(make(lang, 40), lang) for lang in words for _ in range(9)], "text string, lang string")
+    asked = [(i, make(lang, n), lang) for i, (lang, n) in enumerate((lang, n) for lang in words for n in (4, 9, 3000))]
+    found = language.predict_languages(spark.createDataFrame(asked, "doc_id long, text string, own string"), labelled)
+    assert {row.doc_id: row.lang_pred for row in found.collect()} == {i: lang for i, _, lang in asked}
+
+
+def test_pieces_match_a_greedy_parse(monkeypatch):
+    monkeypatch.setattr(language, "STRIP", 700)
+    rng = random.Random(4)
+    references = [" ".join(rng.choices(own, k=150)) for own in (WORDS[:9], WORDS[5:], ["река", "дом", "ночь"])]
+    asked = ["", "12", "house", " ".join(rng.choices(WORDS + ["ночь", "猫"], k=900)), "green river " * 3]
+    pieces, letters = language.count_pieces(asked, language.Automata(references))
+    plain = lambda text: re.sub(r"[\W\d_]+", " ", text.lower())
+    for reference, row in zip(references, pieces):
+        for text, found in zip(asked, row):
+            text, at, n = plain(text).lstrip(), 0, 0
+            while at < len(text):
+                size = 1
+                while at + size < len(text) and text[at:at + size + 1] in plain(reference):
+                    size += 1
+                at, n = at + size, n + 1
+            assert found == n
+    assert letters.tolist() == [sum(map(str.isalpha, text)) for text in asked]
+
+
+def test_references_come_from_whole_texts(spark):
+    text = "alpha " * 20_000 + "omega " * 20_000
+    found = language.references(spark.createDataFrame([(text, "xx")] * 3, "text string, lang string"))["xx"]
+    assert "alpha" in found and "omega" in found and len(found) == language.REFERENCE_SYMBOLS
+
+
 def test_abusive_texts_are_poor(spark):
     rng = random.Random(6)
     fluent = lambda word: " ".join(rng.choices(WORDS, k=60) + [word] + rng.choices(WORDS, k=60)) + "."
