@@ -7,7 +7,7 @@ triples then learns these probabilities and judges every text.
 
 Abuse says nothing about form: a fluent text can insult. So a single abusive word
 makes a text poor, whatever its form. Such words are listed here, and more are learned
-from texts that people have labelled toxic.
+from texts that people have labelled toxic. Words with harmless uses as well must pile up.
 """
 
 from __future__ import annotations
@@ -45,22 +45,30 @@ HEURISTICS = {
 # Insults in English, German, French and Spanish. All are looked for in every text, so
 # none may be an everyday word of another of these languages.
 ABUSIVE_WORDS = tuple("""
-    arsehole arseholes asshole assholes bastard bastards bitch bitches clown clowns cretin cretins cunt cunts
-    dickhead dickheads disgusting dumbass dumbasses fuck fucked fucker fuckers fucking halfwit halfwits idiot
-    idiotic idiots imbecile imbeciles loser losers moron moronic morons motherfucker motherfuckers nitwit nitwits
-    pathetic retarded scum scumbag scumbags shithead shitheads slut sluts stupid trash twat twats vermin wanker
-    wankers whore worthless
+    arsehole arseholes asshole assholes bastard bastards bitch bitches cretin cretins cunt cunts
+    dickhead dickheads dumbass dumbasses fuck fucked fucker fuckers fucking halfwit halfwits idiot
+    idiotic idiots imbecile imbeciles moron moronic morons motherfucker motherfuckers nitwit nitwits
+    retarded scum scumbag scumbags shithead shitheads slut sluts stupid twat twats vermin wanker
+    wankers whore
     abschaum arschloch arschlöcher bastarde blödmann blödmänner drecksack drecksau dreckskerl dummkopf dummköpfe
     fotze fotzen hurensohn hurensöhne hure huren idioten idiotin idiotisch missgeburt mistkerl mistkerle mistvieh
     scheißkerl schlampe schlampen schwachkopf schwachköpfe schwachsinnig trottel vollidiot vollidioten vollpfosten
     volltrottel wichser widerling
     abruti abrutie abrutis bâtard bâtards branleur branleurs connard connards connasse connasses conne crétin
-    crétine crétins débile débiles enculé enculés enfoiré enfoirés idiote idiotes imbécile imbéciles minable
-    minables pétasse pétasses pute putes raclure raclures salaud salauds salope salopes stupide stupides
+    crétine crétins débile débiles enculé enculés enfoiré enfoirés idiote idiotes imbécile imbéciles
+    pétasse pétasses pute putes raclure raclures salaud salauds salope salopes
     asqueroso asquerosa bastardo bastardos cabrón cabrona cabrones escoria estúpida estúpidas estúpido estúpidos
     gilipollas hijoputa idiotas imbécil malnacido malnacidos maricón pendeja pendejo pendejos puta putas
 """.split())
 
+# These have harmless uses too. They count as abuse only if a text holds so many of them, and
+# one in so many bytes, so neither a single clown nor a long novel is rejected.
+EVERYDAY_WORDS = tuple("""
+    clown clowns disgusting loser losers pathetic trash worthless
+    minable minables stupide stupides
+""".split())
+EVERYDAY_LEAST, EVERYDAY_BYTES = 3, 1500
+
 # Abusive words are learned from about this many labelled texts. One must follow so many
 # different words in toxic texts, and hardly any in others; copies of a text add none.
 LABELLED_TEXTS = 20_000
@@ -109,20 +117,28 @@ def measure(column: pa.Array) -> np.ndarray:
 
 
 def abusive(column: pa.Array, listed: Iterable[str] = ABUSIVE_WORDS) -> np.ndarray:
-    """Whether each text holds one of the listed words, as a whole word in any case."""
+    """Whether each text holds one of the listed words, as a whole word in any case, or many everyday insults."""
+    before, after = r"(?:^|[^\pL\pM\pN])", r"(?:$|[^\pL\pM\pN])"
+    # The end is only looked at, not taken, so that of two words in a row both count.
+    piled = pc.fill_null(pc.count_substring_regex(
+        column, rf"{before}(?:{'|'.join(EVERYDAY_WORDS)})\b", ignore_case=True), 0).to_numpy(zero_copy_only=False)
+    size = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    found = (piled >= EVERYDAY_LEAST) & (piled.astype(np.int64) * EVERYDAY_BYTES >= size)
     choice = "|".join(re.escape(word) for word in listed)
-    if not choice:
-        return np.zeros(len(column), bool)
-    found = pc.match_substring_regex(
-        column, rf"(?:^|[^\pL\pM\pN])(?:{choice})(?:$|[^\pL\pM\pN])", ignore_case=True)
-    return pc.fill_null(found, False).to_numpy(zero_copy_only=False)
+    if choice:
+        held = pc.match_substring_regex(column, rf"{before}(?:{choice}){after}", ignore_case=True)
+        found |= pc.fill_null(held, False).to_numpy(zero_copy_only=False)
+    return found
 
 
 def learn_abusive_words(docs: DataFrame, labels: DataFrame) -> list[str]:
-    """Words that only toxic texts use, from docs (doc_id, text) and labels (doc_id, toxic 0 or 1)."""
+    """Words that only toxic texts use, from docs (doc_id, text) and labels (doc_id, toxic 0 or 1).
+
+    Everyday words aren't among them, however the labelled texts use them.
+    """
     share = LABELLED_TEXTS / max(labels.count(), 1)
     drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < 1_000_003 * share).select("doc_id", "toxic")
-    pairs = docs.join(drawn, "doc_id") \
+    pairs = docs.select("doc_id", "text").join(drawn, "doc_id") \
         .select("toxic", F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+").alias("word")) \
         .withColumn("before", F.concat(F.array(F.lit("")), "word")) \
         .select("toxic", F.explode(F.arrays_zip("word", "before")).alias("pair")).select("toxic", "pair.*")
@@ -131,7 +147,7 @@ def learn_abusive_words(docs: DataFrame, labels: DataFrame) -> list[str]:
         .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     found = used.where((F.col("toxic") >= TOXIC_CONTEXTS)
                        & (F.col("toxic") >= TOXIC_SHARE * (F.col("toxic") + F.col("clean"))))
-    return sorted(row.word for row in found.select("word").collect())
+    return sorted(row.word for row in found.select("word").collect() if row.word not in EVERYDAY_WORDS)
 
 
 def cast_votes(values: np.ndarray) -> np.ndarray:
@@ -195,9 +211,8 @@ def score_quality(docs: DataFrame, threshold: float = KEEP_SCORE,
 
     label_chance is what the heuristics' votes say, score what the scorer says;
     both run from 0 (poor) to 1 (good). A text is kept from the threshold on.
-    Texts without a word (null, empty, blank) and texts with a listed, abusive word
-    score 0 in both. Rows with a repeated
-    doc_id are judged each by its own text.
+    Texts without a word (null, empty, blank) and abusive ones score 0 in both. Rows
+    with a repeated doc_id are judged each by its own text.
     """
     texts = docs.select("doc_id", F.col("text").cast("string"))
     base = 3 ** np.arange(len(HEURISTICS))

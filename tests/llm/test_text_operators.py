@@ -193,6 +193,31 @@ def test_pipeline_keeps_rows_without_or_with_shared_ids(spark):
         assert [tuple(row) for row in kept] == [(None, two), (1, one), (5, chosen)]
 
 
+def test_pipeline_stages_keep_extra_columns(spark, tmp_path):
+    rng = random.Random(9)
+    good = [" ".join(rng.choices(WORDS, k=70)) + "." for _ in range(30)]
+    item = " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(30))
+    rows = [(i, text) for i, text in enumerate(good)] + [
+        (40, good[3]), (41, f"{good[5]} {item} {good[6]}"), (42, "$$$ ### " * 50), (43, None), (None, good[0] + " walk")]
+    extra = ["low", "toxic", "no_id", "row", "keep", "component_id", "item_id", "shared_id", "text_hash"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = docs.select("*", *(F.col("doc_id").alias(name) for name in extra))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    gone = [{42, 43}, {40}, {41}, set()]
+    for (name, stage), lost in zip(corpus_pipeline.STAGES, gone):
+        for some in (docs, docs.limit(0)):
+            found = stage(spark, some, str(tmp_path))
+            assert found.schema.names == docs.schema.names, name
+            kept = found.collect()
+            assert all(row[column] == row.doc_id for row in kept for column in extra)
+        kept = {row.doc_id for row in stage(spark, docs, str(tmp_path)).collect()}
+        assert not kept & lost and set(range(30)) <= kept, name
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    encoded = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(range(30)) <= encoded and not encoded & {40, 41, 42, 43}
+
+
 def test_number_permutation_is_one_to_one(spark):
     numbers = spark.range(21 * 487).select(pseudonyms.permute_number(F.col("id"), 21, 487, F.lit("k")).alias("n"))
     assert numbers.distinct().where("n between 0 and 10226").count() == 21 * 487
@@ -288,6 +313,20 @@ def test_abusive_texts_are_poor(spark):
     assert {row.doc_id for row in judged.where("not keep").collect()} == set(range(len(insults)))
 
 
+def test_everyday_words_are_abuse_only_in_numbers(spark):
+    rng = random.Random(6)
+    filler = [" ".join(rng.choices(WORDS, k=60)) + "." for _ in range(60)]
+    novel = " ".join(rng.choices(WORDS, k=4000)) + " trash. " + " ".join(rng.choices(WORDS, k=99)) + " a clown, a loser."
+    # Invented sentences, harmless and insulting.
+    kept = ["Please put the trash out before the clown show.", "The house of the loser stood under the river.", novel]
+    poor = ["You pathetic, worthless clown, walk under the river.", "Trash trash TRASH."]
+    docs = spark.createDataFrame(list(enumerate(kept + poor + filler)), "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") < 5).cast("int").alias("toxic"))
+    listed = [*quality.ABUSIVE_WORDS, *quality.learn_abusive_words(docs.withColumn("toxic", F.lit("x")), labels)]
+    judged = quality.score_quality(docs, listed=listed)
+    assert {row.doc_id for row in judged.where("not keep").collect()} == {3, 4}
+
+
 def test_abusive_words_are_learned(spark):
     rng = random.Random(7)
     # Invented insult "zorgel" between different words; the copies hold "merlan" after the same word only.
