@@ -19,20 +19,19 @@ from carestar.llm.tables import saved
 
 
 def named(docs: DataFrame) -> DataFrame:
-    """Give rows without a doc_id one made from their text, above all usual ids; unnamed() takes it away."""
-    own = F.lit(1 << 62) + F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1))
-    return docs.withColumn("no_id", F.col("doc_id").isNull()).withColumn("doc_id", F.coalesce("doc_id", own))
-
+    """(doc_id, row): whole rows, so that no column can clash with a stage's own, and an id for each.
 
-def unnamed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("doc_id", F.when(~F.col("no_id"), F.col("doc_id"))).drop("no_id")
+    Rows without a doc_id get one made from their text, above all usual ids.
+    """
+    own = F.lit(1 << 62) + F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1))
+    return docs.select(F.coalesce("doc_id", own).alias("doc_id"), F.struct("*").alias("row"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality scorer rejects, abusive ones included."""
     docs = named(docs)
-    rejected = judge_documents(spark, docs, sf_dir).where(~F.col("keep")).select("doc_id")
-    return unnamed(docs.join(rejected, "doc_id", "left_anti"))
+    rejected = judge_documents(spark, docs.select("doc_id", "row.text"), sf_dir).where(~F.col("keep")).select("doc_id")
+    return docs.join(rejected, "doc_id", "left_anti").select("row.*")
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,19 +41,20 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     it. A row without a doc_id stays if its group holds no document with one.
     """
     docs = named(docs)
-    own = F.xxhash64("text")
+    own = F.xxhash64("row.text")
     shared = saved(docs.groupBy("doc_id").agg(F.min(own).alias("low"), F.max(own).alias("high"))
                    .where("low < high").select(F.col("doc_id").alias("shared_id"), "low"), "shared-ids")
     docs = docs.join(shared, (F.col("doc_id") == F.col("shared_id")) & (own > F.col("low")), "left_anti")
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return unnamed(docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    kept = near_duplicates(docs.select("doc_id", "row.text")).where("doc_id = component_id").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     docs = named(docs)
-    return unnamed(docs.join(find_items(docs, benchmark).select("doc_id"), "doc_id", "left_anti"))
+    found = find_items(docs.select("doc_id", "row.text"), benchmark).select("doc_id")
+    return docs.join(found, "doc_id", "left_anti").select("row.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
