@@ -17,15 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from carestar.llm.texts import SpanHashes, blocks, mix, span_hashes
 
 SAMPLES = 2
-BLOCK_BYTES = 1 << 20
-# Pieces don't cross from one word to the next, nor this many bytes within a word.
-LONGEST_WORD = 48
+BLOCK_BYTES = 2 << 20
 # Power of the pieces' probabilities: towards 0, unlikely segmentations are drawn more often.
 SMOOTHING = 0.3
 MODEL_FILE = "piece_bpe_32k.model"
@@ -59,9 +58,15 @@ class Vocabulary:
         weights[byte_ids] = weights.min() / 10
         return cls(pieces, byte_ids, (weights / weights.sum()) ** SMOOTHING)
 
-    def decode(self, ids) -> str:
-        """The text of which a segmentation is."""
-        return b"".join(self.pieces[number] for number in ids)[1:].decode("utf-8", "replace")
+    def decode(self, column: pa.ListArray) -> pa.Array:
+        """The texts of which these are segmentations; null stays null."""
+        ids, bounds = column.flatten().to_numpy(), np.cumsum([0, *pc.fill_null(pc.list_value_length(column), 0).to_pylist()])
+        sizes = np.array([len(piece) for piece in self.pieces])
+        ends = np.concatenate(([0], np.cumsum(sizes[ids])))[bounds].tolist()
+        data = b"".join(map(self.pieces.__getitem__, ids.tolist()))
+        # The first byte is the blank that encoding puts before each text.
+        texts = [data[a + 1:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
+        return pa.array(texts, pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False))
 
 
 class Lattice:
@@ -84,15 +89,14 @@ class Lattice:
         self.longest = int(lengths.max())
 
     def build(self, data: np.ndarray, offsets: np.ndarray) -> None:
-        """Cut the block into words and weigh every piece at every place of each different word."""
+        """Cut the block into words and weigh every piece at every place of each different word.
+
+        Pieces don't cross from one word to the next. Words are never cut, however long.
+        """
         blank = data == 32
         start = blank & ~np.concatenate(([False], blank[:-1]))
         start[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(start)
-        lengths = np.diff(np.append(starts, len(data)))
-        cuts = -(-lengths // LONGEST_WORD)
-        starts = np.repeat(starts, cuts) + LONGEST_WORD * (
-            np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts))
         ends = np.append(starts[1:], len(data))
         _, first, self.word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         self.starts, self.ends = starts, ends
@@ -138,6 +142,9 @@ class Lattice:
             ways[:, :n - 1] *= total[at[:, None] + np.arange(1, min(n - 1, reach) + 1)]
             total[at] = ways.sum(axis=1)
             self.chance[at, :reach] = ways / total[at, None]
+            if n % 32 == 0 and n > width:
+                # Only ratios count from here on, and the weights of long words would leave the range of doubles.
+                total[at[:, None] + np.arange(width)] /= total[at, None]
         self.upto = np.cumsum(self.chance, axis=1, dtype=np.float32)
         self.upto[:, -1] = 2
 
@@ -292,8 +299,7 @@ def decode_segmentations(encoded: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            texts = [None if ids is None else vocabulary.decode(ids) for ids in batch.column("ids").to_pylist()]
-            yield batch.append_column("decoded", pa.array(texts, pa.string()))
+            yield batch.append_column("decoded", vocabulary.decode(batch.column("ids")))
     return encoded.mapInArrow(run, encoded.withColumn("decoded", F.lit("")).schema)
 
 
@@ -303,5 +309,7 @@ def default_model() -> str:
 
 
 def document_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sampled segmentations of every document."""
-    return sample_segmentations(spark.read.parquet(f"{sf_dir}/documents.parquet"), default_model())
+    """Sampled segmentations of every document, each with the hash of the text that it decodes to."""
+    model = default_model()
+    encoded = sample_segmentations(spark.read.parquet(f"{sf_dir}/documents.parquet"), model)
+    return decode_segmentations(encoded, model).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")

@@ -1,5 +1,6 @@
 """Sampled segmentations: exact round trip, distinct samples, and the distribution they are drawn from."""
 
+import math
 from collections import Counter
 
 import numpy as np
@@ -22,6 +23,24 @@ def test_round_trip(spark, model):
     assert len({(row.doc_id, tuple(row.ids)) for row in rows}) == len(rows)
 
 
+@pytest.mark.parametrize("text", ["internationalisation" * 200, "https://example.com/a/b?c=d&e=f" * 3,
+                                  "今天天气很好我们一起去公园散步" * 9, "short words and" + "onelongword" * 40])
+def test_probabilities_are_those_of_whole_words(model, text):
+    vocabulary = segmentation.Vocabulary.load(model)
+    data = b" " + text.encode()
+    found = list(segmentation.sample_block(segmentation.Lattice(vocabulary), np.frombuffer(data, np.uint8),
+                                           np.array([0, len(data)]), np.array([5], np.uint64), 3))
+    weights = {piece: weight for piece, weight in zip(vocabulary.pieces, vocabulary.weights) if piece}
+    log_total = [0.0] * (len(data) + 1)
+    for at in range(len(data) - 1, -1, -1):
+        ways = [math.log(weights[data[at:end]]) + log_total[end] for end in range(at + 1, min(at + 40, len(data)) + 1)
+                if data[at:end] in weights and b" " not in data[at + 1:end]]
+        log_total[at] = float(np.logaddexp.reduce(ways))
+    for _, _, ids, log, _ in found:
+        assert log == pytest.approx(sum(math.log(vocabulary.weights[i]) for i in ids) - log_total[0], abs=1e-6)
+    assert len({tuple(ids) for _, _, ids, _, _ in found}) == 3
+
+
 def test_first_samples_follow_the_probabilities(model):
     lattice, n = segmentation.Lattice(segmentation.Vocabulary.load(model)), 5000
     text = np.frombuffer(b" abc" * n, np.uint8)
