@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from carestar.llm.texts import LOWER, SPACE, blocks, mix, utf8
+from carestar.llm.texts import LOWER, SPACE, SpanHashes, blocks, mix, span_hashes, utf8
 
 # Edits allowed per character of an item.
 MAX_EDITS = 0.05
@@ -27,6 +27,10 @@ BLOCK_BYTES = 4 << 20
 PART_BYTES = 8 << 20
 
 
+_CODES = np.arange(256)
+_WORD = (_CODES >= 128) | (_CODES >= 48) & (_CODES <= 57) | (LOWER >= 97) & (LOWER <= 122)
+
+
 def plain(data: np.ndarray) -> np.ndarray:
     """Bytes in lower case with every white space as a blank."""
     return np.where(SPACE[data], np.uint8(32), LOWER[data])
@@ -49,12 +53,45 @@ def _pieces(data: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where words and texts begin."""
+    start = data != 32
+    start[1:] &= ~start[:-1]
+    start[offsets[:-1][offsets[:-1] < len(data)]] = True
+    return np.flatnonzero(start)
+
+
+class ShortIndex:
+    """Items too short for any edit, by their length and the hash of their bytes."""
+
+    def __init__(self, items: list[tuple[int, bytes]]):
+        lengths = np.array([len(text) for _, text in items], np.int64)
+        ends = np.cumsum(lengths)
+        hashes = span_hashes(np.frombuffer(b"".join(text for _, text in items), np.uint8), ends - lengths, ends)
+        order = np.lexsort((hashes, lengths))
+        self.classes = [(size, hashes[own], own) for size in np.unique(lengths).tolist()
+                        for own in [order[lengths[order] == size]]]
+
+    def candidates(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Pairs (start, item number) where an item's bytes stand as whole words."""
+        starts, spans = _word_starts(data, offsets), SpanHashes(data)
+        # A word may end before every byte that is no letter or digit, and at a text's end.
+        ending = np.append(~_WORD[data], True)
+        ending[offsets] = True
+        found = [np.empty((0, 2), np.int64)]
+        for size, hashes, members in self.classes:
+            fit = starts[:np.searchsorted(starts, len(data) - size, "right")]
+            fit = fit[ending[fit + size]]
+            window, entry = _matches(hashes, spans(fit, fit + size))
+            found.append(np.column_stack((fit[window], members[entry])))
+        return np.concatenate(found)
+
+
 class WalkIndex:
     """Items by the sampled places of their embeddings."""
 
     def __init__(self, items: list[tuple[int, bytes]], seed: int = 7):
         random = np.random.default_rng(seed)
-        self.items = items
         lengths = np.array([len(text) for _, text in items])
         # Up to k edits leave one of k + 1 pieces of an item whole; a window without such a piece can't match.
         edits = (lengths * MAX_EDITS).astype(int)
@@ -118,10 +155,7 @@ class WalkIndex:
         at, entry = _matches(self.pieces, numbers[hits])
         place, size, edits = self.places[entry].T
         lines = np.unique(np.column_stack((hits[at] - place, size, edits)), axis=0)
-        text = data != 32
-        text[1:] &= ~text[:-1]
-        text[offsets[:-1][offsets[:-1] < len(data)]] = True
-        words = np.flatnonzero(text)
+        words = _word_starts(data, offsets)
         low = np.searchsorted(words, lines[:, 0] - lines[:, 2], "left")
         n = np.searchsorted(words, lines[:, 0] + lines[:, 2], "right") - low
         return np.unique(np.column_stack((words[_ranges(low, n)], np.repeat(lines[:, 1], n))), axis=0)
@@ -168,8 +202,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     docs has doc_id and text, benchmark item_id and text. Case and the kind of
     white space don't count. An item is held if some part of the text that
-    starts at a word is within 5 edits per 100 bytes of it. Null and blank
-    texts and items match nothing. Rows that repeat a doc_id count as one.
+    starts at a word is within 5 edits per 100 bytes of it. Items under 20 bytes
+    thus allow no edit, and must stand as whole words. Null and blank texts and
+    items match nothing. Rows that repeat a doc_id count as one.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.col("text").cast("string"))
@@ -189,21 +224,25 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _search(items):
     def run(batches):
-        index = WalkIndex(items.value)
+        edited = [item for item in items.value if allowed_edits(len(item[1]))]
+        short = [item for item in items.value if not allowed_edits(len(item[1]))]
+        walks, exact, known = WalkIndex(edited) if edited else None, ShortIndex(short), edited + short
         for block in blocks(batches, size=BLOCK_BYTES):
             data, offsets = utf8(block.column("text"))
             data = plain(data)
             best: dict[tuple[int, int], int] = {}
-            pairs = index.candidates(data, offsets)
+            pairs = exact.candidates(data, offsets) + [0, len(edited)]
+            if walks:
+                pairs = np.concatenate((walks.candidates(data, offsets), pairs))
             rows = np.searchsorted(offsets, pairs[:, 0], "right") - 1
             found = list(zip(rows.tolist(), *pairs.T.tolist()))
             # Word-for-word copies first, which spare their neighbours the long comparison.
             whole = data.tobytes()
             for row, start, number in found:
-                if whole.startswith(index.items[number][1], start, int(offsets[row + 1])):
+                if whole.startswith(known[number][1], start, int(offsets[row + 1])):
                     best[row, number] = 0
             for row, start, number in found:
-                item = np.frombuffer(index.items[number][1], np.uint8)
+                item = np.frombuffer(known[number][1], np.uint8)
                 most = min(allowed_edits(len(item)), best.get((row, number), len(item)) - 1)
                 if most < 0:
                     continue
@@ -212,7 +251,7 @@ def _search(items):
                     best[row, number] = edits
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id").take(pa.array([row for row, _ in best], pa.int64())),
-                 pa.array([index.items[number][0] for _, number in best], pa.int64()),
+                 pa.array([known[number][0] for _, number in best], pa.int64()),
                  pa.array(list(best.values()), pa.int32())], ["doc_id", "item_id", "edits"])
     return run
 

@@ -118,16 +118,21 @@ def measure(column: pa.Array) -> np.ndarray:
 
 def abusive(column: pa.Array, listed: Iterable[str] = ABUSIVE_WORDS) -> np.ndarray:
     """Whether each text holds one of the listed words, as a whole word in any case, or many everyday insults."""
+    listed = "|".join(map(re.escape, listed))
+    everyday = "|".join(EVERYDAY_WORDS)
     before, after = r"(?:^|[^\pL\pM\pN])", r"(?:$|[^\pL\pM\pN])"
-    # The end is only looked at, not taken, so that of two words in a row both count.
-    piled = pc.fill_null(pc.count_substring_regex(
-        column, rf"{before}(?:{'|'.join(EVERYDAY_WORDS)})\b", ignore_case=True), 0).to_numpy(zero_copy_only=False)
-    size = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
-    found = (piled >= EVERYDAY_LEAST) & (piled.astype(np.int64) * EVERYDAY_BYTES >= size)
-    choice = "|".join(re.escape(word) for word in listed)
-    if choice:
-        held = pc.match_substring_regex(column, rf"{before}(?:{choice}){after}", ignore_case=True)
-        found |= pc.fill_null(held, False).to_numpy(zero_copy_only=False)
+    found = pc.fill_null(pc.match_substring_regex(
+        column, rf"{before}(?:{listed + '|' if listed else ''}{everyday}){after}", ignore_case=True), False)
+    found = found.to_numpy(zero_copy_only=False).copy()
+    # Of these few texts, some hold everyday words alone. The end of a word is only looked
+    # at, not taken, so that of two words in a row both count.
+    some = column.filter(pa.array(found))
+    piled = pc.count_substring_regex(some, rf"{before}(?:{everyday})\b", ignore_case=True).to_numpy().astype(np.int64)
+    poor = (piled >= EVERYDAY_LEAST) & (piled * EVERYDAY_BYTES >= pc.binary_length(some).to_numpy())
+    if listed:
+        poor |= pc.match_substring_regex(
+            some, rf"{before}(?:{listed}){after}", ignore_case=True).to_numpy(zero_copy_only=False)
+    found[found] = poor
     return found
 
 

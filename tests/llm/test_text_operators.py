@@ -158,6 +158,19 @@ def test_benchmark_items_are_found_with_small_edits(spark):
     assert len(found) >= 29
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    rng = random.Random(5)
+    make = lambda n: " ".join("".join(rng.choices("abc", k=rng.randrange(1, 4))) for _ in range(n))
+    items = [(i, text) for i, text in enumerate(["a", "B c", "ab", "cab  a", "a b c", "é", make(5), make(60), " "])]
+    rows = [(i, make(rng.randrange(1, 40)) + rng.choice(["", ".", " é", "é"])) for i in range(200)]
+    rows += [(300, f"c {items[7][1][:50]}c{items[7][1][51:]}"), (301, ""), (302, None)]
+    found = decontaminate.find_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string")).collect()
+    whole = {(i, n) for i, text in rows for n, item in items if n < 7
+             and re.search(rf"(?:^| ){re.escape(item.lower())}(?![a-z0-9é])", text or "")}
+    assert {(row.doc_id, row.item_id) for row in found} == whole | {(300, 7)}
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     rows = [("card 4173893178530722 and 4173-8931-7853-0722.",), ("on 1987-02-28 from 10.1.255.3",),
             ("to jo.54@mail.example.com, +1 (743) 555-3824",), ("nothing here 1234567890123456",), (None,)]
