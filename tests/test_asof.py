@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import types as T
 
+from carestar.operators import asof
 from carestar.operators.asof import next_event_after
 from carestar.plans.facts import next_encounter_all
 
@@ -79,3 +80,11 @@ def test_generic_operator_ignores_own_event(spark):
     probes = spark.createDataFrame([(1, T0 + dt.timedelta(hours=1), 1)], schema)
     got = next_event_after(events, probes).collect()
     assert got[0]["next_t"] == T0 + dt.timedelta(hours=6)
+
+
+def test_large_groups_are_divided(spark, monkeypatch):
+    """Invented visits, of which only one patient's are more than a bucket holds."""
+    rows = made_up_encounters(600)
+    monkeypatch.setattr(asof, "LARGE_GROUP", 100)
+    found = next_encounter_all(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["encounter_id"]: r["next_encounter_date"] for r in found} == brute_force(rows)
