@@ -197,7 +197,8 @@ def nightly_refresh(spark: SparkSession, src: dict, feeds: dict,
             fact_keys, prev["dim_diagnosis"], prev["bridge_encounter_diagnoses"]),
         "bridge_encounter_procedures": FX.new_bridge_procedures(
             FX.bridge_procedure_rows(enc, src["encounter_procedures"], src["procedures"]),
-            fact_keys, prev["dim_procedure"], prev["bridge_encounter_procedures"]),
+            fact_keys, prev["dim_procedure"], prev["bridge_encounter_procedures"],
+            spread=src["encounter_procedures"]),
     }, {"dim_patient": staged["dim_patient"]}, load_id=load_id)
     publish_derived(store)
     return store.current("fact_encounters")

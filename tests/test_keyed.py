@@ -85,3 +85,11 @@ def test_sparse_ids_rank_the_same_with_any_ranges(spark, monkeypatch):
     assert got == want
     dense = {r["pid"]: r["k"] for r in assign_surrogate_keys(None, df, "pid", "k").collect()}
     assert dense == want
+
+
+def test_stored_table_gives_the_ranges(spark):
+    """Ranges fitted to a larger made-up table leave the keys as they are."""
+    stored = spark.range(0, 5000, 7)
+    batch = stored.where("id % 3 = 0")
+    keys = assign_surrogate_keys(None, batch, "id", "k", key_range=64, spread=stored).collect()
+    assert {r["id"]: r["k"] for r in keys} == {i: n for n, i in enumerate(range(0, 5000, 21), 1)}
