@@ -21,10 +21,12 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from carestar.llm.texts import SpanHashes, blocks, mix, span_hashes
+from carestar.llm.packs import BATCH_BYTES
+from carestar.llm.texts import SpanHashes, blocks, different, mix, span_hashes, utf8
 
 SAMPLES = 2
-BLOCK_BYTES = 2 << 20
+# Text whose lattice is in memory at a time; results don't depend on it.
+BLOCK_BYTES = 1 << 20
 # Power of the pieces' probabilities: towards 0, unlikely segmentations are drawn more often.
 SMOOTHING = 0.3
 MODEL_FILE = "piece_bpe_32k.model"
@@ -60,12 +62,11 @@ class Vocabulary:
 
     def decode(self, column: pa.ListArray) -> pa.Array:
         """The texts of which these are segmentations; null stays null."""
-        ids, bounds = column.flatten().to_numpy(), np.cumsum([0, *pc.fill_null(pc.list_value_length(column), 0).to_pylist()])
-        sizes = np.array([len(piece) for piece in self.pieces])
-        ends = np.concatenate(([0], np.cumsum(sizes[ids])))[bounds].tolist()
-        data = b"".join(map(self.pieces.__getitem__, ids.tolist()))
+        bounds = np.cumsum([0, *pc.fill_null(pc.list_value_length(column), 0).to_pylist()])
+        data, offsets = utf8(pa.array(self.pieces, pa.large_binary()).take(column.flatten()))
+        data, ends = memoryview(data), offsets[bounds].tolist()
         # The first byte is the blank that encoding puts before each text.
-        texts = [data[a + 1:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
+        texts = [str(data[a + 1:b], "utf-8", "replace") for a, b in zip(ends, ends[1:])]
         return pa.array(texts, pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False))
 
 
@@ -74,8 +75,8 @@ class Lattice:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        whole = [(piece, number) for number, piece in enumerate(vocabulary.pieces)
-                 if piece and number not in set(vocabulary.byte_ids.tolist())]
+        single = set(vocabulary.byte_ids.tolist())
+        whole = [(piece, number) for number, piece in enumerate(vocabulary.pieces) if piece and number not in single]
         lengths = np.array([len(piece) for piece, _ in whole])
         ends = np.cumsum(lengths)
         hashes = span_hashes(np.frombuffer(b"".join(piece for piece, _ in whole), np.uint8), ends - lengths, ends)
@@ -98,7 +99,7 @@ class Lattice:
         start[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(start)
         ends = np.append(starts[1:], len(data))
-        _, first, self.word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        _, first, self.word = different(span_hashes(data, starts, ends))
         self.starts, self.ends = starts, ends
         self.owner = np.searchsorted(offsets, starts, "right") - 1
         self.origin = offsets[self.owner]
@@ -134,7 +135,8 @@ class Lattice:
 
         # Weight of all ways from each place to the word's end, from the end backwards.
         total = np.zeros(len(text) + width)
-        order = np.argsort(left, kind="stable")
+        # Short integers are sorted several times as fast.
+        order = np.argsort(left.astype(np.min_scalar_type(left.max())), kind="stable")
         bounds = np.searchsorted(left[order], np.arange(1, left.max() + 2))
         for n, (a, b) in enumerate(zip(bounds, bounds[1:]), 1):
             at, reach = order[a:b], min(n, width)
@@ -258,6 +260,11 @@ def sample_block(lattice: Lattice, data: np.ndarray, offsets: np.ndarray, seeds:
             yield text, number, ids, log, float(-np.expm1(-np.exp(min(log - bar, 700.0))))
 
 
+def _bound_batches(rows: DataFrame) -> None:
+    """Hold the session's Arrow batches to BATCH_BYTES: ten thousand long texts would fill a task's memory."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def sample_segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLES) -> DataFrame:
     """(doc_id, sample, ids, log_probability, inclusion), up to `samples` rows for each row of docs.
 
@@ -269,6 +276,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLE
     fewer rows; null and empty texts give one row without ids.
     """
     vocabulary = Vocabulary.load(model_file)
+    _bound_batches(docs)
 
     def run(batches):
         lattice = Lattice(vocabulary)
@@ -296,6 +304,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLE
 def decode_segmentations(encoded: DataFrame, model_file: str) -> DataFrame:
     """The rows of encoded with the text of their ids as a further column, decoded."""
     vocabulary = Vocabulary.load(model_file)
+    _bound_batches(encoded)
 
     def run(batches):
         for batch in batches:

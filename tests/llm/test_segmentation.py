@@ -1,9 +1,11 @@
 """Sampled segmentations: exact round trip, distinct samples, and the distribution they are drawn from."""
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from carestar.llm import segmentation
@@ -52,3 +54,14 @@ def test_first_samples_follow_the_probabilities(model):
         weighed[tuple(ids.tolist())] += np.exp(log) / inclusion / n
     for ids, p in chance.items():
         assert first[ids] / n == pytest.approx(p, abs=0.03) and weighed[ids] == pytest.approx(p, abs=0.03)
+
+
+def test_decoding_needs_little_memory_per_piece(model):
+    vocabulary, n = segmentation.Vocabulary.load(model), 500_000
+    piece = max(i for i, piece in enumerate(vocabulary.pieces) if piece == b"a")
+    column = pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), pa.array(np.full(n, piece, np.int32)))
+    tracemalloc.start()
+    text, = vocabulary.decode(column).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert text == "a" * (n - 1) and peak < 16 * n
